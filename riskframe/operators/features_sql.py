@@ -17,11 +17,16 @@ WS_CLASS = (
 )
 
 
+# Case-ignorable marks may sit between a sigma and the next letter.
+_IGNORABLE = r"\.\x{27}\x{2019}:\x{b7}^`\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}"
+_FINAL_SIGMA = rf"(\pL)Σ([{_IGNORABLE}]*)([^\pL{_IGNORABLE}]|$)"
+
+
 def _clean(col: str) -> str:
-    return (
-        f"lower(regexp_replace(coalesce(CAST({col} AS VARCHAR), 'missing'), "
-        f"'^{WS_CLASS}+|{WS_CLASS}+$', '', 'g'))"
-    )
+    # A capital sigma ending a word lower-cases to the final form, as in Python and Java.
+    stripped = (f"regexp_replace(coalesce(CAST({col} AS VARCHAR), 'missing'), "
+                f"'^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')")
+    return f"lower(regexp_replace({stripped}, '{_FINAL_SIGMA}', '\\1ς\\2\\3', 'g'))"
 
 
 def _holder(col: str) -> str:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,7 +36,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the shared checkpoint location for a job's outputs."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, "riskframe-work", name) if "://" not in base else f"{base}/riskframe-work/{name}"
-    return path
+    """A fresh folder name under the shared checkpoint location for one run's outputs."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/riskframe-out/{name}-{uuid.uuid4().hex[:12]}"
