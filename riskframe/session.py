@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Used only when the session names no shared checkpoint folder (local runs and tests).
+LOCAL_FALLBACK = os.path.join(tempfile.gettempdir(), "riskframe-shared")
+
 
 def ensure_utc(spark: SparkSession) -> None:
     """All event times are UTC; day boundaries and rendering must be too."""
@@ -14,28 +18,26 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    A cluster sets ``spark.checkpoint.dir``; it is read from the session and
-    used as it is.  Only when nothing is configured (a local session, as in
-    tests) is a fresh private folder created and registered.
+    It is read from the session.  Only when nothing is configured (a local
+    session, as in tests) is a folder under the local temp directory used.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
-    current = sc.getCheckpointDir()
-    if configured:
-        if current is None:
-            sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if current is None:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-ckpt-"))
+    return (configured or LOCAL_FALLBACK).rstrip("/")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` writes under the shared folder; return the folder."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the shared checkpoint location for one run's outputs."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/riskframe-out/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder name under the shared folder for one run's outputs."""
+    return f"{shared_dir(spark)}/riskframe-out/{name}-{uuid.uuid4().hex[:12]}"
