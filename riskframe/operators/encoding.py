@@ -127,3 +127,33 @@ def input_names(encoder: PipelineModel, cols=schemas.CATEGORY_COLUMNS) -> list[s
     for c, idx in zip(cols, indexers):
         names += [f"{c}_{v}" for v in idx.labels]
     return names
+
+
+def feature_drift(labelled: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Mean and sample deviation of each numeric feature in both populations.
+
+    Both populations are stacked into long (feature, value) form and
+    aggregated once per (population, feature): one shuffle, bounded output.
+    """
+    stack = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                      for c in schemas.NUMERIC_FEATURES])
+
+    def long(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.lit(name).alias("pop"), F.explode(stack).alias("x")).select("pop", "x.feature", "x.value")
+
+    stats = long(labelled, "train").unionByName(long(scoring, "score")).groupBy("feature").agg(
+        F.avg(F.when(F.col("pop") == "train", F.col("value"))).alias("train_mean"),
+        F.stddev_samp(F.when(F.col("pop") == "train", F.col("value"))).alias("train_std"),
+        F.avg(F.when(F.col("pop") == "score", F.col("value"))).alias("score_mean"),
+        F.stddev_samp(F.when(F.col("pop") == "score", F.col("value"))).alias("score_std"),
+    )
+    names = labelled.sparkSession.createDataFrame([(c,) for c in schemas.NUMERIC_FEATURES], "feature string")
+    out = names.join(stats, "feature", "left")
+    return out.withColumn("mean_shift", F.col("score_mean") - F.col("train_mean"))
+
+
+def fraud_rate_by(labelled: DataFrame, col: str) -> DataFrame:
+    """Labelled users, fraud users and fraud rate per value of ``col``."""
+    return labelled.groupBy(col).agg(
+        F.count(F.lit(1)).alias("n_users"), F.count_if(F.col("is_fraud") == 1).alias("n_fraud")
+    ).withColumn("fraud_rate", F.col("n_fraud") / F.col("n_users").cast("double"))
