@@ -164,3 +164,37 @@ def false_positive_review(tx_clean: DataFrame, users_clean: DataFrame, scored: D
 
 def order_review(review: DataFrame) -> DataFrame:
     return review.orderBy(F.desc("score"), F.asc("id_user"), F.asc_nulls_last("timestamp_tr"), F.asc("tx_id"))
+
+
+def retune_threshold(scored: DataFrame, target_precision: float = 0.9,
+                     target_flag_rate: float | None = None, steps: int = THRESHOLD_STEPS) -> DataFrame:
+    """Cut-offs for a new learner that keep the meaning of a fixed 0.9 cut-off.
+
+    A probability cut-off does not carry over between learners with different
+    calibration.  Two replacements are read off the threshold grid:
+    ``precision`` is the smallest threshold whose precision reaches
+    ``target_precision`` (the share of flagged users that are fraud, which
+    a 0.9 cut-off aims at); ``flag_rate`` is the threshold whose share of
+    flagged users is closest to ``target_flag_rate`` (by default the fraud
+    prevalence).  One row per method.
+    """
+    sweep = threshold_sweep(scored, steps)
+    n = scored.filter(F.col("score").isNotNull() & ~F.isnan("score")).select(F.count(F.lit(1))).scalar()
+    prevalence = scored.select(F.avg(F.col("is_fraud").cast("double"))).scalar()
+    target_rate = F.lit(target_flag_rate) if target_flag_rate is not None else prevalence
+    grid = sweep.select(
+        "threshold", "tp", "fp", "fn",
+        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")).alias("precision"),
+        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double")).alias("recall"),
+        ((F.col("tp") + F.col("fp")) / n.cast("double")).alias("flag_rate"),
+    )
+    by_precision = grid.withColumn(
+        "_k", F.struct((F.coalesce(F.col("precision"), F.lit(0.0)) < target_precision).alias("miss"),
+                       F.when(F.coalesce(F.col("precision"), F.lit(0.0)) < target_precision,
+                              -F.coalesce(F.col("precision"), F.lit(0.0))).otherwise(F.col("threshold")).alias("v"))
+    ).orderBy("_k").limit(1).drop("_k").withColumn("method", F.lit("precision"))
+    by_rate = grid.orderBy(F.abs(F.col("flag_rate") - target_rate), "threshold").limit(1).withColumn(
+        "method", F.lit("flag_rate")
+    )
+    cols = ["method", "threshold", "precision", "recall", "flag_rate", "tp", "fp", "fn"]
+    return by_precision.select(*cols).unionByName(by_rate.select(*cols))
