@@ -27,3 +27,29 @@ def test_user_features_match_reference(spark, sf, expected_features):
 def test_top_burst_users_match_reference(spark, sf):
     expected = duck(sf).execute(FS.TOP_BURST_USERS_SQL).df()
     assert_same(J.top_burst_users(spark, sf), expected, ordered=True)
+
+
+def test_hot_user_paths_give_the_same_table(spark, sf, expected_features):
+    """Split every busy user off the shuffle join and cut untimed rows into tiny blocks."""
+    from riskframe.operators import features as FE
+    from riskframe.sources.tables import load_transactions, load_users
+
+    tx = FE.prepare_transactions(load_transactions(spark, sf))
+    users = FE.prepare_users(load_users(spark, sf))
+    df = FE.user_features(tx, users, min_hot_rows=40)
+    assert_same(df, expected_features, key=["id_user"])
+    changes = FE.change_aggregates(tx, untimed_block=2)
+    exp = expected_features[["id_user"] + schemas.CHANGE_COLUMNS]
+    assert_same(changes.select("id_user", *schemas.CHANGE_COLUMNS), exp, key=["id_user"])
+
+
+def test_event_numbering_with_small_untimed_blocks(spark, sf):
+    from riskframe.operators import reports_sql as RS
+    from riskframe.operators import sequences
+    from riskframe.sources.tables import load_transactions
+
+    tx = load_transactions(spark, sf).filter("id_user IS NOT NULL").select("id_user", "tx_id", "timestamp_tr")
+    got = sequences.number_events(tx, untimed_block=2).selectExpr(
+        "id_user", "position AS tx_order", "tx_id", "timestamp_tr", "prev_timestamp_tr",
+        "(unix_micros(timestamp_tr) - unix_micros(prev_timestamp_tr)) / 60e6 AS minutes_since_prev_tx")
+    assert_same(got, duck(sf).execute(RS.TRANSACTION_TIMELINE_SQL).df(), key=None)
