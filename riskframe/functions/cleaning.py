@@ -11,15 +11,26 @@ from pyspark.sql import functions as F
 
 MISSING = "missing"
 
-# White space at either end of a value: Unicode spaces, tabs and the four
-# ASCII separator controls, which Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
-
-# Holder-name normalisation patterns, applied in this order.
-_NOT_NAME_CHAR = r"(?U)[^a-z0-9\s\x{1c}-\x{1f}]"
-_TITLES = r"\b(mr|mrs|ms|miss|dr)\b"
-_ONE_LETTER = r"\b[a-z]\b"
-_SPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
+# White space as Python's str.strip and str.isspace see it: ASCII controls
+# \t-\r and \x1c-\x1f, space, \x85, no-break space and the Unicode spaces.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression character class body.
+_WS_CLASS = (
+    r"\t\n\x0B\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
+
+# Holder-name normalisation patterns, applied in this order: characters other
+# than a-z, 0-9 and white space; the titles mr, mrs, ms, miss, dr and then
+# one-letter words (one pass: removing a title never creates a new word);
+# runs of white space.
+_NOT_NAME_CHAR = rf"[^a-z0-9{_WS_CLASS}]"
+_TITLE_OR_LETTER = r"\b(?:mr|mrs|ms|miss|dr|[a-z])\b"
+_SPACE_RUN = rf"[{_WS_CLASS}]+"
 
 # Decline-text rules: the first rule whose text is contained names the group.
 ERROR_RULES = [
@@ -43,7 +54,7 @@ ERROR_GROUPS = ["none", "fraud", "3ds", "insuff", "dnh", "limit", "issuer_declin
 
 def strip_edges(c: Column) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def normalize_text(c: Column) -> Column:
@@ -58,8 +69,7 @@ def normalize_holder(cleaned_holder: Column) -> Column:
     """Card holder name without punctuation, titles or initials; '' -> 'missing'."""
     s = F.lower(cleaned_holder)
     s = F.regexp_replace(s, _NOT_NAME_CHAR, " ")
-    s = F.regexp_replace(s, _TITLES, " ")
-    s = F.regexp_replace(s, _ONE_LETTER, " ")
+    s = F.regexp_replace(s, _TITLE_OR_LETTER, " ")
     s = strip_edges(F.regexp_replace(s, _SPACE_RUN, " "))
     return F.coalesce(F.nullif(s, F.lit("")), F.lit(MISSING))
 
