@@ -14,8 +14,10 @@ sorts a user's raw rows inside one task:
 * change counts run a window inside (user, second) buckets, then a second
   window over the per-second summaries, whose number per user is bounded by
   the seconds in the log's span, not by its rows;
-* rolling-window peaks pre-aggregate to (user, card, second) and take a
-  running sum of +1/-1 interval events, with the same bound.
+* rolling-window peaks pre-aggregate to (user, card, second), turn card
+  runs and failures into +/- interval events summed per (user, second), and
+  take the running sum inside (user, day) blocks stitched by block offsets,
+  so no task holds more than a day of one user's seconds.
 """
 
 from __future__ import annotations
@@ -311,14 +313,39 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS) -> DataFrame:
     )
     delta_cols = [f"f_{n}" for n, _ in windows] + [f"c_{n}" for n, _ in windows]
     events = events.filter(F.greatest(*[F.abs(F.col(c)) for c in delta_cols]) > 0)
-    running = Window.partitionBy("id_user").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
-    events = events.select("id_user", *[F.sum(c).over(running).alias(c) for c in delta_cols])
-    return events.groupBy("id_user").agg(
-        *[F.max(f"f_{n}").cast("long").alias(f"max_fails_in_{n}") for n, _ in windows],
-        *[F.max(f"c_{n}").cast("long").alias(f"max_unique_cards_in_{n}") for n, _ in windows],
+    return running_peaks(events, delta_cols).select(
+        "id_user",
+        *[F.col(f"f_{n}").cast("long").alias(f"max_fails_in_{n}") for n, _ in windows],
+        *[F.col(f"c_{n}").cast("long").alias(f"max_unique_cards_in_{n}") for n, _ in windows],
     )
 
 
+def running_peaks(events: DataFrame, delta_cols: list[str], block_seconds: int = 86400) -> DataFrame:
+    """Per user and delta column, the largest running sum of the deltas in time order.
+
+    Deltas are first summed per (user, second), so a busy second is one row.
+    The running sum is then taken inside (user, day) blocks, at most 86,400
+    rows each, and every block is shifted by the total of the user's earlier
+    blocks, from a second window over one row per block.  No task holds more
+    than a day of one user's seconds, or more than one row per day.
+    """
+    per_t = events.groupBy("id_user", "t").agg(*[F.sum(c).alias(c) for c in delta_cols])
+    per_t = per_t.withColumn("_blk", F.floor(F.col("t") / block_seconds).cast("long"))
+    inside = Window.partitionBy("id_user", "_blk").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    prefix = per_t.select("id_user", "_blk", "t", *[F.sum(c).over(inside).alias(c) for c in delta_cols])
+    blocks = prefix.groupBy("id_user", "_blk").agg(
+        *[F.max(c).alias(f"_max_{c}") for c in delta_cols],
+        *[F.max_by(c, "t").alias(f"_tot_{c}") for c in delta_cols],
+    )
+    before = Window.partitionBy("id_user").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    shifted = blocks.select(
+        "id_user",
+        *[(F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)) + F.col(f"_max_{c}")).alias(c)
+          for c in delta_cols],
+    )
+    return shifted.groupBy("id_user").agg(*[F.max(c).alias(c) for c in delta_cols])
+
+
 # ---------------------------------------------------------------------------
 # Families as exposed per query (raw values; -1 replacement is applied last)
 # ---------------------------------------------------------------------------

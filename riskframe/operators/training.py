@@ -94,15 +94,13 @@ def class_weights(folded: DataFrame, k: int = N_FOLDS) -> DataFrame:
     per = folded.groupBy("fold").agg(
         F.count_if(F.col("is_fraud") == 1).alias("pos"), F.count_if(F.col("is_fraud") == 0).alias("neg")
     )
-    totals = folded.agg(
-        F.count_if(F.col("is_fraud") == 1).alias("all_pos"), F.count_if(F.col("is_fraud") == 0).alias("all_neg")
-    )
+    all_pos = folded.agg(F.count_if(F.col("is_fraud") == 1)).scalar()
+    all_neg = folded.agg(F.count_if(F.col("is_fraud") == 0)).scalar()
     folds = folded.sparkSession.range(1, k + 1).select(F.col("id").cast("int").alias("fold"))
-    out = folds.join(per, "fold", "left").join(F.broadcast(totals), how="inner", on=F.lit(True))
-    out = out.select(
+    out = folds.join(per, "fold", "left").select(
         "fold",
-        (F.col("all_pos") - F.coalesce(F.col("pos"), F.lit(0))).alias("train_pos"),
-        (F.col("all_neg") - F.coalesce(F.col("neg"), F.lit(0))).alias("train_neg"),
+        (all_pos - F.coalesce(F.col("pos"), F.lit(0))).alias("train_pos"),
+        (all_neg - F.coalesce(F.col("neg"), F.lit(0))).alias("train_neg"),
     )
     return out.withColumn(
         "scale_pos_weight", F.col("train_neg") / F.greatest(F.col("train_pos"), F.lit(1)).cast("double")
