@@ -1,9 +1,11 @@
 """Connected groups of users linked by shared cards.
 
 Users and cards form a bipartite graph.  Every user starts with its own id
-as label; each round, a card takes the smallest label among its users and
-each user the smallest label among its cards.  Labels only decrease, and
-when no label changes every user carries the smallest id of its component.
+as label; each round, a card takes the smallest label among its users, each
+user the smallest label among its cards, and then the label of its label
+(pointer jumping, so long chains collapse in about log(length) rounds).
+Labels only decrease and always name a user of the same component, so when
+no label changes every user carries the smallest id of its component.
 The edge list is distinct (user, card) pairs, so a card used a million
 times by one user is one edge; every round is two grouped minimums and two
 joins, and each round's labels are checkpointed to the shared checkpoint
@@ -37,11 +39,19 @@ def connected_users(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     for _ in range(max_rounds):
         card_label = linking.join(labels, "id_user").groupBy("card_mask_hash").agg(F.min("label").alias("cl"))
         proposed = linking.join(card_label, "card_mask_hash").groupBy("id_user").agg(F.min("cl").alias("nl"))
-        updated = labels.join(proposed, "id_user", "left").select(
+        hooked = labels.join(proposed, "id_user", "left").select(
             "id_user",
             F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"),
+            F.col("label").alias("old"),
         )
+        # Pointer jumping: a user takes its label's own label, which halves
+        # the remaining distance along a chain every round.
+        parent = hooked.select(F.col("id_user").alias("label"), F.col("label").alias("pl"))
+        updated = hooked.join(parent, "label", "left").select(
+            "id_user",
+            F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
+            "old",
+        ).withColumn("changed", F.col("label") < F.col("old")).drop("old")
         updated = updated.checkpoint()
         changed = updated.filter("changed").limit(1).count()
         labels = updated.select("id_user", "label")

@@ -46,3 +46,17 @@ def test_card_link_components_match_union_find(spark, data_root, sf_name):
     expected = brute_force_components(edges)
     got = {r.id_user: (r.component_id, r.component_size) for r in RJ.card_link_components(spark, sf).collect()}
     assert got == expected
+
+
+def test_connected_users_on_built_graph(spark):
+    """A 40-user chain, a star around one shared card, a repeated edge and a lone user (made-up ids)."""
+    from riskframe.operators.graph import connected_users
+
+    chain = [(u, f"c{u}") for u in range(100, 140)] + [(u + 1, f"c{u}") for u in range(100, 139)]
+    star = [(u, "shared") for u in (500, 7, 900, 42)]
+    odd = [(7, "shared"), (1000, "alone")]
+    edges = spark.createDataFrame(chain + star + odd, "id_user long, card_mask_hash string")
+    got = {r.id_user: r.label for r in connected_users(edges).collect()}
+    assert all(got[u] == 100 for u in range(100, 140))
+    assert all(got[u] == 7 for u in (500, 7, 900, 42))
+    assert 1000 not in got
