@@ -185,3 +185,15 @@ def logloss_curve(model: GBTClassificationModel, held: DataFrame) -> list[float]
     if model.isSet("weightCol"):
         held = held.withColumn(model.getWeightCol(), F.lit(1.0))
     return [x / 2.0 for x in model.evaluateEachIteration(held)]
+
+
+def mean_importance(per_fold: DataFrame) -> DataFrame:
+    """Mean gain per input over the folds that used it (absence is not zero), with the fold count."""
+    return per_fold.groupBy("feature").agg(
+        F.avg("gain").alias("gain_importance"), F.count(F.lit(1)).cast("int").alias("n_folds")
+    )
+
+
+def top_features(importance: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` inputs with the highest mean gain (a top-k, ties by name)."""
+    return importance.orderBy(F.desc("gain_importance"), F.asc("feature")).limit(k)
