@@ -85,9 +85,9 @@ def cohort_label(pred: str = "pred") -> F.Column:
 def error_cohorts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Missed, caught and falsely flagged users, each ranked by score (highest first).
 
-    Three cohorts only, so each rank is computed in hash buckets and shifted
-    by the sizes of higher-scoring buckets, like the fold assignment: no
-    cohort is ranked whole in one task.
+    Three cohorts only, so each rank is computed inside score-range buckets
+    and shifted by the sizes of the higher-scoring buckets: no cohort is
+    ranked whole in one task.
     """
     df = apply_threshold(scored, threshold).withColumn("cohort", cohort_label()).filter(F.col("cohort").isNotNull())
     return rank_within(df, "cohort", "score", "id_user").select(
