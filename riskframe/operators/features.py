@@ -11,9 +11,10 @@ sorts a user's raw rows inside one task:
   partially on the map side;
 * the first five and last twenty rows come from ``row_number() <= k``,
   which Spark plans as a partial per-group limit before the shuffle;
-* change counts run a window inside (user, second) buckets, then a second
-  window over the per-second summaries, whose number per user is bounded by
-  the seconds in the log's span, not by its rows;
+* change counts run a window inside (user, second) buckets; the per-bucket
+  summaries are stitched in order a day block at a time
+  (:func:`bucket_context`), so no task holds more than a day of one user's
+  seconds or one row per day;
 * rolling-window peaks pre-aggregate to (user, card, second), turn card
   runs and failures into +/- interval events summed per (user, second), and
   take the running sum inside (user, day) blocks stitched by block offsets,
@@ -214,6 +215,48 @@ def last_n_aggregates(tx: DataFrame, sizes: tuple[int, ...] = LAST_N_SIZES) -> D
 # Adjacent changes
 # ---------------------------------------------------------------------------
 
+def bucket_context(buckets: DataFrame, carry: list[str], count_col: str = "_n",
+                   timed_block: int = 86400, untimed_block: int = 1024) -> DataFrame:
+    """For each (id_user, _untimed, _bucket) row: rows in earlier buckets and the previous bucket's values.
+
+    Adds ``_offset`` (sum of ``count_col`` over the user's earlier buckets)
+    and ``_prev_<c>`` for every ``c`` in ``carry`` (the value of the nearest
+    earlier bucket; null for the first).  Buckets are grouped into blocks (a
+    day of seconds, or ``untimed_block`` id blocks); one window works inside
+    each block and a second one over one row per block, so no task holds
+    more than a block of one user's buckets.
+    """
+    size = F.when(F.col("_untimed") == 1, F.lit(untimed_block)).otherwise(F.lit(timed_block))
+    b = buckets.withColumn("_blk", F.floor(F.col("_bucket") / size).cast("long"))
+    keys = ["id_user", "_untimed", "_blk"]
+    inner = Window.partitionBy(*keys).orderBy("_bucket")
+    b = b.withColumns(
+        {
+            "_in_off": F.coalesce(F.sum(count_col).over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "_in_first": F.row_number().over(inner) == 1,
+            **{f"_in_prev_{c}": F.lag(c).over(inner) for c in carry},
+        }
+    )
+    blocks = b.groupBy(*keys).agg(
+        F.sum(count_col).alias("_blk_n"), *[F.max_by(c, "_bucket").alias(f"_blk_last_{c}") for c in carry]
+    )
+    across = Window.partitionBy("id_user").orderBy("_untimed", "_blk")
+    blocks = blocks.select(
+        *keys,
+        F.coalesce(F.sum("_blk_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_blk_off"
+        ),
+        *[F.lag(f"_blk_last_{c}").over(across).alias(f"_blk_prev_{c}") for c in carry],
+    )
+    out = b.join(blocks, keys)
+    return out.select(
+        *buckets.columns,
+        (F.col("_blk_off") + F.col("_in_off")).alias("_offset"),
+        *[F.when(F.col("_in_first"), F.col(f"_blk_prev_{c}")).otherwise(F.col(f"_in_prev_{c}")).alias(f"_prev_{c}")
+          for c in carry],
+    )
+
+
 CHANGE_SOURCES = (
     ("card_holder_norm", "holder_norm_change_count"),
     ("transaction_type", "transaction_type_change_count"),
@@ -228,7 +271,7 @@ def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, untimed_block: int
     all timed ones), so the bucket order agrees with the event order.  Changes
     inside a bucket come from a window over the bucket; changes across
     buckets compare each bucket's first value with the previous bucket's
-    last value in a second window over the bucket summaries.
+    last value, found by :func:`bucket_context`.
     """
     cols = [s for s, _ in sources]
     ts = C.micros(F.col("timestamp_tr"))
@@ -250,12 +293,13 @@ def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, untimed_block: int
         *[F.min_by(c, order_key).alias(f"first_{c}") for c in cols],
         *[F.max_by(c, order_key).alias(f"last_{c}") for c in cols],
     )
-    across = Window.partitionBy("id_user").orderBy("untimed", "bucket")
+    buckets = bucket_context(
+        buckets.withColumnsRenamed({"untimed": "_untimed", "bucket": "_bucket"}).withColumn("_n", F.lit(1)),
+        [f"last_{c}" for c in cols],
+    )
     buckets = buckets.withColumns(
         {
-            f"edge_{c}": F.coalesce(
-                (F.lag(f"last_{c}").over(across) != F.col(f"first_{c}")).cast("int"), F.lit(0)
-            )
+            f"edge_{c}": F.coalesce((F.col(f"_prev_last_{c}") != F.col(f"first_{c}")).cast("int"), F.lit(0))
             for c in cols
         }
     )

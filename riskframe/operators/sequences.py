@@ -4,7 +4,8 @@ The order is time ascending with untimed rows last, then ``tx_id``.  Rows
 are numbered without sorting any user's whole history in one task: they are
 cut into (user, second) buckets (untimed rows into blocks of ``tx_id``),
 numbered inside each bucket, and shifted by the row count of all earlier
-buckets, which a second window computes over the small per-bucket summary.
+buckets, which :func:`~riskframe.operators.features.bucket_context` derives
+from per-bucket summaries a day block at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import cleaning as C
-from riskframe.operators.features import UNTIMED_BLOCK, US
+from riskframe.operators.features import UNTIMED_BLOCK, US, bucket_context
 
 
 def number_events(tx: DataFrame, untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
@@ -45,13 +46,8 @@ def number_events(tx: DataFrame, untimed_block: int = UNTIMED_BLOCK) -> DataFram
         F.count(F.lit(1)).alias("_n"),
         F.max_by("timestamp_tr", order_key).alias("_last_ts"),
     )
-    across = Window.partitionBy("id_user").orderBy("_untimed", "_bucket")
-    buckets = buckets.select(
-        *keys,
-        F.coalesce(
-            F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.lag("_last_ts").over(across).alias("_bucket_prev"),
+    buckets = bucket_context(buckets, ["_last_ts"]).select(
+        *keys, "_offset", F.col("_prev__last_ts").alias("_bucket_prev")
     )
     out = rows.join(buckets, keys, "inner")
     out = out.withColumns(
