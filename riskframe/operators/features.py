@@ -216,8 +216,9 @@ def last_n_aggregates(tx: DataFrame, sizes: tuple[int, ...] = LAST_N_SIZES) -> D
 # ---------------------------------------------------------------------------
 
 def bucket_context(buckets: DataFrame, carry: list[str], count_col: str = "_n",
-                   timed_block: int = 86400, untimed_block: int = 1024) -> DataFrame:
-    """For each (id_user, _untimed, _bucket) row: rows in earlier buckets and the previous bucket's values.
+                   timed_block: int = 86400, untimed_block: int = 1024,
+                   keys: tuple[str, ...] = ("id_user",)) -> DataFrame:
+    """For each (keys, _untimed, _bucket) row: rows in earlier buckets and the previous bucket's values.
 
     Adds ``_offset`` (sum of ``count_col`` over the user's earlier buckets)
     and ``_prev_<c>`` for every ``c`` in ``carry`` (the value of the nearest
@@ -228,7 +229,8 @@ def bucket_context(buckets: DataFrame, carry: list[str], count_col: str = "_n",
     """
     size = F.when(F.col("_untimed") == 1, F.lit(untimed_block)).otherwise(F.lit(timed_block))
     b = buckets.withColumn("_blk", F.floor(F.col("_bucket") / size).cast("long"))
-    keys = ["id_user", "_untimed", "_blk"]
+    seq = list(keys)
+    keys = seq + ["_untimed", "_blk"]
     inner = Window.partitionBy(*keys).orderBy("_bucket")
     b = b.withColumns(
         {
@@ -240,7 +242,7 @@ def bucket_context(buckets: DataFrame, carry: list[str], count_col: str = "_n",
     blocks = b.groupBy(*keys).agg(
         F.sum(count_col).alias("_blk_n"), *[F.max_by(c, "_bucket").alias(f"_blk_last_{c}") for c in carry]
     )
-    across = Window.partitionBy("id_user").orderBy("_untimed", "_blk")
+    across = Window.partitionBy(*seq).orderBy("_untimed", "_blk")
     blocks = blocks.select(
         *keys,
         F.coalesce(F.sum("_blk_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
@@ -318,10 +320,13 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS) -> DataFrame:
     For a window of ``w`` seconds, a row at second ``s`` is counted at every
     time in ``[s, s + w]``.  Fails add +f at ``s`` and -f at ``s + w + 1``.  A
     card's covered times are the union of its intervals: a run starts at an
-    occurrence more than ``w`` after the previous one and ends ``w`` after an
-    occurrence followed by none within ``w``; each run adds +1 and -1.  The
-    running sum of these events over time is the trailing-window count, and
-    its maximum is the peak.  Users without timed rows are absent here.
+    occurrence more than ``w`` after the card's previous one (+1 there), and
+    the previous run ends ``w + 1`` after that previous occurrence (-1); the
+    card's last run ends ``w + 1`` after its last occurrence.  The running sum
+    of these events over time is the trailing-window count, and its maximum
+    is the peak.  The previous occurrence of each card comes from
+    :func:`bucket_context`, a day block at a time.  Users without timed rows
+    are absent here.
     """
     timed = tx.filter(F.col("timestamp_tr").isNotNull()).select(
         "id_user", "card_mask_hash", F.unix_seconds(F.col("timestamp_tr")).alias("sec"), "is_fail"
@@ -329,33 +334,39 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS) -> DataFrame:
     per_sec = timed.groupBy("id_user", "card_mask_hash", "sec").agg(
         F.sum("is_fail").cast("long").alias("fails")
     )
-    by_card = Window.partitionBy("id_user", "card_mask_hash").orderBy("sec")
-    prev_gap = F.col("sec") - F.lag("sec").over(by_card)
-    next_gap = F.lead("sec").over(by_card) - F.col("sec")
-    per_sec = per_sec.withColumns(
-        {
-            **{f"start_{n}": F.coalesce(prev_gap > w, F.lit(True)).cast("long") for n, w in windows},
-            **{f"end_{n}": F.coalesce(next_gap > w, F.lit(True)).cast("long") for n, w in windows},
-        }
+    per_sec = bucket_context(
+        per_sec.withColumns({"_untimed": F.lit(0), "_bucket": F.col("sec"), "_n": F.lit(1)}),
+        ["sec"],
+        keys=("id_user", "card_mask_hash"),
     )
+    gap = F.col("sec") - F.col("_prev_sec")
     zero = F.lit(0).cast("long")
-    opening = F.struct(
-        F.col("sec").alias("t"),
-        *[F.col("fails").alias(f"f_{n}") for n, _ in windows],
-        *[F.col(f"start_{n}").alias(f"c_{n}") for n, _ in windows],
-    )
-    closings = [
-        F.struct(
-            (F.col("sec") + (w + 1)).alias("t"),
-            *[(-F.col("fails") if m == n else zero).alias(f"f_{m}") for m, _ in windows],
-            *[(-F.col(f"end_{m}") if m == n else zero).alias(f"c_{m}") for m, _ in windows],
+    f_cols = [f"f_{n}" for n, _ in windows]
+    c_cols = [f"c_{n}" for n, _ in windows]
+
+    def event(t, f_vals: dict, c_vals: dict):
+        return F.struct(
+            t.cast("long").alias("t"),
+            *[f_vals.get(c, zero).cast("long").alias(c) for c in f_cols],
+            *[c_vals.get(c, zero).cast("long").alias(c) for c in c_cols],
         )
-        for n, w in windows
-    ]
-    events = per_sec.select("id_user", F.explode(F.array(opening, *closings)).alias("e")).select(
-        "id_user", "e.*"
-    )
-    delta_cols = [f"f_{n}" for n, _ in windows] + [f"c_{n}" for n, _ in windows]
+
+    starts = {f"c_{n}": F.coalesce(gap > w, F.lit(True)).cast("long") for n, w in windows}
+    items = [event(F.col("sec"), {c: F.col("fails") for c in f_cols}, starts)]
+    for n, w in windows:
+        items.append(event(F.col("sec") + (w + 1), {f"f_{n}": -F.col("fails")}, {}))
+        # The card's previous run ends w + 1 after its previous occurrence.
+        ends_prev = F.coalesce(gap > w, F.lit(False)).cast("long")
+        items.append(event(F.col("_prev_sec") + (w + 1), {}, {f"c_{n}": -ends_prev}))
+    events = per_sec.select("id_user", F.explode(F.array(*items)).alias("e")).select("id_user", "e.*")
+    last = per_sec.groupBy("id_user", "card_mask_hash").agg(F.max("sec").alias("last_sec"))
+    finals = last.select(
+        "id_user",
+        F.explode(F.array(*[event(F.col("last_sec") + (w + 1), {}, {f"c_{n}": F.lit(-1)})
+                            for n, w in windows])).alias("e"),
+    ).select("id_user", "e.*")
+    events = events.unionByName(finals).filter(F.col("t").isNotNull())
+    delta_cols = f_cols + c_cols
     events = events.filter(F.greatest(*[F.abs(F.col(c)) for c in delta_cols]) > 0)
     return running_peaks(events, delta_cols).select(
         "id_user",
