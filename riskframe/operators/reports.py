@@ -233,3 +233,23 @@ def frequent_cards(tx_clean_all: DataFrame, min_share: float = 0.001) -> DataFra
     counts = rows.groupBy("card_mask_hash").agg(F.count(F.lit(1)).alias("approx_tx"))
     total = rows.select(F.count(F.lit(1)))
     return counts.filter(F.col("approx_tx") >= total.scalar() * F.lit(min_share))
+
+
+def card_velocity_by_country(tx_clean_all: DataFrame) -> DataFrame:
+    """Failed attempts per distinct card, per payment country and UTC hour.
+
+    Many failures spread over many cards in one hour from one country is
+    the shape of card testing.  Untimed rows and rows without a card are
+    left out.  Distinct cards are pre-aggregated per (country, hour, card).
+    """
+    rows = tx_clean_all.filter(F.col("timestamp_tr").isNotNull() & (F.col("card_mask_hash") != C.MISSING))
+    per_card = rows.groupBy(
+        "payment_country", F.date_trunc("hour", "timestamp_tr").alias("hour"), "card_mask_hash"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("is_fail").alias("f"))
+    out = per_card.groupBy("payment_country", "hour").agg(
+        F.sum("n").cast("long").alias("n_tx"),
+        F.sum("f").cast("long").alias("n_fail"),
+        F.count(F.lit(1)).alias("n_cards"),
+        F.count_if(F.col("f") > 0).alias("n_failing_cards"),
+    )
+    return out.withColumn("fails_per_card", F.col("n_fail") / F.col("n_cards").cast("double"))

@@ -144,3 +144,13 @@ FREQUENT_CARDS_SQL = f"""
 WITH c AS ({EXACT_CARD_COUNTS_SQL})
 SELECT card_mask_hash, n AS approx_tx FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)
 """
+
+CARD_VELOCITY_BY_COUNTRY_SQL = f"""
+SELECT payment_country, date_trunc('hour', timestamp_tr) AS hour, count(*) AS n_tx,
+  CAST(sum(is_fail) AS BIGINT) AS n_fail, count(DISTINCT card_mask_hash) AS n_cards,
+  count(DISTINCT card_mask_hash) FILTER (WHERE is_fail = 1) AS n_failing_cards,
+  CAST(sum(is_fail) AS DOUBLE) / count(DISTINCT card_mask_hash) AS fails_per_card
+FROM ({CLEAN_TRANSACTIONS_SQL}) c
+WHERE timestamp_tr IS NOT NULL AND card_mask_hash <> 'missing'
+GROUP BY 1, 2
+"""

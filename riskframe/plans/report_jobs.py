@@ -94,3 +94,8 @@ def card_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped into rings connected by shared cards."""
     checkpoint_dir(spark)
     return graph.card_link_components(clean.clean_transactions(_tx(spark, data_dir)))
+
+
+def card_velocity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed attempts per distinct card by payment country and hour (card-testing signal)."""
+    return reports.card_velocity_by_country(clean.clean_transactions(_tx(spark, data_dir)))

@@ -25,6 +25,7 @@ EXACT = [
     ("daily_outcomes", RJ.daily_outcomes, RS.DAILY_OUTCOMES_SQL, None),
     ("late_arrivals", RJ.late_arrivals, RS.LATE_ARRIVALS_SQL, None),
     ("frequent_cards", RJ.frequent_cards, RS.FREQUENT_CARDS_SQL, ["card_mask_hash"]),
+    ("card_velocity_by_country", RJ.card_velocity_by_country, RS.CARD_VELOCITY_BY_COUNTRY_SQL, None),
 ]
 
 
