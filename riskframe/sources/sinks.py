@@ -31,7 +31,7 @@ def write_review(review: DataFrame, path: str) -> None:
     """The false-positive review, already ordered, as one comma-separated file.
 
     A global ``orderBy`` range-partitions the rows; coalescing to one writer
-    keeps that order in a single file for reviewers.
+    keeps that order in a single file for investigators.
     """
     write_csv(review, path, single_file=True)
 
