@@ -62,3 +62,16 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf):
 def test_stream_user_features_equal_batch(spark, sf, tmp_path):
     got = S.stream_user_features(spark, sf, str(tmp_path / "feat"))
     assert_same(got, FJ.user_features(spark, sf).toPandas(), key=["id_user"])
+
+
+def test_stream_features_over_several_batches(spark, sf, tmp_path):
+    """The log arrives as four files in arrival order; the final table equals the batch build."""
+    data = tmp_path / "data"
+    tx = spark.read.parquet(os.path.join(sf, "payment_tx.parquet"))
+    tx.repartitionByRange(4, "ingested_at").write.parquet(str(data / "payment_tx.parquet"))
+    spark.read.parquet(os.path.join(sf, "app_users.parquet")).write.parquet(str(data / "app_users.parquet"))
+    out = str(tmp_path / "feat")
+    got = S.stream_user_features(spark, str(data), out)
+    batches = spark.read.parquet(f"{out}/log").select("batch").distinct().count()
+    assert batches == 4
+    assert_same(got, FJ.user_features(spark, sf).toPandas(), key=["id_user"])
