@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import cleaning as C
+from riskframe.operators.joins import has_hot_keys
 from riskframe.operators.sequences import number_events
 
 # The decision thresholds searched: i / 100 for i = 1..98.
@@ -152,7 +153,7 @@ def false_positive_review(tx_clean: DataFrame, users_clean: DataFrame, scored: D
     flagged = apply_threshold(scored, threshold).filter((F.col("is_fraud") == 0) & (F.col("pred") == 1))
     fp = flagged.select("id_user", "score", "pred")
     rows = tx_clean.join(fp.select("id_user"), "id_user", "left_semi")
-    rows = number_events(rows)
+    rows = number_events(rows, blocked=has_hot_keys(rows))
     rows = rows.withColumn(
         "minutes_since_prev_tx",
         C.seconds_between(F.col("timestamp_tr"), F.col("prev_timestamp_tr")) / F.lit(60.0),

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from riskframe import schemas
 from riskframe.functions import cleaning as C
 from riskframe.operators.clean import clean_transactions, clean_users
-from riskframe.operators.joins import HOT_USER_ROWS, attach_user_attributes
+from riskframe.operators.joins import HOT_USER_ROWS, attach_user_attributes, has_hot_keys
 
 US = 1_000_000
 FIRST_SESSION_ROWS = 5
@@ -107,7 +107,7 @@ def log_aggregates(tx: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def registration_aggregates(
-    tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS
+    tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS, split: bool = True
 ) -> DataFrame:
     """Country agreement with the registration country and first-hour activity.
 
@@ -117,7 +117,7 @@ def registration_aggregates(
     rows = tx.select("id_user", "timestamp_tr", "card_country", "payment_country",
                      "is_fail", "is_fraud_error")
     profile = users.select("id_user", "timestamp_reg", "reg_country")
-    enriched = attach_user_attributes(rows, profile, "id_user", min_hot_rows)
+    enriched = attach_user_attributes(rows, profile, "id_user", min_hot_rows, split)
     early = C.seconds_between(F.col("timestamp_tr"), F.col("timestamp_reg")) <= FIRST_SESSION_SECONDS
     early = F.coalesce(early, F.lit(False))
     return enriched.groupBy("id_user").agg(
@@ -266,16 +266,27 @@ CHANGE_SOURCES = (
 )
 
 
-def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
+def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, untimed_block: int = UNTIMED_BLOCK,
+                      blocked: bool = True) -> DataFrame:
     """How often each value differs from the previous row's in event order.
 
     Rows are bucketed by whole second (untimed rows by blocks of tx_id, after
     all timed ones), so the bucket order agrees with the event order.  Changes
     inside a bucket come from a window over the bucket; changes across
     buckets compare each bucket's first value with the previous bucket's
-    last value, found by :func:`bucket_context`.
+    last value, found by :func:`bucket_context`.  With ``blocked=False``
+    (no user too large for one task) one window per user does it directly.
     """
     cols = [s for s, _ in sources]
+    if not blocked:
+        w = Window.partitionBy("id_user").orderBy(*_event_order())
+        flags = tx.select(
+            "id_user",
+            *[F.coalesce((F.lag(c).over(w) != F.col(c)).cast("int"), F.lit(0)).alias(f"chg_{c}") for c in cols],
+        )
+        return flags.groupBy("id_user").agg(
+            *[F.sum(f"chg_{c}").cast("long").alias(name) for c, name in sources]
+        )
     ts = C.micros(F.col("timestamp_tr"))
     rows = tx.select("id_user", "tx_id", ts.alias("ts_us"), *cols).withColumns(
         {
@@ -314,7 +325,7 @@ def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, untimed_block: int
 # Rolling-window peaks
 # ---------------------------------------------------------------------------
 
-def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS) -> DataFrame:
+def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS, blocked: bool = True) -> DataFrame:
     """Most fails and most distinct cards in any trailing window, per user.
 
     For a window of ``w`` seconds, a row at second ``s`` is counted at every
@@ -325,8 +336,9 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS) -> DataFrame:
     card's last run ends ``w + 1`` after its last occurrence.  The running sum
     of these events over time is the trailing-window count, and its maximum
     is the peak.  The previous occurrence of each card comes from
-    :func:`bucket_context`, a day block at a time.  Users without timed rows
-    are absent here.
+    :func:`bucket_context`, a day block at a time.  With ``blocked=False``
+    (no user too large for one task) plain per-key windows replace the block
+    stitching.  Users without timed rows are absent here.
     """
     timed = tx.filter(F.col("timestamp_tr").isNotNull()).select(
         "id_user", "card_mask_hash", F.unix_seconds(F.col("timestamp_tr")).alias("sec"), "is_fail"
@@ -334,11 +346,15 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS) -> DataFrame:
     per_sec = timed.groupBy("id_user", "card_mask_hash", "sec").agg(
         F.sum("is_fail").cast("long").alias("fails")
     )
-    per_sec = bucket_context(
-        per_sec.withColumns({"_untimed": F.lit(0), "_bucket": F.col("sec"), "_n": F.lit(1)}),
-        ["sec"],
-        keys=("id_user", "card_mask_hash"),
-    )
+    if blocked:
+        per_sec = bucket_context(
+            per_sec.withColumns({"_untimed": F.lit(0), "_bucket": F.col("sec"), "_n": F.lit(1)}),
+            ["sec"],
+            keys=("id_user", "card_mask_hash"),
+        )
+    else:
+        by_card = Window.partitionBy("id_user", "card_mask_hash").orderBy("sec")
+        per_sec = per_sec.withColumn("_prev_sec", F.lag("sec").over(by_card))
     gap = F.col("sec") - F.col("_prev_sec")
     zero = F.lit(0).cast("long")
     f_cols = [f"f_{n}" for n, _ in windows]
@@ -368,14 +384,15 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS) -> DataFrame:
     events = events.unionByName(finals).filter(F.col("t").isNotNull())
     delta_cols = f_cols + c_cols
     events = events.filter(F.greatest(*[F.abs(F.col(c)) for c in delta_cols]) > 0)
-    return running_peaks(events, delta_cols).select(
+    return running_peaks(events, delta_cols, blocked=blocked).select(
         "id_user",
         *[F.col(f"f_{n}").cast("long").alias(f"max_fails_in_{n}") for n, _ in windows],
         *[F.col(f"c_{n}").cast("long").alias(f"max_unique_cards_in_{n}") for n, _ in windows],
     )
 
 
-def running_peaks(events: DataFrame, delta_cols: list[str], block_seconds: int = 86400) -> DataFrame:
+def running_peaks(events: DataFrame, delta_cols: list[str], block_seconds: int = 86400,
+                  blocked: bool = True) -> DataFrame:
     """Per user and delta column, the largest running sum of the deltas in time order.
 
     Deltas are first summed per (user, second), so a busy second is one row.
@@ -384,6 +401,10 @@ def running_peaks(events: DataFrame, delta_cols: list[str], block_seconds: int =
     blocks, from a second window over one row per block.  No task holds more
     than a day of one user's seconds, or more than one row per day.
     """
+    if not blocked:
+        running = Window.partitionBy("id_user").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+        sums = events.select("id_user", *[F.sum(c).over(running).alias(c) for c in delta_cols])
+        return sums.groupBy("id_user").agg(*[F.max(c).alias(c) for c in delta_cols])
     per_t = events.groupBy("id_user", "t").agg(*[F.sum(c).alias(c) for c in delta_cols])
     per_t = per_t.withColumn("_blk", F.floor(F.col("t") / block_seconds).cast("long"))
     inside = Window.partitionBy("id_user", "_blk").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
@@ -554,7 +575,8 @@ def distinct_counts(tx: DataFrame) -> DataFrame:
 
 def country_match_rates(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
     base = log_aggregates(tx).select("id_user", "card_vs_payment_country_match_rate")
-    reg = registration_aggregates(tx, users, min_hot_rows).select(
+    split = has_hot_keys(tx, "id_user", min_hot_rows)
+    reg = registration_aggregates(tx, users, min_hot_rows, split).select(
         "id_user", "reg_vs_card_country_match_rate", "reg_vs_payment_country_match_rate"
     )
     df = contradiction_column(base.join(reg, "id_user"))
@@ -571,7 +593,7 @@ def top_categories(tx: DataFrame) -> DataFrame:
 
 
 def first_session_stats(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
-    early = registration_aggregates(tx, users, min_hot_rows)
+    early = registration_aggregates(tx, users, min_hot_rows, has_hot_keys(tx, "id_user", min_hot_rows))
     df = first_session_columns(early, first_session_extra(tx, users))
     return sanitize(df.select("id_user", *schemas.FIRST_SESSION_COLUMNS))
 
@@ -581,16 +603,18 @@ def last_n_stats(tx: DataFrame, sizes: tuple[int, ...] = LAST_N_SIZES) -> DataFr
     return sanitize(last_n_aggregates(tx, sizes).select("id_user", *cols))
 
 
-def change_counts(tx: DataFrame) -> DataFrame:
-    return sanitize(change_aggregates(tx).select("id_user", *schemas.CHANGE_COLUMNS))
+def change_counts(tx: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+    blocked = has_hot_keys(tx, "id_user", min_hot_rows)
+    return sanitize(change_aggregates(tx, blocked=blocked).select("id_user", *schemas.CHANGE_COLUMNS))
 
 
 def pressure_ratios(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
     base = log_aggregates(tx)
-    reg = registration_aggregates(tx, users, min_hot_rows).select(
+    skewed = has_hot_keys(tx, "id_user", min_hot_rows)
+    reg = registration_aggregates(tx, users, min_hot_rows, skewed).select(
         "id_user", "reg_vs_card_country_match_rate", "reg_vs_payment_country_match_rate"
     )
-    df = contradiction_column(base.join(reg, "id_user")).join(change_aggregates(tx), "id_user")
+    df = contradiction_column(base.join(reg, "id_user")).join(change_aggregates(tx, blocked=skewed), "id_user")
     df = pressure_columns(df)
     return sanitize(
         df.select(
@@ -604,13 +628,15 @@ def pressure_ratios(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USE
     )
 
 
-def peak_failures(tx: DataFrame, users_with_tx: DataFrame) -> DataFrame:
-    df = fill_peaks(users_with_tx.join(peak_aggregates(tx), "id_user", "left"))
+def peak_failures(tx: DataFrame, users_with_tx: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+    peaks = peak_aggregates(tx, blocked=has_hot_keys(tx, "id_user", min_hot_rows))
+    df = fill_peaks(users_with_tx.join(peaks, "id_user", "left"))
     return df.select("id_user", "max_fails_in_1h", "max_fails_in_6h", "max_fails_in_24h")
 
 
-def peak_distinct_cards(tx: DataFrame, users_with_tx: DataFrame) -> DataFrame:
-    df = fill_peaks(users_with_tx.join(peak_aggregates(tx), "id_user", "left"))
+def peak_distinct_cards(tx: DataFrame, users_with_tx: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+    peaks = peak_aggregates(tx, blocked=has_hot_keys(tx, "id_user", min_hot_rows))
+    df = fill_peaks(users_with_tx.join(peaks, "id_user", "left"))
     return df.select("id_user", "max_unique_cards_in_1h", "max_unique_cards_in_6h", "max_unique_cards_in_24h")
 
 
@@ -618,20 +644,23 @@ def user_features(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_
     """The feature table: one row per user with a transaction, 73 columns.
 
     ``tx`` and ``users`` are cleaned (:func:`prepare_transactions`,
-    :func:`prepare_users`).  Every family aggregates to one row per user,
+    :func:`prepare_users`).  One small job first checks for users above
+    ``min_hot_rows``; the per-user steps take the split, block-stitched
+    plans only when there is one.  Every family aggregates to one row per user,
     hash-partitioned by ``id_user``, so the joins that assemble them line up
     without re-shuffling the log.
     """
+    skewed = has_hot_keys(tx, "id_user", min_hot_rows)
     base = log_aggregates(tx)
-    reg = registration_aggregates(tx, users, min_hot_rows)
+    reg = registration_aggregates(tx, users, min_hot_rows, split=skewed)
     df = base.join(reg, "id_user")
     df = timing_columns(outcome_columns(df), users)
     df = ratio_columns(contradiction_column(df))
-    df = df.join(change_aggregates(tx), "id_user")
+    df = df.join(change_aggregates(tx, blocked=skewed), "id_user")
     df = pressure_columns(df)
     df = first_session_columns(df, first_session_extra(tx, users))
     df = df.join(last_n_aggregates(tx), "id_user")
-    df = fill_peaks(df.join(peak_aggregates(tx), "id_user", "left"))
+    df = fill_peaks(df.join(peak_aggregates(tx, blocked=skewed), "id_user", "left"))
     df = profile_columns(df, users)
     return sanitize(df.select(*schemas.FEATURE_COLUMNS))
 

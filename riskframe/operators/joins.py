@@ -32,6 +32,7 @@ def attach_user_attributes(
     users: DataFrame,
     key: str = "id_user",
     min_hot_rows: int = HOT_USER_ROWS,
+    split: bool = True,
 ) -> DataFrame:
     """Left-join user columns onto every transaction; orphan rows keep nulls.
 
@@ -39,10 +40,23 @@ def attach_user_attributes(
     land in one reducer of a shuffle join, so keys above ``min_hot_rows`` are
     split off: their few user rows are broadcast to the map side, and only
     the remaining keys go through the shuffle (or broadcast, as Spark's own
-    size check decides) join.  The two halves are disjoint by key.
+    size check decides) join.  The two halves are disjoint by key.  With
+    ``split=False`` (no hot key present) it is one plain left join.
     """
+    if not split:
+        return tx.join(users, key, "left")
     hot = F.broadcast(hot_keys(tx, key, min_hot_rows))
     cold_rows = tx.join(hot, key, "left_anti")
     hot_rows = tx.join(hot, key, "left_semi")
     hot_users = F.broadcast(users.join(hot, key, "left_semi"))
     return cold_rows.join(users, key, "left").unionByName(hot_rows.join(hot_users, key, "left"))
+
+
+def has_hot_keys(df: DataFrame, key: str = "id_user", min_rows: int = HOT_USER_ROWS) -> bool:
+    """Whether any key holds more than ``min_rows`` rows (one small aggregation job).
+
+    Per-user steps pick their plan from this: below the threshold a user's
+    rows fit one task and a plain per-user window or join is cheapest; above
+    it the split, block-stitched plans keep every task bounded.
+    """
+    return not hot_keys(df, key, min_rows).isEmpty()

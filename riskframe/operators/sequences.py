@@ -15,14 +15,22 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import cleaning as C
 from riskframe.operators.features import UNTIMED_BLOCK, US, bucket_context
+from riskframe.operators.joins import HOT_USER_ROWS, attach_user_attributes, has_hot_keys
 
 
-def number_events(tx: DataFrame, untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
+def number_events(tx: DataFrame, untimed_block: int = UNTIMED_BLOCK, blocked: bool = True) -> DataFrame:
     """Add ``position`` (from 1 within each user) and ``prev_timestamp_tr``.
 
     ``tx`` needs ``id_user``, ``tx_id`` and ``timestamp_tr``; rows with a null
-    user are numbered as one more group, so callers filter them first.
+    user are numbered as one more group, so callers filter them first.  With
+    ``blocked=False`` (no user too large for one task) one window per user
+    numbers the rows directly.
     """
+    if not blocked:
+        w = Window.partitionBy("id_user").orderBy(F.col("timestamp_tr").asc_nulls_last(), F.col("tx_id"))
+        return tx.withColumns(
+            {"position": F.row_number().over(w), "prev_timestamp_tr": F.lag("timestamp_tr").over(w)}
+        )
     ts = C.micros(F.col("timestamp_tr"))
     keyed = tx.withColumns(
         {
@@ -64,7 +72,7 @@ def number_events(tx: DataFrame, untimed_block: int = UNTIMED_BLOCK) -> DataFram
 def transaction_timeline(tx: DataFrame) -> DataFrame:
     """Every transaction of every user in order, with the previous time and the gap in minutes."""
     rows = tx.filter(F.col("id_user").isNotNull()).select("id_user", "tx_id", "timestamp_tr")
-    rows = number_events(rows)
+    rows = number_events(rows, blocked=has_hot_keys(rows))
     return rows.select(
         "id_user",
         F.col("position").alias("tx_order"),
@@ -83,11 +91,11 @@ def enrich_transactions(tx: DataFrame, users: DataFrame, min_hot_rows: int | Non
     ``tx`` is cleaned with non-null users, ``users`` cleaned.  The user columns
     arrive through the skew-splitting join.
     """
-    from riskframe.operators.joins import HOT_USER_ROWS, attach_user_attributes
-
-    rows = number_events(tx)
+    limit = min_hot_rows or HOT_USER_ROWS
+    skewed = has_hot_keys(tx, "id_user", limit)
+    rows = number_events(tx, blocked=skewed)
     profile = users.select("id_user", "timestamp_reg", "reg_country")
-    rows = attach_user_attributes(rows, profile, "id_user", min_hot_rows or HOT_USER_ROWS)
+    rows = attach_user_attributes(rows, profile, "id_user", limit, split=skewed)
     return rows.select(
         "tx_id",
         "id_user",

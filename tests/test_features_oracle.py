@@ -38,7 +38,7 @@ def test_hot_user_paths_give_the_same_table(spark, sf, expected_features):
     users = FE.prepare_users(load_users(spark, sf))
     df = FE.user_features(tx, users, min_hot_rows=40)
     assert_same(df, expected_features, key=["id_user"])
-    changes = FE.change_aggregates(tx, untimed_block=2)
+    changes = FE.change_aggregates(tx, untimed_block=2, blocked=True)
     exp = expected_features[["id_user"] + schemas.CHANGE_COLUMNS]
     assert_same(changes.select("id_user", *schemas.CHANGE_COLUMNS), exp, key=["id_user"])
 
@@ -49,7 +49,17 @@ def test_event_numbering_with_small_untimed_blocks(spark, sf):
     from riskframe.sources.tables import load_transactions
 
     tx = load_transactions(spark, sf).filter("id_user IS NOT NULL").select("id_user", "tx_id", "timestamp_tr")
-    got = sequences.number_events(tx, untimed_block=2).selectExpr(
+    got = sequences.number_events(tx, untimed_block=2, blocked=True).selectExpr(
         "id_user", "position AS tx_order", "tx_id", "timestamp_tr", "prev_timestamp_tr",
         "(unix_micros(timestamp_tr) - unix_micros(prev_timestamp_tr)) / 60e6 AS minutes_since_prev_tx")
     assert_same(got, duck(sf).execute(RS.TRANSACTION_TIMELINE_SQL).df(), key=None)
+
+
+def test_blocked_peaks_match_reference(spark, sf, expected_features):
+    from riskframe.operators import features as FE
+    from riskframe.sources.tables import load_transactions
+
+    tx = FE.prepare_transactions(load_transactions(spark, sf))
+    got = FE.fill_peaks(FE.peak_aggregates(tx, blocked=True))
+    exp = expected_features[expected_features.max_unique_cards_in_24h > 0][["id_user"] + schemas.PEAK_COLUMNS]
+    assert_same(got.select("id_user", *schemas.PEAK_COLUMNS), exp, key=["id_user"])
