@@ -1,15 +1,16 @@
-"""Connected groups of users linked by shared cards.
+"""Connected components, and groups of users linked by shared cards.
 
-Users and cards form a bipartite graph.  Every user starts with its own id
-as label; each round, a card takes the smallest label among its users, each
-user the smallest label among its cards, and then the label of its label
-(pointer jumping, so long chains collapse in about log(length) rounds).
-Labels only decrease and always name a user of the same component, so when
-no label changes every user carries the smallest id of its component.
-The edge list is distinct (user, card) pairs, so a card used a million
-times by one user is one edge; every round is two grouped minimums and two
-joins, and each round's labels are checkpointed to the shared checkpoint
-folder, which cuts the lineage and lets a lost executor cost one round.
+Every vertex points at a smaller vertex of its component, itself at first.
+Each round, a vertex learns the smallest label among its neighbours, offers
+that label to itself and to its current root, so that whole trees merge, and
+then takes the label of its label (pointer jumping).  The number of rounds
+grows with the logarithm of a chain's length.  The loop ends only when a
+round changes nothing, so labels are always final.
+
+A round is joins and grouped minimums, which combine before they shuffle and
+whose hot keys adaptive execution can split.  Its labels are checkpointed to
+the shared checkpoint folder, which cuts the lineage and lets a lost executor
+cost one round.
 """
 
 from __future__ import annotations
@@ -18,8 +19,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions import cleaning as C
+from riskframe.session import checkpoint_dir
+
 
-MAX_ROUNDS = 10_000
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every vertex of ``edges`` (two id columns); component is its smallest id.
+
+    Edges with a null end are ignored; a vertex linked only to itself is its own component.
+    """
+    checkpoint_dir(edges.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    ends = edges.select(a.alias("u"), b.alias("v")).dropna()
+    both = ends.union(ends.select("v", "u")).distinct().checkpoint()
+    labels = both.groupBy(F.col("u").alias("id")).agg(F.least("id", F.min("v")).alias("label")).checkpoint()
+    while True:
+        near = both.join(labels, both.v == labels.id).groupBy("u").agg(F.min("label").alias("near"))
+        told = labels.join(near, labels.id == near.u).select("id", "label", F.least("label", "near").alias("near"))
+        offers = told.select("id", F.col("near").alias("new"), F.col("label").alias("old")).union(
+            told.groupBy("label").agg(F.min("near")).select("label", "min(near)", F.lit(None).cast("long"))
+        )
+        hooked = offers.groupBy("id").agg(F.min("new").alias("new"), F.min("old").alias("old"))
+        parent = hooked.select(F.col("id").alias("p"), F.col("new").alias("up"))
+        labels = (
+            hooked.join(parent, hooked.new == parent.p)
+            .select("id", F.col("up").alias("label"), (F.col("up") != F.col("old")).alias("moved"))
+            .checkpoint()
+        )
+        done = labels.filter("moved").isEmpty()
+        labels = labels.drop("moved")
+        if done:
+            return labels.withColumnRenamed("label", "component")
 
 
 def card_edges(tx_clean_all: DataFrame) -> DataFrame:
@@ -27,37 +56,14 @@ def card_edges(tx_clean_all: DataFrame) -> DataFrame:
     return rows.select("id_user", "card_mask_hash").distinct()
 
 
-def connected_users(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every user of ``edges`` (id_user, card_mask_hash) with its component's smallest id."""
-    # Cards used by a single user cannot link anyone: drop them before iterating.
-    linking = edges.join(
-        edges.groupBy("card_mask_hash").count().filter(F.col("count") >= 2).select("card_mask_hash"),
-        "card_mask_hash",
-        "left_semi",
-    ).checkpoint()
-    labels = linking.select("id_user").distinct().withColumn("label", F.col("id_user")).checkpoint()
-    for _ in range(max_rounds):
-        card_label = linking.join(labels, "id_user").groupBy("card_mask_hash").agg(F.min("label").alias("cl"))
-        proposed = linking.join(card_label, "card_mask_hash").groupBy("id_user").agg(F.min("cl").alias("nl"))
-        hooked = labels.join(proposed, "id_user", "left").select(
-            "id_user",
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            F.col("label").alias("old"),
-        )
-        # Pointer jumping: a user takes its label's own label, which halves
-        # the remaining distance along a chain every round.
-        parent = hooked.select(F.col("id_user").alias("label"), F.col("label").alias("pl"))
-        updated = hooked.join(parent, "label", "left").select(
-            "id_user",
-            F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            "old",
-        ).withColumn("changed", F.col("label") < F.col("old")).drop("old")
-        updated = updated.checkpoint()
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.select("id_user", "label")
-        if changed == 0:
-            break
-    return labels
+def connected_users(edges: DataFrame) -> DataFrame:
+    """Label every user of ``edges`` (id_user, card_mask_hash) who shares a card with its component's smallest id.
+
+    A card links all its users to the smallest of them, so it adds one edge per user, not one per pair.
+    """
+    first = edges.groupBy("card_mask_hash").agg(F.min("id_user").alias("first"), F.max("id_user").alias("last"))
+    linked = edges.join(first.filter("first < last"), "card_mask_hash").select("id_user", "first")
+    return connected_components(linked).select(F.col("id").alias("id_user"), F.col("component").alias("label"))
 
 
 def card_link_components(tx_clean_all: DataFrame, min_size: int = 2) -> DataFrame:

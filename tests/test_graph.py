@@ -60,3 +60,23 @@ def test_connected_users_on_built_graph(spark):
     assert all(got[u] == 100 for u in range(100, 140))
     assert all(got[u] == 7 for u in (500, 7, 900, 42))
     assert 1000 not in got
+
+
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
+    """A chain ordered 1, n, n-1, ..., 2 is the slow case of plain label passing (made-up ids)."""
+    from riskframe.operators.graph import connected_components
+
+    order = [1, *range(1000, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(5000, 5000), (None, 3)], "a long, b long")
+    rounds = []
+    plain = type(edges).isEmpty
+    monkeypatch.setattr(type(edges), "isEmpty", lambda df: rounds.append(1) or plain(df))
+    got = {r.id: r.component for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(order, 1), 5000: 5000}
+    assert len(rounds) < 30
+
+
+def test_no_edges_give_no_components(spark):
+    from riskframe.operators.graph import connected_components
+
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
