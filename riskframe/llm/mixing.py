@@ -56,9 +56,9 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS)
     """How often the mix takes each row of ``sized`` (doc_id, source, size, shuffle).
 
     ``shuffle`` is a well-mixed 64-bit integer, which orders a source's queue.  Adds source_size, target,
-    ``copies`` and ``finish_time`` (of the first copy).  The copy in service when the budget ends stays if half of
-    it was served, so a source misses its target by half a document at most.  Documents
-    without words cost nothing; they are taken once, wherever they stand.
+    ``copies`` and ``finish_time`` (of the first copy).  The mix takes the copies that finish in time.  What then
+    is left of a source's target goes to the one document that fills it best, if any comes nearer
+    than leaving it open.  Documents without words cost nothing; they are taken once, wherever they stand.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     named = totals.join(weights.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
@@ -77,11 +77,20 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS)
     queued = placed.withColumn("within", F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, 0)))
     timed = queued.join(starts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")))
     end = F.col("start") + F.col("within")
-    served = (F.col("weight") * F.col("end_time") - end + F.col("size") / 2) / F.col("source_size")
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.greatest(F.lit(0), F.least(F.lit(max_repeats), F.ceil(served))))
-    return timed.withColumns({"copies": copies.cast("int"), "finish_time": end / F.col("weight")}).select(
+    laps = F.floor((F.col("weight") * F.col("end_time") - end) / F.col("source_size")) + 1
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.greatest(F.lit(0), F.least(F.lit(max_repeats), laps)))
+    served = timed.withColumns({"copies": copies.cast("int"), "finish_time": end / F.col("weight")}).select(
         *sized.columns, "source_size", "target", "copies", "finish_time", "weight"
     )
+    served = staged(served, "queue")
+    left = F.first("target") - F.sum(F.col("size") * F.col("copies"))
+    gaps = served.groupBy("source").agg(left.alias("gap")).withColumnRenamed("source", "_s")
+    open_ = served.filter((F.col("size") > 0) & (F.col("copies") < max_repeats))
+    misses = open_.join(gaps, F.col("source").eqNullSafe(F.col("_s"))).withColumn("miss", F.abs(F.col("size") - F.col("gap")))
+    best = misses.filter("miss < gap").groupBy("source").agg(F.min(F.struct("miss", "shuffle", "doc_id")).alias("best"))
+    best = best.select(F.col("best.shuffle").alias("_shuffle"), F.col("best.doc_id").alias("_id"), F.lit(1).alias("_more"))
+    filled = served.join(best, (F.col("shuffle") == F.col("_shuffle")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    return filled.withColumn("copies", F.col("copies") + F.coalesce("_more", F.lit(0))).drop("_shuffle", "_id", "_more")
 
 
 def sized_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:

@@ -74,7 +74,7 @@ def test_mix_meets_its_targets(spark, seed):
     for r in got:
         assert math.isclose(r.target, expected[r.source], abs_tol=1e-6) and r.source_size == sizes[r.source]
     for s in sizes:
-        assert abs(taken[s] - expected[s]) <= 50
+        assert abs(taken[s] - expected[s]) <= 10
     stage = mixing.mixed_documents(docs)
     assert stage.columns == docs.columns and stage.count() == sum(r.copies for r in got)
 
