@@ -19,6 +19,8 @@ SEED = 5
 #: Blocks into which each source's shuffled queue is cut, and the rows for which one more is added.
 QUEUE_BLOCKS = 1024
 ROWS_PER_BLOCK = 10_000
+#: Documents at the head of each queue that may fill what is left of the target.
+WAITING = 16
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -57,8 +59,8 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS)
 
     ``shuffle`` is a well-mixed 64-bit integer, which orders a source's queue.  Adds source_size, target,
     ``copies`` and ``finish_time`` (of the first copy).  The mix takes the copies that finish in time.  What then
-    is left of a source's target goes to the one document that fills it best, if any comes nearer
-    than leaving it open.  Documents without words cost nothing; they are taken once, wherever they stand.
+    is left of a source's target goes to those next in its queue that still fit.  Documents
+    without words cost nothing; they are taken once, wherever they stand.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     named = totals.join(weights.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
@@ -83,13 +85,27 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS)
         *sized.columns, "source_size", "target", "copies", "finish_time", "weight"
     )
     served = staged(served, "queue")
-    left = F.first("target") - F.sum(F.col("size") * F.col("copies"))
-    gaps = served.groupBy("source").agg(left.alias("gap")).withColumnRenamed("source", "_s")
-    open_ = served.filter((F.col("size") > 0) & (F.col("copies") < max_repeats))
-    misses = open_.join(gaps, F.col("source").eqNullSafe(F.col("_s"))).withColumn("miss", F.abs(F.col("size") - F.col("gap")))
-    best = misses.filter("miss < gap").groupBy("source").agg(F.min(F.struct("miss", "shuffle", "doc_id")).alias("best"))
-    best = best.select(F.col("best.shuffle").alias("_shuffle"), F.col("best.doc_id").alias("_id"), F.lit(1).alias("_more"))
-    filled = served.join(best, (F.col("shuffle") == F.col("_shuffle")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    gap = (F.first("target") - F.sum(F.col("size") * F.col("copies"))).cast("long").alias("_gap")
+    gaps = served.groupBy("source").agg(gap).withColumnRenamed("source", "_s")
+    after = F.col("finish_time") + F.col("copies") * F.col("source_size") / F.col("weight")
+    queue = Window.partitionBy("source").orderBy(after, "shuffle", "doc_id")
+    waiting = served.filter((F.col("size") > 0) & (F.col("copies") < max_repeats)).withColumn("_turn", F.row_number().over(queue))
+    item = F.struct("_turn", "size", "shuffle", "doc_id")
+    waiting = waiting.filter(F.col("_turn") <= WAITING).groupBy("source").agg(F.array_sort(F.collect_list(item)).alias("_queue"))
+
+    def fill(done: Column, doc: Column) -> Column:
+        fits = doc["size"] <= done.gap
+        return F.struct(
+            (done.gap - F.when(fits, doc["size"]).otherwise(0)).alias("gap"),
+            F.when(fits, F.array_append(done.taken, doc)).otherwise(done.taken).alias("taken"),
+        )
+
+    open_ = waiting.join(gaps, F.col("source").eqNullSafe(F.col("_s")))
+    first = F.struct(F.col("_gap").alias("gap"), F.slice("_queue", 1, 0).alias("taken"))
+    more = open_.select(F.inline(F.aggregate("_queue", first, fill, lambda done: done.taken))).select(
+        F.col("shuffle").alias("_shuffle"), F.col("doc_id").alias("_id"), F.lit(1).alias("_more")
+    ).dropDuplicates(["_shuffle", "_id"])
+    filled = served.join(more, (F.col("shuffle") == F.col("_shuffle")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return filled.withColumn("copies", F.col("copies") + F.coalesce("_more", F.lit(0))).drop("_shuffle", "_id", "_more")
 
 
