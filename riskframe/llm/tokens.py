@@ -1,7 +1,6 @@
 """Token counts of whole texts.
 
-Texts are split at white space, where no token can begin or end inside, so each word is encoded
-by itself.  Workers encode a batch's new words together and remember the results, which saves most of
+No token crosses white space, so texts are split there and each word is encoded by itself.  Workers encode a batch's new words together and remember the results, which saves most of
 the work on words that come back.  Only lengths leave the worker.
 """
 
@@ -56,6 +55,15 @@ def balanced(texts: Iterable[bytes | None], limit: int = BATCH_BYTES) -> Iterato
     yield group
 
 
+def plain_form(word: bytes) -> tuple[bytes, ...]:
+    """The word in lower case, and a closing comma or stop after a letter by itself: together, they have its tokens.
+
+    What may hold a special token keeps its case.
+    """
+    word = word if b"<|" in word else word.lower()
+    return (word[:-1], word[-1:]) if word[-1:] in (b",", b".") and word[-2:-1].isalpha() else (word,)
+
+
 class WordTokenizer:
     """Token ids of texts, word by word, equal to those of the whole text."""
 
@@ -72,14 +80,22 @@ class WordTokenizer:
             words = set().union(*split)
             if self.size > REMEMBERED_BYTES:
                 self.known, self.size = {}, 0
-            new = list(words.difference(self.known))
+            forms = {word: plain_form(word) for word in words.difference(self.known)}
+            new = list({part for form in forms.values() for part in form}.difference(self.known))
             for word, found in zip(new, self.encode([w.decode() for w in new], add_special_tokens=False)):
-                self.known[word] = ids = np.array(found.ids, dtype="<u4").tobytes()
-                self.size += len(word) + len(ids) + 200  # what Python adds to each
+                self.remember(word, np.array(found.ids, dtype="<u4").tobytes())
+            for word, form in forms.items():
+                if word not in self.known:
+                    self.remember(word, b"".join(map(self.known.__getitem__, form)))
             for (i, _), piece in zip(group, split):
                 yield i, b"".join(map(self.known.__getitem__, piece))
 
 
+    def remember(self, word: bytes, ids: bytes) -> None:
+        self.known[word] = ids
+        self.size += len(word) + len(ids) + 200  # what Python adds to each
+
+
 @lru_cache(maxsize=1)
 def worker_tokenizer(content: str) -> WordTokenizer:
     """One tokenizer per worker process, which keeps its words between tasks."""

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from riskframe.llm import packing, tokens
 
 ODD = [None, "", " ", "a", "e ́ x́", "don't STOP\x1cnow\x85   z", "<|endoftext|> x<|startoftext|>y",
-       "Σας ΟΔΟΣ İstanbul", "\U0001f600\U0001f600 12345 __a_b", "\x0b\x0c tab\tline\r\n", "x" * 5000, "été " * 9000]
+       "Σας ΟΔΟΣ İstanbul", "\U0001f600\U0001f600 12345 __a_b", "\x0b\x0c tab\tline\r\n", "x" * 5000, "The end., It's. É, A., <|ENDOFTEXT|>. <|endoftext|>, x!, 3. It'S, b.", "été " * 9000]
 
 
 @pytest.fixture(scope="module")
