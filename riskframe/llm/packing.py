@@ -57,7 +57,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
                 finish()
                 rest.clear()
                 rest[i] = b""
-            add(i, rest[i] + ids)
+            add(i, rest[i] + ids.tobytes())
         finish()
         return pd.DataFrame({"n": lengths, "crcs": crcs})
 

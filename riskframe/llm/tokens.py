@@ -1,7 +1,7 @@
 """Token counts of whole texts.
 
-No token crosses white space, so texts are split there and each word is encoded by itself.  Workers encode a batch's new words together and remember the results, which saves most of
-the work on words that come back.  Only lengths leave the worker.
+No token crosses white space, so texts are split there and each word is encoded by itself.  Workers handle batches of about equal size in bytes and encode each distinct word of a batch once.
+Only lengths leave the worker.
 """
 
 from __future__ import annotations
@@ -10,9 +10,12 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,9 +24,9 @@ from riskframe.llm.common import table
 
 MAX_TOKENS = 2048
 #: Bytes of text handled at once; longer texts are split at white space.
-BATCH_BYTES = 4_000_000
-#: A worker forgets its words beyond about so many bytes.
-REMEMBERED_BYTES = 150_000_000
+BATCH_BYTES = 24_000_000
+#: Words encoded by one call.
+ENCODED_WORDS = 20_000
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -55,50 +58,47 @@ def balanced(texts: Iterable[bytes | None], limit: int = BATCH_BYTES) -> Iterato
     yield group
 
 
-def plain_form(word: bytes) -> tuple[bytes, ...]:
-    """The word in lower case, and a closing comma or stop after a letter by itself: together, they have its tokens.
-
-    What may hold a special token keeps its case.
-    """
-    word = word if b"<|" in word else word.lower()
-    return (word[:-1], word[-1:]) if word[-1:] in (b",", b".") and word[-2:-1].isalpha() else (word,)
-
-
 class WordTokenizer:
     """Token ids of texts, word by word, equal to those of the whole text."""
 
     def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.encode = Tokenizer.from_str(content).encode_batch_fast
-        self.known: dict[bytes, bytes] = {}
-        self.size = 0
 
-    def ids(self, texts: Iterable[bytes | None]) -> Iterator[tuple[int, bytes]]:
-        """(text number, little-endian 32-bit ids) for each piece of the texts, in order."""
+    def ids(self, texts: Iterable[bytes | None]) -> Iterator[tuple[int, np.ndarray]]:
+        """(text number, 32-bit ids) for each piece of the texts, in order.
+
+        Each distinct word of a batch is encoded once.  To have fewer of them, words are lower-cased, as
+        the tokenizer does anyway, unless a special token may be among them, and a closing comma
+        or stop after a letter becomes a word, as it is a token by itself.
+        """
         for group in balanced(texts):
-            split = [piece.split() for _, piece in group]
-            words = set().union(*split)
-            if self.size > REMEMBERED_BYTES:
-                self.known, self.size = {}, 0
-            forms = {word: plain_form(word) for word in words.difference(self.known)}
-            new = list({part for form in forms.values() for part in form}.difference(self.known))
-            for word, found in zip(new, self.encode([w.decode() for w in new], add_special_tokens=False)):
-                self.remember(word, np.array(found.ids, dtype="<u4").tobytes())
-            for word, form in forms.items():
-                if word not in self.known:
-                    self.remember(word, b"".join(map(self.known.__getitem__, form)))
-            for (i, _), piece in zip(group, split):
-                yield i, b"".join(map(self.known.__getitem__, piece))
-
-
-    def remember(self, word: bytes, ids: bytes) -> None:
-        self.known[word] = ids
-        self.size += len(word) + len(ids) + 200  # what Python adds to each
+            pieces = pa.array([piece for _, piece in group], pa.large_binary()).view(pa.large_string())
+            if not pc.any(pc.match_substring(pieces, "<|")).as_py():
+                pieces = pc.ascii_lower(pieces)
+            pieces = pc.replace_substring_regex(pieces, r"([a-z])([,.])(\s|$)", r"\1 \2\3")
+            split = pc.ascii_split_whitespace(pieces)
+            words = split.flatten().dictionary_encode()
+            distinct = words.dictionary.to_pylist()
+            found = [
+                word.ids
+                for i in range(0, len(distinct), ENCODED_WORDS)
+                for word in self.encode(distinct[i : i + ENCODED_WORDS], add_special_tokens=False)
+            ]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            flat = np.fromiter(chain.from_iterable(found), "<u4", lengths.sum())
+            turn = words.indices.to_numpy()
+            ends = np.append(0, np.cumsum(lengths[turn]))
+            first = (np.cumsum(lengths) - lengths)[turn] - ends[:-1]
+            ids = flat[np.repeat(first, lengths[turn]) + np.arange(ends[-1])]
+            cuts = ends[split.offsets.to_numpy()]
+            for (number, _), begin, end in zip(group, cuts, cuts[1:]):
+                yield number, ids[begin:end]
 
 
 @lru_cache(maxsize=1)
 def worker_tokenizer(content: str) -> WordTokenizer:
-    """One tokenizer per worker process, which keeps its words between tasks."""
+    """One tokenizer per worker process."""
     return WordTokenizer(content)
 
 
@@ -110,7 +110,7 @@ def token_count(text: Column, content: str) -> Column:
     def count(texts: pd.Series) -> pd.Series:
         lengths = np.zeros(len(texts), dtype=np.int64)
         for i, ids in worker_tokenizer(sent.value).ids(texts):
-            lengths[i] += len(ids) // 4
+            lengths[i] += len(ids)
         return pd.Series(lengths)
 
     return count(text.cast("binary"))

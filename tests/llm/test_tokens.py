@@ -27,13 +27,13 @@ def test_counts_equal_the_librarys(spark, whole):
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len((ODD[r.doc_id] or "").encode()), n, n > 2048)
 
 
-def test_small_batches_and_forgetting_change_nothing(whole, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 500)
+def test_small_batches_change_nothing(whole, monkeypatch):
+    monkeypatch.setattr(tokens, "ENCODED_WORDS", 3)
     monkeypatch.setattr(tokens.balanced, "__defaults__", (7,))
-    found = defaultdict(bytes)
+    found = defaultdict(list)
     for i, ids in tokens.WordTokenizer(tokens.vocabulary()).ids([(t or "").encode() for t in ODD]):
-        found[i] += ids
-    assert [np.frombuffer(found[i], "<u4").tolist() for i in range(len(ODD))] == [whole(t) for t in ODD]
+        found[i] += ids.tolist()
+    assert [found[i] for i in range(len(ODD))] == [whole(t) for t in ODD]
 
 
 def test_every_piece_is_packed_once(spark, whole):
