@@ -80,13 +80,13 @@ class WordTokenizer:
             split = pc.ascii_split_whitespace(pieces)
             words = split.flatten().dictionary_encode()
             distinct = words.dictionary.to_pylist()
-            found = [
-                word.ids
-                for i in range(0, len(distinct), ENCODED_WORDS)
-                for word in self.encode(distinct[i : i + ENCODED_WORDS], add_special_tokens=False)
-            ]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), "<u4", lengths.sum())
+            lengths, flat = [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
+            for i in range(0, len(distinct), ENCODED_WORDS):
+                encoded = self.encode(distinct[i : i + ENCODED_WORDS], add_special_tokens=False)
+                found = [word.ids for word in encoded]
+                lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+                flat.append(np.fromiter(chain.from_iterable(found), "<u4"))
+            lengths, flat = np.concatenate(lengths), np.concatenate(flat)
             turn = words.indices.to_numpy()
             ends = np.append(0, np.cumsum(lengths[turn]))
             first = (np.cumsum(lengths) - lengths)[turn] - ends[:-1]
