@@ -83,8 +83,8 @@ def classify_error(cleaned_text: Column) -> Column:
 
 
 def coerce_amount(c: Column) -> Column:
-    """Amount as a double; null or NaN becomes 0.0."""
-    d = c.cast("double")
+    """Amount as a double; null, NaN and text that is no number become 0.0."""
+    d = c.try_cast("double")
     return F.coalesce(F.nanvl(d, F.lit(None).cast("double")), F.lit(0.0))
 
 

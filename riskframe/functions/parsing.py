@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field texts that stand for a missing value in uploaded CSV files.
-NA_TOKENS = ["NULL", "null", "NA", "N/A", "n/a", "nan", "NaN", "None", "#N/A", "<NA>"]
+# Field texts that stand for a missing value in CSV files.
+NA_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+             "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 # YYYY-MM-DD, ' ' or 'T', HH:MM:SS, up to six fraction digits, then Z or +HH:MM / -HH:MM.
 _TIME_RE = (r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?"

@@ -181,29 +181,16 @@ def late_arrivals(tx_raw: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFr
     )
 
 
-def approx_distinct_cards_by_country(tx_clean_all: DataFrame, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct cards per payment country (HyperLogLog++, 1% target error).
+def approx_distinct_cards_by_country(tx_clean_all: DataFrame) -> DataFrame:
+    """Distinct cards per payment country.
 
-    Countries whose estimate is small are recounted exactly from a
-    (country, card) pre-aggregate of just those countries, so small counts
-    carry no sketch error.
+    Rows are first counted per (country, card), which combines before the shuffle and spreads a large
+    country over all tasks, so an exact count costs little more than a sketch.
     """
     rows = tx_clean_all.filter(F.col("card_mask_hash") != C.MISSING)
-    est = rows.groupBy("payment_country").agg(
-        F.count(F.lit(1)).alias("n_tx"),
-        F.approx_count_distinct("card_mask_hash", 0.01).alias("est"),
-    )
-    small = est.filter(F.col("est") < exact_below).select("payment_country")
-    exact = (
-        rows.join(F.broadcast(small), "payment_country", "left_semi")
-        .select("payment_country", "card_mask_hash")
-        .distinct()
-        .groupBy("payment_country")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    out = est.join(exact, "payment_country", "left")
-    return out.select(
-        "payment_country", "n_tx", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_cards")
+    cards = rows.groupBy("payment_country", "card_mask_hash").agg(F.count(F.lit(1)).alias("n"))
+    return cards.groupBy("payment_country").agg(
+        F.sum("n").alias("n_tx"), F.count(F.lit(1)).cast("double").alias("approx_cards")
     )
 
 

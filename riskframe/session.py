@@ -21,12 +21,14 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    It is read from the session.  Only when nothing is configured (a local
-    session, as in tests) is a folder under the local temp directory used.
+    It is read from the session.  A local session, as in tests, may leave it unset and
+    gets a folder under the temp directory; a cluster must name one that all machines see.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return (configured or LOCAL_FALLBACK).rstrip("/")
 
 

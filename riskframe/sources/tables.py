@@ -2,7 +2,8 @@
 
 Parquet is the primary format.  CSV files with a header row (the format the
 log is exported in) are read as text, bound by column name, and typed with
-the same rules as the upload loader.
+the same rules as the upload loader; ids may be written as 123.0.  Quoted fields may
+hold line breaks, so each CSV file is read by one task.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     raw = spark.read.csv(path, header=True, escape='"', quote='"', inferSchema=False,
-                         mode="PERMISSIVE")
+                         mode="PERMISSIVE", multiLine=True)
     out = []
     for f in schema:
         if f.name not in raw.columns:
@@ -55,7 +56,7 @@ def _read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
         if f.dataType.typeName() == "timestamp":
             c = parsing.parse_utc_timestamp(c)
         elif f.dataType.typeName() in ("long", "integer"):
-            c = parsing.parse_integer(c).cast(f.dataType)
+            c = parsing.parse_integer(F.regexp_replace(c, r"\.0+\s*$", "")).cast(f.dataType)
         elif f.dataType.typeName() == "double":
             c = parsing.parse_decimal(c)
         out.append(c.alias(f.name))

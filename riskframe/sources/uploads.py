@@ -11,8 +11,8 @@ CSV, are quarantined with a reason.
 Exactly-once loading uses a commit ledger next to the output: every run
 writes its rows under a fresh batch folder and then records the batch and
 its file names in the ledger.  Readers only see committed batches, and a
-rerun skips every file a committed batch already holds, so a run that
-stopped half-way leaves no visible rows and its files load again.
+rerun skips every line a committed batch already holds, so a run that
+stopped half-way leaves no visible rows and its lines load again.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ from pyspark.sql import types as T
 from riskframe.functions import parsing
 
 # A CSV field: quoted (a doubled quote stands for one) or unquoted without commas.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",][^,]*|)'
-_LINE_RE = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive repeats keep long fields off the matcher's stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
+_LINE_RE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # Every field follows a comma once one is put in front of the line, so no match is empty.
-_FIELD_RE = r',("(?:[^"]|"")*"|[^",][^,]*|)'
+_FIELD_RE = r',("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
 
 TRANSACTION_COLUMNS = [
     ("tx_id", T.LongType()),
@@ -54,11 +55,14 @@ USER_COLUMNS = [
     ("email", T.StringType()),
 ]
 
+NO_HEADER = "no header line"
+
 FEEDS = {"transactions": TRANSACTION_COLUMNS, "users": USER_COLUMNS}
 
 
 def parse_fields(line: Column) -> Column:
-    """The fields of a CSV line, unquoted; null when the line is not valid CSV."""
+    """The fields of a CSV line, unquoted; null when the line is not valid CSV.  A closing carriage return is dropped."""
+    line = F.regexp_replace(line, r"\r$", "")
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), 1)
     unquoted = F.transform(
         raw,
@@ -82,7 +86,7 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
 
 
 def parse_uploads(uploads: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantined lines) for one feed of the upload table.
+    """(typed rows, quarantined lines) for one feed of the upload table, which holds each file's header.
 
     A file delivered twice repeats its (file_name, line_no) rows; they are
     collapsed first, so each file counts once.
@@ -97,7 +101,8 @@ def parse_uploads(uploads: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     body = body.join(headers, "file_name", "left")
     n_fields = F.size("fields")
     reason = (
-        F.when(F.col("header").isNull(), F.lit("no header line"))
+        F.when(F.col("header").isNull(), F.lit(NO_HEADER))
+        .when(F.size(F.array_distinct("header")) < F.size("header"), F.lit("header repeats a column"))
         .when(F.col("fields").isNull(), F.lit("malformed quoting"))
         .when(n_fields != F.size("header"), F.concat(F.lit("expected "), F.size("header").cast("string"),
                                                       F.lit(" fields, found "), n_fields.cast("string")))
@@ -140,30 +145,36 @@ def committed_table(spark: SparkSession, target: str, part: str, schema: T.Struc
         return spark.createDataFrame([], schema)
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.StringType())])
     rows = spark.read.schema(with_batch).parquet(path)
-    return rows.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")
+    return rows.join(batches, "batch_id", "left_semi").drop("batch_id")
 
 
 def load_new_files(uploads: DataFrame, feed: str, target: str) -> str | None:
-    """Append the typed rows and quarantine of files not yet committed under ``target``.
+    """Append the typed rows and quarantine of lines not yet committed under ``target``.
 
+    A file may arrive in parts: its header is kept, and lines that came before it load when it arrives.
     Returns the new batch id, or None when there was nothing new.
     """
     spark = uploads.sparkSession
-    done = committed_files(spark, target).select("file_name")
-    fresh = uploads.filter(F.col("feed") == feed).join(done, "file_name", "left_anti")
-    names = fresh.select("file_name").distinct()
-    if names.isEmpty():
+    key = ["file_name", "line_no"]
+    line = F.col("line_no") > 1
+    given = uploads.filter(F.col("feed") == feed).select(*key, "feed", "line")
+    headers = committed_table(spark, target, "headers", HEADER_SCHEMA)
+    held = committed_table(spark, target, "quarantine", QUARANTINE_SCHEMA)
+    early = held.filter(F.col("reason") == NO_HEADER).join(given.filter(~line).select("file_name"), "file_name", "left_semi")
+    done = committed_table(spark, target, "rows", typed_schema(feed)).select(*key)
+    done = done.union(held.join(early, key, "left_anti").select(*key)).union(headers.select(*key))
+    lines = given.unionByName(early.select(*key, F.lit(feed).alias("feed"), "line"))
+    fresh = lines.filter(~F.col("line").rlike(r"^\s*$")).join(done, key, "left_anti")
+    if fresh.isEmpty():
         return None
     batch = uuid.uuid4().hex
-    typed, quarantine = parse_uploads(fresh, feed)
-    typed.withColumn("batch_id", F.lit(batch)).write.mode("append").partitionBy("batch_id").parquet(
-        f"{target}/rows"
-    )
-    quarantine.withColumn("batch_id", F.lit(batch)).write.mode("append").partitionBy("batch_id").parquet(
-        f"{target}/quarantine"
-    )
+    known = headers.join(fresh.select("file_name"), "file_name", "left_semi").withColumn("feed", F.lit(feed))
+    typed, quarantine = parse_uploads(fresh.unionByName(known), feed)
+    parts = {"rows": typed, "quarantine": quarantine, "headers": fresh.filter(~line).select(*key, "line").distinct()}
+    for part, rows in parts.items():
+        rows.withColumn("batch_id", F.lit(batch)).write.mode("append").partitionBy("batch_id").parquet(f"{target}/{part}")
     # The ledger entry is the commit: written last, one small file per batch.
-    names.select(F.lit(batch).alias("batch_id"), "file_name").coalesce(1).write.mode("append").json(
+    fresh.select(F.lit(batch).alias("batch_id"), "file_name").distinct().coalesce(1).write.mode("append").json(
         f"{target}/_ledger"
     )
     return batch
@@ -176,6 +187,14 @@ def typed_schema(feed: str) -> T.StructType:
     )
 
 
+HEADER_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -191,7 +210,7 @@ def upsert_users(current: DataFrame, uploaded: DataFrame) -> DataFrame:
 
     An uploaded user replaces any existing row with its id; among several
     uploaded rows for one id the last (by file name, then line) wins.
-    Uploaded users carry no label.
+    Uploads carry no label, so a known user keeps theirs.
     """
     latest = (
         uploaded.filter(F.col("id_user").isNotNull())
@@ -199,7 +218,7 @@ def upsert_users(current: DataFrame, uploaded: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*[n for n, _ in USER_COLUMNS if n != "id_user"]),
                       F.struct("file_name", "line_no")).alias("u"))
         .select("id_user", "u.*")
-        .withColumn("is_fraud", F.lit(None).cast("int"))
+        .join(current.select("id_user", "is_fraud"), "id_user", "left")
     )
     kept = current.join(latest.select("id_user"), "id_user", "left_anti")
     return kept.unionByName(latest.select(*current.columns))

@@ -30,3 +30,14 @@ def test_users_csv(spark, tmp_path):
     rows = {r.id_user: r for r in read_users_csv(spark, str(path)).collect()}
     assert rows[5].email == "a@b.c" and rows[5].timestamp_reg == dt.datetime(2024, 2, 29)
     assert rows[6].email is None and rows[6].timestamp_reg is None and rows[6].traffic_type is None
+
+
+def test_quoted_breaks_float_ids_and_text_amounts(spark, tmp_path):
+    from riskframe.functions.cleaning import coerce_amount
+
+    path = tmp_path / "tx.csv"
+    path.write_text('tx_id,id_user,card_holder,status\n1,123.0,"Ann\nLee",#N/A N/A\n', encoding="utf-8")
+    row = read_transactions_csv(spark, str(path)).first()
+    assert (row.id_user, row.card_holder, row.status) == (123, "Ann\nLee", None)
+    amounts = spark.createDataFrame([("abc",), ("2.5",), (None,)], "a string")
+    assert [r[0] for r in amounts.select(coerce_amount(amounts.a)).collect()] == [0.0, 2.5, 0.0]

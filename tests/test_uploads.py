@@ -101,3 +101,39 @@ def test_ingest_matches_brute_force(spark, data_root, tmp_path, feed, job, sf_na
     # A rerun loads no file twice.
     again = job(spark, sf, target).toPandas()
     assert len(again) == len(got)
+
+
+def lines(spark, rows):
+    return spark.createDataFrame([(f, n, "users", t) for f, n, t in rows], "file_name string, line_no long, feed string, line string")
+
+
+def load(spark, target, *parts):
+    for part in parts:
+        U.load_new_files(lines(spark, part), "users", target)
+    return {r.id_user: r for r in U.committed_table(spark, target, "rows", U.typed_schema("users")).collect()}
+
+
+def test_file_in_parts_loads_whole(spark, tmp_path):
+    """Made-up files: one whose header comes first, one whose header comes last; all parts arrive twice."""
+    first = [("a", 1, "id_user,email"), ("a", 2, "1,x@y.z"), ("b", 3, "4,q@r.s")]
+    second = [("a", 3, "2,u@v.w"), ("b", 1, "id_user,email"), ("b", 2, "3,k@l.m")]
+    got = load(spark, str(tmp_path / "t"), first, second, first, second)
+    assert sorted(got) == [1, 2, 3, 4]
+    assert U.committed_table(spark, str(tmp_path / "t"), "rows", U.typed_schema("users")).count() == 4
+
+
+def test_odd_lines(spark, tmp_path):
+    """A long quoted field, carriage returns, and a header that names a column twice (made-up rows)."""
+    long = "x" * 100_000
+    got = load(spark, str(tmp_path / "t"), [
+        ("a", 1, "id_user,email\r"), ("a", 2, f'1,"{long}""y"\r'), ("b", 1, "id_user,email,email"), ("b", 2, "2,c,d"),
+    ])
+    assert sorted(got) == [1] and got[1].email == long + '"y'
+
+
+def test_upsert_keeps_labels(spark):
+    users = "id_user long, timestamp_reg timestamp, traffic_type string, gender string, reg_country string, email string"
+    current = spark.createDataFrame([(1, None, "a", None, None, "old", 1)], users + ", is_fraud int")
+    new = spark.createDataFrame([("f", 2, i, None, "b", None, None, "new") for i in (1, 2)], "file_name string, line_no long, " + users)
+    got = {r.id_user: (r.email, r.is_fraud) for r in U.upsert_users(current, new).collect()}
+    assert got == {1: ("new", 1), 2: ("new", None)}
