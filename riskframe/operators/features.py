@@ -7,18 +7,15 @@ Every family returns one row per ``id_user`` of the cleaned log.  The input
 Scale notes.  One account may hold a large share of all rows, so no family
 sorts a user's raw rows inside one task:
 
-* plain aggregates (counts, sums, moments, distinct sets, modes) aggregate
-  partially on the map side;
+* plain aggregates (counts, sums, moments, modes) aggregate partially on the
+  map side, and distinct cards and holders are counted per (user, value) first;
 * the first five and last twenty rows come from ``row_number() <= k``,
   which Spark plans as a partial per-group limit before the shuffle;
-* change counts run a window inside (user, second) buckets; the per-bucket
-  summaries are stitched in order a day block at a time
-  (:func:`bucket_context`), so no task holds more than a day of one user's
-  seconds or one row per day;
+* change counts sort (user, day) blocks and then compare neighbouring blocks,
+  from one summary row per block (:func:`event_blocks`);
 * rolling-window peaks pre-aggregate to (user, card, second), turn card
-  runs and failures into +/- interval events summed per (user, second), and
-  take the running sum inside (user, day) blocks stitched by block offsets,
-  so no task holds more than a day of one user's seconds.
+  runs and failures into +/- events summed per (user, second), and take the
+  running sum inside (user, day) blocks shifted by the totals of earlier days.
 """
 
 from __future__ import annotations
@@ -29,15 +26,16 @@ from pyspark.sql import functions as F
 from riskframe import schemas
 from riskframe.functions import cleaning as C
 from riskframe.operators.clean import clean_transactions, clean_users
-from riskframe.operators.joins import HOT_USER_ROWS, attach_user_attributes, has_hot_keys
+from riskframe.operators.joins import attach_user_attributes
 
 US = 1_000_000
+DAY = 86_400
 FIRST_SESSION_ROWS = 5
 FIRST_SESSION_SECONDS = 3600
 LAST_N_SIZES = (10, 20)
 PEAK_WINDOWS = (("1h", 3600), ("6h", 21600), ("24h", 86400))
-# Untimed rows are ordered by tx_id; they are summarised in blocks of this many ids.
-UNTIMED_BLOCK = 4096
+# Untimed rows are ordered by tx_id; a block holds this many ids.
+UNTIMED_BLOCK = 1_000_000
 
 
 def prepare_transactions(tx_raw: DataFrame) -> DataFrame:
@@ -73,8 +71,8 @@ def _event_order() -> list[Column]:
 def log_aggregates(tx: DataFrame) -> DataFrame:
     """Counts, amounts, distinct values, modes and time range per user.
 
-    One partial-then-final aggregate.  Distinct counts and modes keep one
-    entry per distinct value of a user, never one per row.
+    Cards and holders can be many for one user, so Spark counts them in two steps,
+    by (user, value) and then by user.  Error groups and the modes have few values.
     """
     ts = C.micros(F.col("timestamp_tr"))
     return tx.groupBy("id_user").agg(
@@ -86,8 +84,8 @@ def log_aggregates(tx: DataFrame) -> DataFrame:
         F.stddev_samp("amount").alias("amount_std"),
         F.min("amount").alias("amount_min"),
         F.max("amount").alias("amount_max"),
-        _distinct(F.col("card_mask_hash")).alias("unique_card_mask_hash_count"),
-        _distinct(F.col("card_holder_norm")).alias("unique_card_holder_norm_count"),
+        F.count_distinct("card_mask_hash").alias("unique_card_mask_hash_count"),
+        F.count_distinct("card_holder_norm").alias("unique_card_holder_norm_count"),
         _distinct(F.col("error_group")).alias("unique_error_group_count"),
         F.avg(C.flag(F.col("card_country") == F.col("payment_country"))).alias(
             "card_vs_payment_country_match_rate"
@@ -106,18 +104,16 @@ def log_aggregates(tx: DataFrame) -> DataFrame:
 # Aggregates relative to the user's registration row
 # ---------------------------------------------------------------------------
 
-def registration_aggregates(
-    tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS, split: bool = True
-) -> DataFrame:
+def registration_aggregates(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Country agreement with the registration country and first-hour activity.
 
     Needs the user's registration time and country on every row, so this is
     the one family that joins the log to the user table row by row.
     """
-    rows = tx.select("id_user", "timestamp_tr", "card_country", "payment_country",
+    rows = tx.select("id_user", "tx_id", "timestamp_tr", "card_country", "payment_country",
                      "is_fail", "is_fraud_error")
     profile = users.select("id_user", "timestamp_reg", "reg_country")
-    enriched = attach_user_attributes(rows, profile, "id_user", min_hot_rows, split)
+    enriched = attach_user_attributes(rows, profile)
     early = C.seconds_between(F.col("timestamp_tr"), F.col("timestamp_reg")) <= FIRST_SESSION_SECONDS
     early = F.coalesce(early, F.lit(False))
     return enriched.groupBy("id_user").agg(
@@ -215,48 +211,21 @@ def last_n_aggregates(tx: DataFrame, sizes: tuple[int, ...] = LAST_N_SIZES) -> D
 # Adjacent changes
 # ---------------------------------------------------------------------------
 
-def bucket_context(buckets: DataFrame, carry: list[str], count_col: str = "_n",
-                   timed_block: int = 86400, untimed_block: int = 1024,
-                   keys: tuple[str, ...] = ("id_user",)) -> DataFrame:
-    """For each (keys, _untimed, _bucket) row: rows in earlier buckets and the previous bucket's values.
-
-    Adds ``_offset`` (sum of ``count_col`` over the user's earlier buckets)
-    and ``_prev_<c>`` for every ``c`` in ``carry`` (the value of the nearest
-    earlier bucket; null for the first).  Buckets are grouped into blocks (a
-    day of seconds, or ``untimed_block`` id blocks); one window works inside
-    each block and a second one over one row per block, so no task holds
-    more than a block of one user's buckets.
+def event_blocks(tx: DataFrame, block_seconds: int = DAY, untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
+    """Add ``_untimed`` and ``_block``, which cut each user's event order into consecutive blocks.
+
+    Timed rows are cut by day, untimed ones (which follow them) by ranges of ``tx_id``, so
+    that a user of any size is sorted by many tasks.
     """
-    size = F.when(F.col("_untimed") == 1, F.lit(untimed_block)).otherwise(F.lit(timed_block))
-    b = buckets.withColumn("_blk", F.floor(F.col("_bucket") / size).cast("long"))
-    seq = list(keys)
-    keys = seq + ["_untimed", "_blk"]
-    inner = Window.partitionBy(*keys).orderBy("_bucket")
-    b = b.withColumns(
+    untimed = F.col("timestamp_tr").isNull()
+    return tx.withColumns(
         {
-            "_in_off": F.coalesce(F.sum(count_col).over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "_in_first": F.row_number().over(inner) == 1,
-            **{f"_in_prev_{c}": F.lag(c).over(inner) for c in carry},
+            "_untimed": untimed.cast("int"),
+            "_block": F.when(untimed, F.floor(F.col("tx_id") / untimed_block))
+            .otherwise(F.floor(F.unix_seconds("timestamp_tr") / block_seconds))
+            .cast("long"),
         }
     )
-    blocks = b.groupBy(*keys).agg(
-        F.sum(count_col).alias("_blk_n"), *[F.max_by(c, "_bucket").alias(f"_blk_last_{c}") for c in carry]
-    )
-    across = Window.partitionBy(*seq).orderBy("_untimed", "_blk")
-    blocks = blocks.select(
-        *keys,
-        F.coalesce(F.sum("_blk_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_blk_off"
-        ),
-        *[F.lag(f"_blk_last_{c}").over(across).alias(f"_blk_prev_{c}") for c in carry],
-    )
-    out = b.join(blocks, keys)
-    return out.select(
-        *buckets.columns,
-        (F.col("_blk_off") + F.col("_in_off")).alias("_offset"),
-        *[F.when(F.col("_in_first"), F.col(f"_blk_prev_{c}")).otherwise(F.col(f"_in_prev_{c}")).alias(f"_prev_{c}")
-          for c in carry],
-    )
 
 
 CHANGE_SOURCES = (
@@ -266,66 +235,40 @@ CHANGE_SOURCES = (
 )
 
 
-def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, untimed_block: int = UNTIMED_BLOCK,
-                      blocked: bool = True) -> DataFrame:
+def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, block_seconds: int = DAY,
+                      untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
     """How often each value differs from the previous row's in event order.
 
-    Rows are bucketed by whole second (untimed rows by blocks of tx_id, after
-    all timed ones), so the bucket order agrees with the event order.  Changes
-    inside a bucket come from a window over the bucket; changes across
-    buckets compare each bucket's first value with the previous bucket's
-    last value, found by :func:`bucket_context`.  With ``blocked=False``
-    (no user too large for one task) one window per user does it directly.
+    Changes inside a block of :func:`event_blocks` come from a window over the block;
+    changes across blocks compare each block's first value with the last one of the
+    user's previous block.
     """
     cols = [s for s, _ in sources]
-    if not blocked:
-        w = Window.partitionBy("id_user").orderBy(*_event_order())
-        flags = tx.select(
-            "id_user",
-            *[F.coalesce((F.lag(c).over(w) != F.col(c)).cast("int"), F.lit(0)).alias(f"chg_{c}") for c in cols],
-        )
-        return flags.groupBy("id_user").agg(
-            *[F.sum(f"chg_{c}").cast("long").alias(name) for c, name in sources]
-        )
-    ts = C.micros(F.col("timestamp_tr"))
-    rows = tx.select("id_user", "tx_id", ts.alias("ts_us"), *cols).withColumns(
-        {
-            "untimed": F.col("ts_us").isNull().cast("int"),
-            "bucket": F.when(F.col("ts_us").isNull(), F.floor(F.col("tx_id") / untimed_block))
-            .otherwise(F.floor(F.col("ts_us") / US))
-            .cast("long"),
-        }
-    )
-    inner = Window.partitionBy("id_user", "untimed", "bucket").orderBy("ts_us", "tx_id")
-    rows = rows.withColumns(
-        {f"chg_{c}": F.coalesce((F.lag(c).over(inner) != F.col(c)).cast("int"), F.lit(0)) for c in cols}
-    )
-    order_key = F.struct(F.coalesce(F.col("ts_us"), F.lit(0)), F.col("tx_id"))
-    buckets = rows.groupBy("id_user", "untimed", "bucket").agg(
+    keys = ["id_user", "_untimed", "_block"]
+    inside = Window.partitionBy(*keys).orderBy("timestamp_tr", "tx_id")
+    rows = event_blocks(tx.select("id_user", "tx_id", "timestamp_tr", *cols), block_seconds, untimed_block)
+    rows = rows.withColumns({f"chg_{c}": F.coalesce((F.lag(c).over(inside) != F.col(c)).cast("int"), F.lit(0))
+                             for c in cols})
+    order = F.struct("timestamp_tr", "tx_id")
+    blocks = rows.groupBy(*keys).agg(
         *[F.sum(f"chg_{c}").alias(f"inner_{c}") for c in cols],
-        *[F.min_by(c, order_key).alias(f"first_{c}") for c in cols],
-        *[F.max_by(c, order_key).alias(f"last_{c}") for c in cols],
-    )
-    buckets = bucket_context(
-        buckets.withColumnsRenamed({"untimed": "_untimed", "bucket": "_bucket"}).withColumn("_n", F.lit(1)),
-        [f"last_{c}" for c in cols],
-    )
-    buckets = buckets.withColumns(
-        {
-            f"edge_{c}": F.coalesce((F.col(f"_prev_last_{c}") != F.col(f"first_{c}")).cast("int"), F.lit(0))
-            for c in cols
-        }
-    )
-    return buckets.groupBy("id_user").agg(
-        *[(F.sum(f"inner_{c}") + F.sum(f"edge_{c}")).cast("long").alias(name) for c, name in sources]
+        *[F.min_by(c, order).alias(f"first_{c}") for c in cols],
+        *[F.max_by(c, order).alias(f"last_{c}") for c in cols],
     )
+    across = Window.partitionBy("id_user").orderBy("_untimed", "_block")
+    blocks = blocks.select("id_user", *[
+        (F.col(f"inner_{c}")
+         + F.coalesce((F.lag(f"last_{c}").over(across) != F.col(f"first_{c}")).cast("int"), F.lit(0))).alias(c)
+        for c in cols
+    ])
+    return blocks.groupBy("id_user").agg(*[F.sum(c).cast("long").alias(name) for c, name in sources])
 
 
 # ---------------------------------------------------------------------------
 # Rolling-window peaks
 # ---------------------------------------------------------------------------
 
-def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS, blocked: bool = True) -> DataFrame:
+def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS, block_seconds: int = DAY) -> DataFrame:
     """Most fails and most distinct cards in any trailing window, per user.
 
     For a window of ``w`` seconds, a row at second ``s`` is counted at every
@@ -335,64 +278,55 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS, blocked: bool = True) -
     the previous run ends ``w + 1`` after that previous occurrence (-1); the
     card's last run ends ``w + 1`` after its last occurrence.  The running sum
     of these events over time is the trailing-window count, and its maximum
-    is the peak.  The previous occurrence of each card comes from
-    :func:`bucket_context`, a day block at a time.  With ``blocked=False``
-    (no user too large for one task) plain per-key windows replace the block
-    stitching.  Users without timed rows are absent here.
+    is the peak.  Previous occurrences are looked up inside a card's day, and
+    for the day's first one in the summary of the card's previous day.
+    Users without timed rows are absent here.
     """
-    timed = tx.filter(F.col("timestamp_tr").isNotNull()).select(
-        "id_user", "card_mask_hash", F.unix_seconds(F.col("timestamp_tr")).alias("sec"), "is_fail"
-    )
-    per_sec = timed.groupBy("id_user", "card_mask_hash", "sec").agg(
-        F.sum("is_fail").cast("long").alias("fails")
-    )
-    if blocked:
-        per_sec = bucket_context(
-            per_sec.withColumns({"_untimed": F.lit(0), "_bucket": F.col("sec"), "_n": F.lit(1)}),
-            ["sec"],
-            keys=("id_user", "card_mask_hash"),
-        )
-    else:
-        by_card = Window.partitionBy("id_user", "card_mask_hash").orderBy("sec")
-        per_sec = per_sec.withColumn("_prev_sec", F.lag("sec").over(by_card))
-    gap = F.col("sec") - F.col("_prev_sec")
-    zero = F.lit(0).cast("long")
-    f_cols = [f"f_{n}" for n, _ in windows]
-    c_cols = [f"c_{n}" for n, _ in windows]
-
-    def event(t, f_vals: dict, c_vals: dict):
-        return F.struct(
-            t.cast("long").alias("t"),
-            *[f_vals.get(c, zero).cast("long").alias(c) for c in f_cols],
-            *[c_vals.get(c, zero).cast("long").alias(c) for c in c_cols],
-        )
-
-    starts = {f"c_{n}": F.coalesce(gap > w, F.lit(True)).cast("long") for n, w in windows}
-    items = [event(F.col("sec"), {c: F.col("fails") for c in f_cols}, starts)]
-    for n, w in windows:
-        items.append(event(F.col("sec") + (w + 1), {f"f_{n}": -F.col("fails")}, {}))
-        # The card's previous run ends w + 1 after its previous occurrence.
-        ends_prev = F.coalesce(gap > w, F.lit(False)).cast("long")
-        items.append(event(F.col("_prev_sec") + (w + 1), {}, {f"c_{n}": -ends_prev}))
-    events = per_sec.select("id_user", F.explode(F.array(*items)).alias("e")).select("id_user", "e.*")
-    last = per_sec.groupBy("id_user", "card_mask_hash").agg(F.max("sec").alias("last_sec"))
-    finals = last.select(
-        "id_user",
-        F.explode(F.array(*[event(F.col("last_sec") + (w + 1), {}, {f"c_{n}": F.lit(-1)})
-                            for n, w in windows])).alias("e"),
-    ).select("id_user", "e.*")
-    events = events.unionByName(finals).filter(F.col("t").isNotNull())
-    delta_cols = f_cols + c_cols
-    events = events.filter(F.greatest(*[F.abs(F.col(c)) for c in delta_cols]) > 0)
-    return running_peaks(events, delta_cols, blocked=blocked).select(
+    sec = F.unix_seconds("timestamp_tr")
+    day = ["id_user", "card_mask_hash", "_block"]
+    per_sec = (
+        tx.filter(F.col("timestamp_tr").isNotNull())
+        .select("id_user", "card_mask_hash", F.floor(sec / block_seconds).alias("_block"), sec.alias("sec"), "is_fail")
+        .repartition(*day)
+        .groupBy(*day, "sec")
+        .agg(F.sum("is_fail").cast("long").alias("fails"))
+    )
+    names = [f"{kind}_{n}" for kind in "fc" for n, _ in windows]
+
+    def event(at, **deltas):
+        return F.struct(at.cast("long").alias("t"),
+                        *[F.lit(deltas.get(c, 0)).cast("long").alias(c) for c in names])
+
+    def run_events(at, previous):
+        """A new run at ``at`` where the card was last seen more than w before; its last run's end."""
+        gap = at - previous
+        starts = event(at, **{f"c_{n}": F.coalesce(gap > w, F.lit(True)).cast("long") for n, w in windows})
+        return [starts] + [event(previous + w + 1, **{f"c_{n}": -(gap > w).cast("long")}) for n, w in windows]
+
+    within = Window.partitionBy(*day).orderBy("sec")
+    seen = per_sec.withColumn("previous", F.lag("sec").over(within))
+    fails = [event(F.col("sec"), **{f"f_{n}": F.col("fails") for n, _ in windows})]
+    fails += [event(F.col("sec") + w + 1, **{f"f_{n}": -F.col("fails")}) for n, w in windows]
+    later = F.when(F.col("previous").isNotNull(), F.array(*run_events(F.col("sec"), F.col("previous"))))
+    inside = seen.select("id_user", F.explode(F.concat(F.array(*fails), F.coalesce(later, F.array()))).alias("e"))
+
+    by_card = Window.partitionBy("id_user", "card_mask_hash").orderBy("_block")
+    days = per_sec.groupBy(*day).agg(F.min("sec").alias("first"), F.max("sec").alias("last")).withColumns(
+        {"previous": F.lag("last").over(by_card), "is_last": F.lead("last").over(by_card).isNull().cast("long")}
+    )
+    ends = [event(F.col("last") + w + 1, **{f"c_{n}": -F.col("is_last")}) for n, w in windows]
+    across = days.select("id_user", F.explode(F.array(*run_events(F.col("first"), F.col("previous")), *ends)).alias("e"))
+
+    events = inside.unionByName(across).select("id_user", "e.*")
+    events = events.filter(F.col("t").isNotNull() & F.greatest(*[F.abs(F.col(c)) > 0 for c in names]))
+    return running_peaks(events, names, block_seconds).select(
         "id_user",
         *[F.col(f"f_{n}").cast("long").alias(f"max_fails_in_{n}") for n, _ in windows],
         *[F.col(f"c_{n}").cast("long").alias(f"max_unique_cards_in_{n}") for n, _ in windows],
     )
 
 
-def running_peaks(events: DataFrame, delta_cols: list[str], block_seconds: int = 86400,
-                  blocked: bool = True) -> DataFrame:
+def running_peaks(events: DataFrame, delta_cols: list[str], block_seconds: int = DAY) -> DataFrame:
     """Per user and delta column, the largest running sum of the deltas in time order.
 
     Deltas are first summed per (user, second), so a busy second is one row.
@@ -401,10 +335,6 @@ def running_peaks(events: DataFrame, delta_cols: list[str], block_seconds: int =
     blocks, from a second window over one row per block.  No task holds more
     than a day of one user's seconds, or more than one row per day.
     """
-    if not blocked:
-        running = Window.partitionBy("id_user").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
-        sums = events.select("id_user", *[F.sum(c).over(running).alias(c) for c in delta_cols])
-        return sums.groupBy("id_user").agg(*[F.max(c).alias(c) for c in delta_cols])
     per_t = events.groupBy("id_user", "t").agg(*[F.sum(c).alias(c) for c in delta_cols])
     per_t = per_t.withColumn("_blk", F.floor(F.col("t") / block_seconds).cast("long"))
     inside = Window.partitionBy("id_user", "_blk").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
@@ -573,10 +503,9 @@ def distinct_counts(tx: DataFrame) -> DataFrame:
     )
 
 
-def country_match_rates(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+def country_match_rates(tx: DataFrame, users: DataFrame) -> DataFrame:
     base = log_aggregates(tx).select("id_user", "card_vs_payment_country_match_rate")
-    split = has_hot_keys(tx, "id_user", min_hot_rows)
-    reg = registration_aggregates(tx, users, min_hot_rows, split).select(
+    reg = registration_aggregates(tx, users).select(
         "id_user", "reg_vs_card_country_match_rate", "reg_vs_payment_country_match_rate"
     )
     df = contradiction_column(base.join(reg, "id_user"))
@@ -592,8 +521,8 @@ def top_categories(tx: DataFrame) -> DataFrame:
     return log_aggregates(tx).select("id_user", *schemas.TOP_COLUMNS)
 
 
-def first_session_stats(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
-    early = registration_aggregates(tx, users, min_hot_rows, has_hot_keys(tx, "id_user", min_hot_rows))
+def first_session_stats(tx: DataFrame, users: DataFrame) -> DataFrame:
+    early = registration_aggregates(tx, users)
     df = first_session_columns(early, first_session_extra(tx, users))
     return sanitize(df.select("id_user", *schemas.FIRST_SESSION_COLUMNS))
 
@@ -603,18 +532,16 @@ def last_n_stats(tx: DataFrame, sizes: tuple[int, ...] = LAST_N_SIZES) -> DataFr
     return sanitize(last_n_aggregates(tx, sizes).select("id_user", *cols))
 
 
-def change_counts(tx: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
-    blocked = has_hot_keys(tx, "id_user", min_hot_rows)
-    return sanitize(change_aggregates(tx, blocked=blocked).select("id_user", *schemas.CHANGE_COLUMNS))
+def change_counts(tx: DataFrame) -> DataFrame:
+    return sanitize(change_aggregates(tx).select("id_user", *schemas.CHANGE_COLUMNS))
 
 
-def pressure_ratios(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+def pressure_ratios(tx: DataFrame, users: DataFrame) -> DataFrame:
     base = log_aggregates(tx)
-    skewed = has_hot_keys(tx, "id_user", min_hot_rows)
-    reg = registration_aggregates(tx, users, min_hot_rows, skewed).select(
+    reg = registration_aggregates(tx, users).select(
         "id_user", "reg_vs_card_country_match_rate", "reg_vs_payment_country_match_rate"
     )
-    df = contradiction_column(base.join(reg, "id_user")).join(change_aggregates(tx, blocked=skewed), "id_user")
+    df = contradiction_column(base.join(reg, "id_user")).join(change_aggregates(tx), "id_user")
     df = pressure_columns(df)
     return sanitize(
         df.select(
@@ -628,43 +555,40 @@ def pressure_ratios(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USE
     )
 
 
-def peak_failures(tx: DataFrame, users_with_tx: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
-    peaks = peak_aggregates(tx, blocked=has_hot_keys(tx, "id_user", min_hot_rows))
+def peak_failures(tx: DataFrame, users_with_tx: DataFrame) -> DataFrame:
+    peaks = peak_aggregates(tx)
     df = fill_peaks(users_with_tx.join(peaks, "id_user", "left"))
     return df.select("id_user", "max_fails_in_1h", "max_fails_in_6h", "max_fails_in_24h")
 
 
-def peak_distinct_cards(tx: DataFrame, users_with_tx: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
-    peaks = peak_aggregates(tx, blocked=has_hot_keys(tx, "id_user", min_hot_rows))
+def peak_distinct_cards(tx: DataFrame, users_with_tx: DataFrame) -> DataFrame:
+    peaks = peak_aggregates(tx)
     df = fill_peaks(users_with_tx.join(peaks, "id_user", "left"))
     return df.select("id_user", "max_unique_cards_in_1h", "max_unique_cards_in_6h", "max_unique_cards_in_24h")
 
 
-def user_features(tx: DataFrame, users: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+def user_features(tx: DataFrame, users: DataFrame) -> DataFrame:
     """The feature table: one row per user with a transaction, 73 columns.
 
     ``tx`` and ``users`` are cleaned (:func:`prepare_transactions`,
-    :func:`prepare_users`).  One small job first checks for users above
-    ``min_hot_rows``; the per-user steps take the split, block-stitched
-    plans only when there is one.  Every family aggregates to one row per user,
+    :func:`prepare_users`).  Every family aggregates to one row per user,
     hash-partitioned by ``id_user``, so the joins that assemble them line up
     without re-shuffling the log.
     """
-    skewed = has_hot_keys(tx, "id_user", min_hot_rows)
     base = log_aggregates(tx)
-    reg = registration_aggregates(tx, users, min_hot_rows, split=skewed)
+    reg = registration_aggregates(tx, users)
     df = base.join(reg, "id_user")
     df = timing_columns(outcome_columns(df), users)
     df = ratio_columns(contradiction_column(df))
-    df = df.join(change_aggregates(tx, blocked=skewed), "id_user")
+    df = df.join(change_aggregates(tx), "id_user")
     df = pressure_columns(df)
     df = first_session_columns(df, first_session_extra(tx, users))
     df = df.join(last_n_aggregates(tx), "id_user")
-    df = fill_peaks(df.join(peak_aggregates(tx, blocked=skewed), "id_user", "left"))
+    df = fill_peaks(df.join(peak_aggregates(tx), "id_user", "left"))
     df = profile_columns(df, users)
     return sanitize(df.select(*schemas.FEATURE_COLUMNS))
 
 
-def build_user_features(tx_raw: DataFrame, users_raw: DataFrame, min_hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+def build_user_features(tx_raw: DataFrame, users_raw: DataFrame) -> DataFrame:
     """Raw log and user table in, feature table out."""
-    return user_features(prepare_transactions(tx_raw), prepare_users(users_raw), min_hot_rows)
+    return user_features(prepare_transactions(tx_raw), prepare_users(users_raw))

@@ -5,58 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A user with more rows than this is joined by broadcast instead of by shuffle.
-# The hot list is bounded by (rows in the log) / HOT_USER_ROWS keys.
-HOT_USER_ROWS = 2_000_000
+# Each user's log rows are dealt over this many join keys.
+SALTS = 16
 
 
-def hot_keys(df: DataFrame, key: str = "id_user", min_rows: int = HOT_USER_ROWS) -> DataFrame:
-    """Keys holding more than ``min_rows`` rows.
-
-    The count aggregates partially before its shuffle, so a hot key costs one
-    small record per map task.  The result has at most rows / min_rows keys,
-    which bounds what is broadcast from it.
-    """
-    return (
-        df.select(key)
-        .filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .filter(F.col("count") > min_rows)
-        .select(key)
-    )
-
-
-def attach_user_attributes(
-    tx: DataFrame,
-    users: DataFrame,
-    key: str = "id_user",
-    min_hot_rows: int = HOT_USER_ROWS,
-    split: bool = True,
-) -> DataFrame:
+def attach_user_attributes(tx: DataFrame, users: DataFrame, key: str = "id_user", salts: int = SALTS) -> DataFrame:
     """Left-join user columns onto every transaction; orphan rows keep nulls.
 
-    A single account can hold a large share of the log.  Its rows would all
-    land in one reducer of a shuffle join, so keys above ``min_hot_rows`` are
-    split off: their few user rows are broadcast to the map side, and only
-    the remaining keys go through the shuffle (or broadcast, as Spark's own
-    size check decides) join.  The two halves are disjoint by key.  With
-    ``split=False`` (no hot key present) it is one plain left join.
-    """
-    if not split:
-        return tx.join(users, key, "left")
-    hot = F.broadcast(hot_keys(tx, key, min_hot_rows))
-    cold_rows = tx.join(hot, key, "left_anti")
-    hot_rows = tx.join(hot, key, "left_semi")
-    hot_users = F.broadcast(users.join(hot, key, "left_semi"))
-    return cold_rows.join(users, key, "left").unionByName(hot_rows.join(hot_users, key, "left"))
-
-
-def has_hot_keys(df: DataFrame, key: str = "id_user", min_rows: int = HOT_USER_ROWS) -> bool:
-    """Whether any key holds more than ``min_rows`` rows (one small aggregation job).
-
-    Per-user steps pick their plan from this: below the threshold a user's
-    rows fit one task and a plain per-user window or join is cheapest; above
-    it the split, block-stitched plans keep every task bounded.
+    A single account can hold a large share of the log, so the join key is (user, salt)
+    with the salt taken from ``tx_id``, and each user row is repeated once per salt.
+    As no later step can rely on this partitioning, adaptive execution is free to split
+    a large (user, salt) further.
     """
-    return not hot_keys(df, key, min_rows).isEmpty()
+    rows = tx.withColumn("_salt", F.pmod(F.xxhash64("tx_id"), F.lit(salts)).cast("int"))
+    copies = users.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.join(copies, [key, "_salt"], "left").drop("_salt")

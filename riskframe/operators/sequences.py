@@ -2,10 +2,8 @@
 
 The order is time ascending with untimed rows last, then ``tx_id``.  Rows
 are numbered without sorting any user's whole history in one task: they are
-cut into (user, second) buckets (untimed rows into blocks of ``tx_id``),
-numbered inside each bucket, and shifted by the row count of all earlier
-buckets, which :func:`~riskframe.operators.features.bucket_context` derives
-from per-bucket summaries a day block at a time.
+numbered inside the blocks of :func:`~riskframe.operators.features.event_blocks`
+and shifted by the row count of the user's earlier blocks.
 """
 
 from __future__ import annotations
@@ -14,65 +12,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import cleaning as C
-from riskframe.operators.features import UNTIMED_BLOCK, US, bucket_context
-from riskframe.operators.joins import HOT_USER_ROWS, attach_user_attributes, has_hot_keys
+from riskframe.operators.features import DAY, UNTIMED_BLOCK, event_blocks
+from riskframe.operators.joins import attach_user_attributes
 
 
-def number_events(tx: DataFrame, untimed_block: int = UNTIMED_BLOCK, blocked: bool = True) -> DataFrame:
+def number_events(tx: DataFrame, block_seconds: int = DAY, untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
     """Add ``position`` (from 1 within each user) and ``prev_timestamp_tr``.
 
-    ``tx`` needs ``id_user``, ``tx_id`` and ``timestamp_tr``; rows with a null
-    user are numbered as one more group, so callers filter them first.  With
-    ``blocked=False`` (no user too large for one task) one window per user
-    numbers the rows directly.
+    ``tx`` needs ``id_user`` (not null), ``tx_id`` and ``timestamp_tr``.
     """
-    if not blocked:
-        w = Window.partitionBy("id_user").orderBy(F.col("timestamp_tr").asc_nulls_last(), F.col("tx_id"))
-        return tx.withColumns(
-            {"position": F.row_number().over(w), "prev_timestamp_tr": F.lag("timestamp_tr").over(w)}
-        )
-    ts = C.micros(F.col("timestamp_tr"))
-    keyed = tx.withColumns(
-        {
-            "_ts_us": ts,
-            "_untimed": ts.isNull().cast("int"),
-            "_bucket": F.when(ts.isNull(), F.floor(F.col("tx_id") / untimed_block))
-            .otherwise(F.floor(ts / US))
-            .cast("long"),
-        }
-    )
-    keys = ["id_user", "_untimed", "_bucket"]
-    inner = Window.partitionBy(*keys).orderBy("_ts_us", "tx_id")
-    rows = keyed.withColumns(
-        {
-            "_local_pos": F.row_number().over(inner),
-            "_local_prev": F.lag("timestamp_tr").over(inner),
-        }
-    )
-    order_key = F.struct(F.coalesce(F.col("_ts_us"), F.lit(0)), F.col("tx_id"))
-    buckets = keyed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by("timestamp_tr", order_key).alias("_last_ts"),
+    keys = ["id_user", "_untimed", "_block"]
+    inside = Window.partitionBy(*keys).orderBy("timestamp_tr", "tx_id")
+    rows = event_blocks(tx, block_seconds, untimed_block)
+    across = Window.partitionBy("id_user").orderBy("_untimed", "_block")
+    blocks = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max("timestamp_tr").alias("_last")).select(
+        *keys,
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last").over(across).alias("_previous"),
     )
-    buckets = bucket_context(buckets, ["_last_ts"]).select(
-        *keys, "_offset", F.col("_prev__last_ts").alias("_bucket_prev")
-    )
-    out = rows.join(buckets, keys, "inner")
-    out = out.withColumns(
+    rows = rows.withColumns({"_place": F.row_number().over(inside), "_lag": F.lag("timestamp_tr").over(inside)})
+    return rows.join(blocks, keys).withColumns(
         {
-            "position": (F.col("_offset") + F.col("_local_pos")).cast("int"),
-            "prev_timestamp_tr": F.when(F.col("_local_pos") > 1, F.col("_local_prev")).otherwise(
-                F.col("_bucket_prev")
-            ),
+            "position": (F.col("_before") + F.col("_place")).cast("int"),
+            "prev_timestamp_tr": F.when(F.col("_place") > 1, F.col("_lag")).otherwise(F.col("_previous")),
         }
-    )
-    return out.drop("_ts_us", "_untimed", "_bucket", "_local_pos", "_local_prev", "_offset", "_bucket_prev")
+    ).drop("_untimed", "_block", "_place", "_lag", "_before", "_previous")
 
 
 def transaction_timeline(tx: DataFrame) -> DataFrame:
     """Every transaction of every user in order, with the previous time and the gap in minutes."""
     rows = tx.filter(F.col("id_user").isNotNull()).select("id_user", "tx_id", "timestamp_tr")
-    rows = number_events(rows, blocked=has_hot_keys(rows))
+    rows = number_events(rows)
     return rows.select(
         "id_user",
         F.col("position").alias("tx_order"),
@@ -85,17 +55,15 @@ def transaction_timeline(tx: DataFrame) -> DataFrame:
     )
 
 
-def enrich_transactions(tx: DataFrame, users: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
+def enrich_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Cleaned transactions with order, gap, registration age and country-match flags.
 
     ``tx`` is cleaned with non-null users, ``users`` cleaned.  The user columns
-    arrive through the skew-splitting join.
+    arrive through the salted join.
     """
-    limit = min_hot_rows or HOT_USER_ROWS
-    skewed = has_hot_keys(tx, "id_user", limit)
-    rows = number_events(tx, blocked=skewed)
+    rows = number_events(tx)
     profile = users.select("id_user", "timestamp_reg", "reg_country")
-    rows = attach_user_attributes(rows, profile, "id_user", limit, split=skewed)
+    rows = attach_user_attributes(rows, profile)
     return rows.select(
         "tx_id",
         "id_user",
