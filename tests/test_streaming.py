@@ -1,7 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskframe import schemas
 from riskframe.plans import feature_jobs as FJ
 from riskframe.plans import ingest_jobs as IJ
 from riskframe.plans import stream_jobs as SJ
@@ -46,6 +48,32 @@ def test_fail_spikes(spark, sf, tmp_path):
     assert_same(got.select(*cols), duck(sf).execute(FAIL_SPIKES_SQL).df(), key=["id_user", "window_start"])
 
 
+def test_fail_spikes_resume_and_survive_a_future_date(spark, tmp_path):
+    """A payment dated 2030 closes no later hour; a second run continues in the same folder."""
+    data, out = str(tmp_path / "data"), str(tmp_path / "spikes")
+
+    def arrive(rows):
+        made = [(i, u, t, "fail", c, a) for i, (u, t, c, a) in enumerate(rows)]
+        df = spark.createDataFrame(made, "tx_id long, id_user long, t string, status string, card_mask_hash string, a string")
+        df = df.withColumns({"timestamp_tr": F.to_timestamp("t"), "ingested_at": F.to_timestamp("a")})
+        typed = [F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                 for f in schemas.TRANSACTIONS]
+        df.select(*typed).coalesce(1).write.mode("append").parquet(f"{data}/payment_tx.parquet")
+
+    arrive([(1, "2024-01-01 10:05:00", c, "2024-01-01 10:06:00") for c in "aab"]
+           + [(2, "2030-01-01 00:00:00", "x", "2024-01-01 10:07:00")])
+    first = SJ.stream_fail_spikes(spark, data, out).collect()
+    assert [(r.id_user, r.fail_count, r.n_cards) for r in first] == [(1, 3, 2)]
+    assert spark.read.parquet(f"{out}/alerts").count() == 0
+
+    arrive([(3, "2024-01-01 18:30:00", "c", "2024-01-01 18:31:00")] * 3)
+    arrive([(3, "2024-01-03 09:00:00", "c", "2024-01-03 09:00:00")])
+    both = SJ.stream_fail_spikes(spark, data, out).collect()
+    assert sorted((r.id_user, r.fail_count, r.n_cards) for r in both) == [(1, 3, 2), (3, 3, 1)]
+    alerts = spark.read.parquet(f"{out}/alerts").collect()
+    assert sorted(r.id_user for r in alerts) == [1, 3]
+
+
 def test_stream_uploads_equal_batch_load(spark, sf, tmp_path):
     streamed = S.stream_transaction_uploads(spark, sf, str(tmp_path / "stream"))
     batch = IJ.ingest_transaction_uploads(spark, sf, str(tmp_path / "batch"))
