@@ -2,10 +2,10 @@
 
 From a card-payment log and a user table, riskframe builds one behavioural
 feature row per user, trains and evaluates a class-weighted boosted-tree fraud
-model with MLlib, tunes its decision threshold, scores new users and exports
+model, tunes its decision threshold, scores new users and exports
 cases for review.  Every step is a Spark DataFrame job: cleaning is column
 expressions, per-user features are aggregates and windows keyed by user, and
-training runs on MLlib's distributed tree learner.
+training runs in the tasks of one barrier stage.
 """
 
 from riskframe.session import checkpoint_dir, ensure_utc

@@ -1,0 +1,309 @@
+"""Gradient-boosted trees for a binary label, grown together by the tasks of one barrier stage.
+
+Each task keeps its share of the rows.  At every tree level the tasks exchange histograms of
+gradients, add them up and so agree on the same splits; no task sees another's rows.  Several
+models (cross-validation folds and the final fit) grow side by side, which shares the exchanges.
+
+A tree is stored as a heap: node i has the children 2i + 1 (input below the threshold) and
+2i + 2.  A leaf has feature -1.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import BarrierTaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.session import shared_dir
+
+TREE_SCHEMA = (
+    "model int, tree int, feature array<int>, threshold array<double>, value array<double>, gain array<double>"
+)
+# Rows scored at once: each takes one number per tree.
+SCORE_ROWS = 1000
+
+
+@dataclass(frozen=True)
+class BoostingParams:
+    """Learner settings.
+
+    ``max_rows`` bounds the labelled users a fit learns from: beyond it, a seeded hash draws that
+    many.  ``tasks`` is the number of tasks that share them (fewer where the cluster has fewer cores).
+    """
+
+    n_trees: int = 900
+    max_depth: int = 5
+    learning_rate: float = 0.035
+    row_sample: float = 0.82
+    column_sample: float = 0.82
+    min_child_weight: float = 3.0
+    min_gain: float = 0.1
+    l2: float = 2.0
+    l1: float = 0.2
+    max_bins: int = 64
+    seed: int = 42
+    max_rows: int = 400_000
+    tasks: int = 4
+
+
+@dataclass(frozen=True)
+class Trees:
+    """The trees of one model, one row per tree and one column per node."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+
+    def margins(self, inputs: np.ndarray) -> np.ndarray:
+        """What each tree adds to the log odds of each row: (rows, trees)."""
+        row, tree = np.arange(len(inputs))[:, None], np.arange(len(self.feature))
+        node = np.zeros((len(inputs), len(self.feature)), dtype=np.int64)
+        for _ in range(int(np.log2(self.feature.shape[1] + 1)) - 1):
+            feature = self.feature[tree, node]
+            right = inputs[row, np.maximum(feature, 0)] >= self.threshold[tree, node]
+            node = np.where(feature >= 0, 2 * node + 1 + right, node)
+        return self.value[tree, node]
+
+
+class _Exchange:
+    """Gives every task of a stage the arrays of all tasks, as flat doubles, in task order.
+
+    The arrays pass through files in a shared folder: a barrier's own ``allGather`` takes a second
+    each time, and boosting needs thousands.  A task that has all arrays of a step knows that the
+    others have read the step before, and removes its own file of that step.
+    """
+
+    def __init__(self, folder: str, task: int, tasks: int):
+        os.makedirs(folder, exist_ok=True)
+        self.folder, self.task, self.tasks, self.step = folder, task, tasks, 0
+
+    def _file(self, step: int, task: int) -> str:
+        return os.path.join(self.folder, f"{step}-{task}")
+
+    def __call__(self, array: np.ndarray) -> list[np.ndarray]:
+        mine = self._file(self.step, self.task)
+        array.astype(np.float64).tofile(f"{mine}.part")
+        os.rename(f"{mine}.part", mine)
+        arrays = []
+        while len(arrays) < self.tasks:
+            try:
+                arrays.append(np.fromfile(self._file(self.step, len(arrays))))
+            except FileNotFoundError:
+                time.sleep(0.0005)
+        if self.step:
+            os.remove(self._file(self.step - 1, self.task))
+        self.step += 1
+        return arrays
+
+
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-margin))
+
+
+def _matrix(features: pd.Series) -> np.ndarray:
+    """Rows of inputs; a missing number counts as -1."""
+    return np.nan_to_num(np.stack(features.to_numpy()).astype(np.float64), nan=-1.0)
+
+
+class _Bins:
+    """Inputs cut into bins at common edges; bins of all inputs are numbered through."""
+
+    def __init__(self, inputs: np.ndarray, exchange: Callable, max_bins: int):
+        width = inputs.shape[1]
+        levels = np.linspace(0, 1, max_bins)
+        local = np.quantile(inputs, levels, axis=0, method="nearest") if len(inputs) else inputs
+        merged = np.concatenate([part.reshape(-1, width) for part in exchange(local)])
+        self.edges = [np.unique(np.quantile(merged[:, i], levels, method="nearest"))[1:] for i in range(width)]
+        self.sizes = np.array([len(edges) + 1 for edges in self.edges])
+        self.start = np.cumsum(self.sizes) - self.sizes
+        self.total = int(self.sizes.sum())
+        self.owner = np.repeat(np.arange(width), self.sizes)
+        self.last = np.zeros(self.total, dtype=bool)
+        self.last[self.start + self.sizes - 1] = True
+        self.of_row = np.stack(
+            [self.start[i] + np.searchsorted(edges, inputs[:, i], side="right") for i, edges in enumerate(self.edges)],
+            axis=1,
+        )
+        # The fullest bin of each input is left out of the sums and follows from the node's total.
+        counts = sum(exchange(np.bincount(self.of_row.ravel(), minlength=self.total)))
+        self.common = np.array([s + np.argmax(counts[s:s + n]) for s, n in zip(self.start, self.sizes)])
+        self.row, column = np.nonzero(self.of_row != self.common)
+        self.bin = self.of_row[self.row, column]
+
+    def histogram(self, slot: np.ndarray, slots: int, sums: np.ndarray, exchange: Callable) -> np.ndarray:
+        """Gradient and curvature per (slot, bin) over all tasks; rows with slot -1 do not count."""
+        model, entry = np.nonzero(slot[:, self.row] >= 0)
+        row = self.row[entry]
+        cell = slot[model, row] * (self.total + 1) + self.bin[entry]
+        inside = slot >= 0
+        whole = slot[inside] * (self.total + 1) + self.total
+        cells = slots * (self.total + 1)
+        local = np.stack([
+            np.bincount(cell, part[model, row], cells) + np.bincount(whole, part[inside], cells) for part in sums
+        ])
+        both = sum(exchange(local)).reshape(2, slots, self.total + 1)
+        bins, whole = both[:, :, :-1], both[:, :, -1:]
+        bins[:, :, self.common] = whole - np.add.reduceat(bins, self.start, axis=2)
+        return bins
+
+
+def _grow(rows: pd.DataFrame, width: int, models: list[int], params: BoostingParams, task: int,
+          exchange: Callable) -> pd.DataFrame:
+    """Grow all models; every task returns the same trees."""
+    rows = rows.sort_values("id_user")
+    inputs = _matrix(rows["features"]) if len(rows) else np.empty((0, width))
+    bins = _Bins(inputs, exchange, params.max_bins)
+    label = rows["is_fraud"].to_numpy(dtype=np.float64)
+    learns = rows["fold"].to_numpy() != np.array(models)[:, None]
+    positive, negative = sum(exchange(np.stack([learns @ label, learns @ (1 - label)]))).reshape(2, -1)
+    weight = learns * np.where(label == 1, (negative / np.maximum(positive, 1))[:, None], 1.0)
+
+    def shrunk(g):
+        return np.sign(g) * np.maximum(np.abs(g) - params.l1, 0)
+
+    def quality(g, h):
+        return shrunk(g) ** 2 / (h + params.l2)
+
+    def leaf(g, h):
+        return -params.learning_rate * shrunk(g) / (h + params.l2)
+
+    count, nodes = len(models), 2 ** (params.max_depth + 1) - 1
+    feature = np.full((count, params.n_trees, nodes), -1, dtype=np.int32)
+    threshold, value, gain = (np.zeros(feature.shape) for _ in range(3))
+    margin = np.zeros(weight.shape)
+    sampling = np.random.default_rng([params.seed, task])
+    columns = np.random.default_rng(params.seed)
+    kept_columns = max(1, round(params.column_sample * width))
+    every_row = np.arange(len(rows))
+    edge_of_bin = np.concatenate([np.append(edges, np.inf) for edges in bins.edges])
+
+    for tree in range(params.n_trees):
+        chance = _sigmoid(margin)
+        drawn = weight * (sampling.random(weight.shape) < params.row_sample)
+        sums = np.stack([drawn * (chance - label), drawn * chance * (1 - chance)])
+        allowed = columns.random((count, width)).argsort(axis=1).argsort(axis=1) < kept_columns
+        node = np.zeros(weight.shape, dtype=np.int64)
+        # Open nodes of this level: their model, place in the heap and histogram.
+        owner, place = np.arange(count), np.zeros(count, dtype=np.int64)
+        slot = np.where(learns, owner[:, None], -1)
+        histogram = bins.histogram(slot, count, sums, exchange)
+        for depth in range(params.max_depth):
+            total = histogram[:, :, :bins.sizes[0]].sum(axis=2, keepdims=True)
+            running = np.cumsum(histogram, axis=2)
+            before = (running - histogram)[:, :, bins.start]
+            left = running - before[:, :, bins.owner]
+            right = total - left
+            if depth == 0:
+                value[owner, tree, 0] = leaf(*total[:, :, 0])
+            better = quality(*left) + quality(*right) - quality(*total)
+            open_ = (np.minimum(left[1], right[1]) >= params.min_child_weight) & ~bins.last
+            better = np.where(open_ & allowed[owner][:, bins.owner], better, -np.inf)
+            # Equal gains differ by rounding errors; rounded, they go to the first input in every run.
+            best = better.round(6).argmax(axis=1)
+            chosen = np.arange(len(owner))
+            gains = better[chosen, best]
+            split = gains > params.min_gain
+            if not split.any():
+                break
+            at = owner[split], tree, place[split]
+            feature[at], threshold[at], gain[at] = bins.owner[best[split]], edge_of_bin[best[split]], gains[split]
+            value[owner[split], tree, 2 * place[split] + 1] = leaf(*left[:, chosen, best][:, split])
+            value[owner[split], tree, 2 * place[split] + 2] = leaf(*right[:, chosen, best][:, split])
+            moving = (slot >= 0) & split[slot]
+            cut = best[slot]
+            goes_right = bins.of_row[every_row, bins.owner[cut]] > cut
+            node = np.where(moving, 2 * node + 1 + goes_right, node)
+            if depth + 1 == params.max_depth:
+                break
+            # Sum up the left children only; the right ones are what remains of their parents.
+            number = np.cumsum(split) - 1
+            pair = np.where(moving, number[slot], -1)
+            lefts = bins.histogram(np.where(goes_right, -1, pair), int(split.sum()), sums, exchange)
+            histogram = np.concatenate([lefts, histogram[:, split] - lefts], axis=1)
+            slot = np.where(moving, pair + goes_right * int(split.sum()), -1)
+            owner = np.tile(owner[split], 2)
+            place = np.concatenate([2 * place[split] + 1, 2 * place[split] + 2])
+        margin += value[np.arange(count)[:, None], tree, node]
+
+    return pd.DataFrame({
+        "model": np.repeat(models, params.n_trees),
+        "tree": np.tile(np.arange(params.n_trees), count),
+        **{name: list(table.reshape(-1, nodes))
+           for name, table in (("feature", feature), ("threshold", threshold), ("value", value), ("gain", gain))},
+    })
+
+
+def fit(design: DataFrame, width: int, models: list[int], params: BoostingParams) -> DataFrame:
+    """Trees of each model in ``models``; model m learns from the rows whose fold is not m.
+
+    ``design`` has id_user, is_fraud (0/1), fold and features (``width`` numbers).  Positives weigh
+    negatives / positives of the model's rows.  Boosting starts at even odds.  The stage needs
+    ``params.tasks`` free cores at once and the shared folder mounted as a file path on every machine;
+    it starts again as a whole when an executor is lost.
+    """
+    share = F.lit(float(params.max_rows)) / F.greatest(design.agg(F.count(F.lit(1))).scalar(), F.lit(1))
+    draw = F.pmod(F.xxhash64(F.lit(params.seed + 1), "id_user"), F.lit(1 << 30)) / float(1 << 30)
+    spark = design.sparkSession
+    tasks = max(1, min(params.tasks, spark.sparkContext.defaultParallelism))
+    folder = shared_dir(spark).removeprefix("file:")
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        context = BarrierTaskContext.get()
+
+        # The first task's name for this attempt: a repeated stage must not read old files.
+        attempt = context.allGather(uuid.uuid4().hex)[0]
+        exchange = _Exchange(f"{folder}/boosting-{attempt}", context.partitionId(), tasks)
+        empty = pd.DataFrame({"id_user": [], "is_fraud": [], "fold": [], "features": []})
+        rows = pd.concat([empty, *batches])
+        trees = _grow(rows, width, models, params, context.partitionId(), exchange)
+        exchange(np.empty(0))
+        if context.partitionId() == 0:
+            yield trees
+
+    rows = design.filter(draw < share).select("id_user", "is_fraud", "fold", "features")
+    return rows.repartition(tasks, "id_user").mapInPandas(learn, TREE_SCHEMA, barrier=True)
+
+
+def load_trees(table: DataFrame, model: int) -> Trees:
+    """The trees of one model, from a stored result of :func:`fit`; their number is a setting of the fit."""
+    rows = table.filter(F.col("model") == model).orderBy("tree").toPandas()
+    return Trees(*(np.stack(rows[name].to_numpy()) for name in ("feature", "threshold", "value")))
+
+
+def probability(trees: Trees, features: str = "features") -> Column:
+    """Chance of a positive label for a column of inputs."""
+
+    @F.pandas_udf("double")
+    def chance(values: pd.Series) -> pd.Series:
+        parts = [trees.margins(_matrix(values[i:i + SCORE_ROWS])).sum(axis=1)
+                 for i in range(0, len(values), SCORE_ROWS)]
+        return pd.Series(_sigmoid(np.concatenate(parts)) if parts else [], dtype="float64")
+
+    return chance(F.col(features))
+
+
+def logloss_curve(held: DataFrame, trees: Trees, clip: float = 1e-15) -> DataFrame:
+    """(round, logloss): mean log loss of the rows when only the first ``round`` trees count."""
+
+    def losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loss, rows = np.zeros(len(trees.feature)), 0
+        for batch in batches:
+            for i in range(0, len(batch), SCORE_ROWS):
+                part = batch[i:i + SCORE_ROWS]
+                chance = _sigmoid(trees.margins(_matrix(part["features"])).cumsum(axis=1)).clip(clip, 1 - clip)
+                right = np.where(part["is_fraud"].to_numpy()[:, None] == 1, chance, 1 - chance)
+                loss -= np.log(right).sum(axis=0)
+                rows += len(part)
+        if rows:
+            yield pd.DataFrame({"round": np.arange(1, len(loss) + 1), "loss": loss, "rows": rows})
+
+    sums = held.select("is_fraud", "features").mapInPandas(losses, "round int, loss double, rows long")
+    return sums.groupBy("round").agg((F.sum("loss") / F.sum("rows")).alias("logloss"))

@@ -103,7 +103,6 @@ def design_pipeline(cols=schemas.CATEGORY_COLUMNS) -> Pipeline:
             inputCols=[f"{c}__idx" for c in cols],
             outputCols=[f"{c}__vec" for c in cols],
             dropLast=True,
-            handleInvalid="keep",
         )
     )
     stages.append(

@@ -1,62 +1,22 @@
-"""Cross-validated, class-weighted gradient-boosted trees on MLlib.
-
-The learner is ``pyspark.ml.classification.GBTClassifier``: trees are grown
-level by level with distributed histogram aggregation over the executors,
-so the training set never has to fit on one machine.
-"""
+"""Cross-validation folds, class weights, the saved fraud model and its importances."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators import boosting
+
 N_FOLDS = 5
 SEED = 42
 # Rows are ranked inside this many hash buckets per class (see stratified_folds).
 FOLD_BUCKETS = 1024
 
 
-@dataclass
-class BoostingParams:
-    """Boosting parameters; defaults follow the original model's settings."""
-
-    n_trees: int = 900
-    max_depth: int = 5
-    learning_rate: float = 0.035
-    row_sample: float = 0.82
-    column_sample: float = 0.82
-    min_rows_per_leaf: int = 3
-    max_bins: int = 256
-    seed: int = SEED
-    extra: dict = field(default_factory=dict)
-
-    def classifier(self, seed: int, weight_col: str | None = "weight") -> GBTClassifier:
-        gbt = GBTClassifier(
-            featuresCol="features",
-            labelCol="label",
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_sample,
-            featureSubsetStrategy=str(self.column_sample),
-            minInstancesPerNode=self.min_rows_per_leaf,
-            maxBins=self.max_bins,
-            lossType="logistic",
-            seed=seed,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-            **self.extra,
-        )
-        if weight_col:
-            gbt.setWeightCol(weight_col)
-        return gbt
-
-
 def stratified_folds(labelled: DataFrame, k: int = N_FOLDS, seed: int = SEED,
                      buckets: int = FOLD_BUCKETS) -> DataFrame:
     """(id_user, is_fraud, fold): a seeded shuffle dealt round-robin within each class.
@@ -106,84 +66,37 @@ def class_weights(folded: DataFrame, k: int = N_FOLDS) -> DataFrame:
     )
 
 
-def with_weights(train: DataFrame) -> DataFrame:
-    """Weight positives by neg / max(pos, 1) over ``train``; negatives weigh 1."""
-    counts = train.agg(
-        F.count_if(F.col("is_fraud") == 1).alias("_pos"), F.count_if(F.col("is_fraud") == 0).alias("_neg")
-    )
-    spw = counts.select((F.col("_neg") / F.greatest(F.col("_pos"), F.lit(1)).cast("double")).alias("_spw"))
-    return train.withColumn(
-        "weight", F.when(F.col("is_fraud") == 1, spw.scalar()).otherwise(F.lit(1.0))
-    ).withColumn("label", F.col("is_fraud").cast("double"))
+@dataclass(frozen=True)
+class FraudModel:
+    """What scoring needs: the encoder with its vocabulary, and the trees fitted on its inputs."""
 
+    encoder: PipelineModel
+    trees: boosting.Trees
 
-def positive_probability(model, df: DataFrame, col: str = "score") -> DataFrame:
-    return model.transform(df).withColumn(col, vector_to_array("probability")[1])
 
+def load_model(spark: SparkSession, path: str, model: int = 0) -> FraudModel:
+    """The model stored in ``path``; 0 is the final fit, 1 and up are the cross-validation folds."""
+    trees = boosting.load_trees(spark.read.parquet(f"{path}/trees"), model)
+    return FraudModel(PipelineModel.load(f"{path}/encoder"), trees)
 
-@dataclass
-class FoldResult:
-    fold: int
-    model: GBTClassificationModel
-    scored: DataFrame
 
+def model_inputs(encoder: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with its encoded inputs as the array ``features``."""
+    return encoder.transform(df).withColumn("features", vector_to_array("features"))
 
-def fit_fold(design: DataFrame, fold: int, params: BoostingParams) -> FoldResult:
-    """Fit on every fold but ``fold``; score the held-out users of ``fold``."""
-    train = with_weights(design.filter(F.col("fold") != fold))
-    held = design.filter(F.col("fold") == fold).withColumn("label", F.col("is_fraud").cast("double"))
-    model = params.classifier(seed=params.seed + fold).fit(train)
-    scored = positive_probability(model, held).select("id_user", "is_fraud", "fold", "score")
-    return FoldResult(fold, model, scored)
-
-
-def cross_validate(design: DataFrame, params: BoostingParams, k: int = N_FOLDS,
-                   parallel: int = N_FOLDS) -> list[FoldResult]:
-    """Fit the k fold models, several at once.
-
-    Each fit is a sequence of small distributed jobs; running the folds from
-    separate threads lets the scheduler interleave them on the executors.
-    Folds with no held-out users are skipped.
-    """
-    present = sorted(r["fold"] for r in design.select("fold").distinct().collect())
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return list(pool.map(lambda f: fit_fold(design, f, params), [f for f in present if 1 <= f <= k]))
 
+def positive_probability(model: FraudModel, df: DataFrame, col: str = "score") -> DataFrame:
+    return model_inputs(model.encoder, df).withColumn(col, boosting.probability(model.trees))
 
-def out_of_fold_scores(results: list[FoldResult]) -> DataFrame:
-    out = results[0].scored
-    for r in results[1:]:
-        out = out.unionByName(r.scored)
-    return out
 
-
-def split_gains(model: GBTClassificationModel, fold: int, path: str) -> DataFrame:
-    """Mean gain of the splits on each input index in one fold's trees.
-
-    The model is saved to ``path`` and its node table read back as parquet:
-    internal nodes carry the split's input index and gain.
-    """
-    model.write().overwrite().save(path)
-    nodes = model.sparkSession.read.parquet(f"{path}/data") if hasattr(model, "sparkSession") else None
-    if nodes is None:
-        from pyspark.sql import SparkSession
-
-        nodes = SparkSession.getActiveSession().read.parquet(f"{path}/data")
-    internal = nodes.filter(F.col("nodeData.leftChild") >= 0)
-    return internal.groupBy(F.col("nodeData.split.featureIndex").alias("feature_index")).agg(
-        F.avg("nodeData.gain").alias("gain")
-    ).withColumn("fold", F.lit(fold))
-
-
-def logloss_curve(model: GBTClassificationModel, held: DataFrame) -> list[float]:
-    """Held-out log loss after each boosting round (unweighted, natural log).
-
-    MLlib reports 2 * log(1 + exp(-2 y F)) per row, twice the usual log loss.
-    """
-    held = held.withColumn("label", F.col("is_fraud").cast("double"))
-    if model.isSet("weightCol"):
-        held = held.withColumn(model.getWeightCol(), F.lit(1.0))
-    return [x / 2.0 for x in model.evaluateEachIteration(held)]
+def split_gains(trees: DataFrame, names: list[str]) -> DataFrame:
+    """(fold, feature, gain): mean gain of the splits on each input in each fold's trees."""
+    splits = trees.filter(F.col("model") > 0).select(
+        F.col("model").alias("fold"), F.explode(F.arrays_zip("feature", "gain")).alias("node")
+    ).filter(F.col("node.feature") >= 0)
+    inputs = trees.sparkSession.createDataFrame(list(enumerate(names)), "input int, feature string")
+    per_input = splits.groupBy("fold", F.col("node.feature").alias("input")).agg(F.avg("node.gain").alias("gain"))
+    return per_input.join(inputs, "input").select("fold", "feature", "gain")
 
 
 def mean_importance(per_fold: DataFrame) -> DataFrame:
@@ -194,5 +107,7 @@ def mean_importance(per_fold: DataFrame) -> DataFrame:
 
 
 def top_features(importance: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` inputs with the highest mean gain (a top-k, ties by name)."""
-    return importance.orderBy(F.desc("gain_importance"), F.asc("feature")).limit(k)
+    """The ``k`` inputs with the highest mean gain, ranked from 1 (ties by name)."""
+    best = [F.desc("gain_importance"), F.asc("feature")]
+    top = importance.orderBy(*best).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*best)).alias("rank"), "feature", "gain_importance")

@@ -1,0 +1,86 @@
+"""The boosted trees against the same steps written for single rows, and on data with a known rule."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from riskframe.operators import boosting as B
+
+SETTINGS = dict(n_trees=3, max_depth=2, row_sample=1.0, column_sample=1.0, min_child_weight=1.0, learning_rate=0.3)
+
+
+def plain_margins(x, y, p):
+    """Boosting by trying every cut of every input at every node."""
+    weight = np.where(y == 1, (y == 0).sum() / max(y.sum(), 1), 1.0)
+    margin = np.zeros(len(y))
+
+    def shrunk(g):
+        return np.sign(g) * max(abs(g) - p.l1, 0)
+
+    for _ in range(p.n_trees):
+        chance = 1 / (1 + np.exp(-margin))
+        g, h = weight * (chance - y), weight * chance * (1 - chance)
+
+        def quality(rows):
+            return shrunk(g[rows].sum()) ** 2 / (h[rows].sum() + p.l2)
+
+        def grow(rows, depth):
+            best = (p.min_gain, None)
+            for i in range(x.shape[1] if depth < p.max_depth else 0):
+                for cut in np.unique(x[rows, i])[1:]:
+                    low, high = rows[x[rows, i] < cut], rows[x[rows, i] >= cut]
+                    if min(h[low].sum(), h[high].sum()) >= p.min_child_weight:
+                        gain = quality(low) + quality(high) - quality(rows)
+                        if gain > best[0] + 1e-6:
+                            best = (gain, (low, high))
+            if best[1] is None:
+                margin[rows] -= p.learning_rate * shrunk(g[rows].sum()) / (h[rows].sum() + p.l2)
+            else:
+                for part in best[1]:
+                    grow(part, depth + 1)
+
+        grow(np.arange(len(y)), 0)
+    return margin
+
+
+@pytest.fixture(scope="module")
+def rows():
+    rng = np.random.default_rng(7)
+    x = np.column_stack([rng.integers(0, 30, (300, 3)), rng.random((300, 2)) < 0.1]).astype(float)
+    return x, ((x[:, 0] > 18) & (x[:, 1] < 15) | (rng.random(300) < 0.05)).astype(int)
+
+
+def frame(spark, x, y):
+    data = [(i, int(y[i]), i % 5 + 1, [float(v) for v in x[i]]) for i in range(len(y))]
+    return spark.createDataFrame(data, "id_user long, is_fraud int, fold int, features array<double>")
+
+
+def test_equals_plain_boosting_however_rows_are_spread(spark, rows):
+    x, y = rows
+    design = frame(spark, x, y)
+    for tasks in (1, 3):
+        params = B.BoostingParams(**SETTINGS, tasks=tasks)
+        table = B.fit(design, 5, [0, 2], params).cache()
+        everyone, fold = B.load_trees(table, 0), B.load_trees(table, 2)
+        assert np.allclose(everyone.margins(x).sum(axis=1), plain_margins(x, y, params), atol=1e-4)
+        seen = np.arange(len(y)) % 5 + 1 != 2
+        assert np.allclose(fold.margins(x[seen]).sum(axis=1), plain_margins(x[seen], y[seen], params), atol=1e-4)
+
+
+def test_few_rows_missing_numbers_and_one_class(spark):
+    x = np.array([[1.0, np.nan], [2.0, 3.0]])
+    trees = B.load_trees(B.fit(frame(spark, x, [0, 0]), 2, [0], B.BoostingParams(n_trees=2)), 0)
+    scored = frame(spark, x, [0, 0]).select(B.probability(trees).alias("p")).toPandas()
+    assert scored.p.between(0, 0.5).all()
+
+
+def test_curve_ends_at_the_loss_of_the_scores(spark, rows):
+    design = frame(spark, *rows)
+    trees = B.load_trees(B.fit(design, 5, [1], B.BoostingParams(n_trees=20)), 1)
+    held = design.filter("fold = 1")
+    curve = B.logloss_curve(held, trees).orderBy("round").toPandas()
+    chance = B.probability(trees)
+    last = held.select(chance.alias("p"), "is_fraud").select(
+        F.avg(-F.log(F.when(F.col("is_fraud") == 1, F.col("p")).otherwise(1 - F.col("p"))))).first()[0]
+    assert list(curve["round"]) == list(range(1, 21))
+    assert abs(curve.logloss.iloc[-1] - last) < 1e-9 and curve.logloss.iloc[-1] < curve.logloss.iloc[0]
