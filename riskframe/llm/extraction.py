@@ -2,8 +2,8 @@
 
 Every element's subtree is hashed, and Spark counts on how many pages of its host each hash occurs.
 Subtrees that recur across many pages of a host are template and are deleted, then
-elements that are boilerplate by their tag, role or class.  What an article element holds is never
-counted as template, since articles are copied whole and share passages.
+elements that are boilerplate by their tag, role or class.  Inside article elements, a subtree counts once for
+all copies of an article, so a notice that stands in many articles is template and a copied article is not.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.common import table
 
-#: A subtree is template if it occurs on at least so many pages of a host, and on this share of them.
+#: A subtree is template if it occurs on at least so many pages (or in so many different articles) of a host, and on this
+#: share of them.
 MIN_PAGES = 5
 MIN_SHARE = 0.2
 
@@ -48,13 +49,15 @@ _NAME = re.compile(r"[a-z]+")
 class PageText(HTMLParser):
     """Text blocks of a page; ``template`` holds the subtree hashes to delete.
 
-    ``seen`` collects the hashes of subtrees with text outside articles.
+    ``seen`` collects the hashes of subtrees with text outside articles, ``inside`` those in articles, in order.
     """
 
     def __init__(self, template: Iterable[int] = ()) -> None:
         super().__init__(convert_charrefs=True)
         self.template = frozenset(template)
         self.seen: set[int] = set()
+        self.inside: dict[int, None] = {}
+        self.articles: list[str] = []  # the articles' blocks, template included
         self.blocks: list[tuple[str, bool]] = []  # text, and whether an article holds it
         self.words: list[str] = []
         self.open: list[tuple[str, int, bool, bool, list[str]]] = [("", 0, False, False, [])]
@@ -63,6 +66,8 @@ class PageText(HTMLParser):
         """End the current block."""
         if text := " ".join("".join(self.words).split()):
             self.blocks.append((text, self.open[-1][3]))
+            if self.open[-1][3]:
+                self.articles.append(text)
         self.words = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -101,15 +106,21 @@ class PageText(HTMLParser):
         while len(self.open) > depth:
             if self.open[-1][0] not in INLINE:
                 self.flush()
-            _, start, _, article, content = self.open.pop()
+            tag, start, _, article, content = self.open.pop()
+            subtree = xxhash.xxh64_intdigest("\0".join(content), seed=int(article)) - 2**63
             if article:
-                if not self.open[-1][3]:
-                    self.open[-1][4].append("article")
+                self.open[-1][4].append(str(subtree) if self.open[-1][3] else "article")
+                if len(content) > 2 and tag not in INLINE:
+                    self.inside[subtree] = None
+                    if subtree in self.template:
+                        del self.blocks[start:]
                 continue
-            subtree = xxhash.xxh64_intdigest("\0".join(content)) - 2**63
+            if self.open[-1][3]:
+                continue  # dropped from an article
             self.open[-1][4].append(str(subtree))
             if len(content) > 2 and "article" not in content:
-                self.seen.add(subtree)
+                if tag not in DROPPED_TAGS and (tag not in INLINE or len(self.blocks) > start):
+                    self.seen.add(subtree)
                 if subtree in self.template:
                     del self.blocks[start:]
             elif "article" in content:
@@ -124,10 +135,10 @@ class PageText(HTMLParser):
             self.flush()
 
     def handle_data(self, data: str) -> None:
-        _, _, dropped, article, content = self.open[-1]
+        _, _, dropped, _, content = self.open[-1]
         if not dropped:
             self.words.append(data)
-        if not article and not data.isspace():
+        if not data.isspace():
             content.append(" ".join(data.split()))
 
     def read(self, html: str) -> PageText:
@@ -138,9 +149,12 @@ class PageText(HTMLParser):
         return self
 
     def text(self) -> str:
-        """The articles' blocks if the page has any, else all that is left."""
+        """The articles' blocks if the page has any, else all that is left.
+
+        An article that other pages repeat in full, such as a pinned one, is still the text of its own page.
+        """
         articles = [text for text, article in self.blocks if article]
-        return "\n\n".join(articles or [text for text, _ in self.blocks])
+        return "\n\n".join(articles or self.articles or [text for text, _ in self.blocks])
 
 
 def host(url: str = "url") -> Column:
@@ -148,7 +162,7 @@ def host(url: str = "url") -> Column:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``(host, template)``: per host, the hashes of subtrees that recur on many of its pages.
+    """``(host, template)``: per host, the hashes of subtrees that recur on many of its pages or in many of its articles.
 
     Each recurs on a given share of pages, so a host's list is bounded by its pages' mean number of
     elements over that share.
@@ -156,18 +170,33 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
 
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(h, s) for h, html in zip(batch["host"], batch["html"]) for s in (None, *PageText().read(html).seen)]
-            yield pd.DataFrame({"host": [h for h, _ in rows], "subtree": pd.array([s for _, s in rows], "Int64")})
+            rows = []
+            for name, html in zip(batch["host"], batch["html"]):
+                page = PageText().read(html)
+                rows.append((name, False, [None, *sorted(page.seen)]))
+                if page.inside:
+                    rows.append((name, True, [None, *page.inside]))
+            yield pd.DataFrame(rows, columns=["host", "inside", "subtrees"])
 
     found = pages.select(host().alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    counts = found.mapInPandas(subtrees, "host string, subtree long").groupBy("host", "subtree").count()
-    # The row without a subtree counts the host's pages.
+    found = found.mapInPandas(subtrees, "host string, inside boolean, subtrees array<long>")
+    # Copies of an article have the same subtrees and become one row.
+    alike = found.groupBy("host", "inside", "subtrees").count()
+    times = F.when(F.col("inside"), 1).otherwise(F.col("count")).alias("times")
+    counts = alike.select("host", "inside", times, F.explode("subtrees").alias("subtree"))
+    counts = counts.groupBy("host", "inside", "subtree").agg(F.sum("times").alias("count"))
+    # The rows without a subtree count the host's pages and its different articles.
+    whole = F.col("subtree").isNull()
     per_host = counts.groupBy("host").agg(
-        F.max(F.when(F.col("subtree").isNull(), F.col("count"))).alias("pages"),
-        F.collect_list(F.when(F.col("count") >= min_pages, F.struct("subtree", "count"))).alias("often"),
+        F.max(F.when(whole & ~F.col("inside"), F.col("count"))).alias("pages"),
+        F.max(F.when(whole & F.col("inside"), F.col("count"))).alias("articles"),
+        F.collect_list(F.when(F.col("count") >= min_pages, F.struct("inside", "subtree", "count"))).alias("often"),
     )
-    common = F.filter("often", lambda s: s.subtree.isNotNull() & (s["count"] >= min_share * F.col("pages")))
-    return per_host.select("host", F.transform(common, lambda s: s.subtree).alias("template"))
+
+    def recurs(s: Column) -> Column:
+        return s.subtree.isNotNull() & (s["count"] >= min_share * F.when(s.inside, F.col("articles")).otherwise(F.col("pages")))
+
+    return per_host.select("host", F.transform(F.filter("often", recurs), lambda s: s.subtree).alias("template"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

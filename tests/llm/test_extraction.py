@@ -32,3 +32,18 @@ def test_recurring_subtrees_go_and_copied_articles_stay(spark):
     assert all(got[20 + i][0].startswith("Tïtle\n\nOne") for i in range(12))
     assert got[40] == ("", 0) and got[41] == ("x", 1) and got[42][1] == 249_999
     assert extraction.main_texts(pages.filter("false")).count() == 0
+
+
+def test_notice_inside_articles_goes_and_copied_articles_stay(spark):
+    """Made-up pages: every article of a host holds the same unmarked notice, and one article is copied many times."""
+    page = "<nav>Home</nav><article><p>{}</p><div>Read <b>more</b> in our app</div><p>End {}</p></article>"
+    rows = [(i, "http://a.example/x", page.format(f"Story {i}", i)) for i in range(10)]
+    rows += [(10 + i, "http://a.example/y", page.format("Copied story", "x")) for i in range(30)]
+    rows += [(50 + i, "http://b.example/", page.format("Only story", "x")) for i in range(30)]
+    rows += [(90, "http://a.example/app", "<article><div>Read <b>more</b> in our app</div></article><p>Other")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extraction.main_texts(pages).collect()}
+    assert all(got[i] == f"Story {i}\n\nEnd {i}" for i in range(10))
+    assert all(got[10 + i] == "Copied story\n\nEnd x" for i in range(30))
+    assert all(got[50 + i] == "Only story\n\nRead more in our app\n\nEnd x" for i in range(30))
+    assert got[90] == "Read more in our app"
