@@ -19,8 +19,8 @@ SEED = 5
 #: Blocks into which each source's shuffled queue is cut, and the rows for which one more is added.
 QUEUE_BLOCKS = 1024
 ROWS_PER_BLOCK = 10_000
-#: Documents at the head of each queue that may fill what is left of the target.
-WAITING = 16
+#: Documents of each queue that are looked at together to fill what is left of the target.
+WAITING = 256
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -59,7 +59,7 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS)
 
     ``shuffle`` is a well-mixed 64-bit integer, which orders a source's queue.  Adds source_size, target,
     ``copies`` and ``finish_time`` (of the first copy).  The mix takes the copies that finish in time.  What then
-    is left of a source's target goes to those next in its queue that still fit.  Documents
+    is left of a source's target goes to those next in its queue that still fit, until none does.  Documents
     without words cost nothing; they are taken once, wherever they stand.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -85,13 +85,26 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS)
         *sized.columns, "source_size", "target", "copies", "finish_time", "weight"
     )
     served = staged(served, "queue")
+    more = fillers(served, max_repeats)
+    filled = served.join(more, (F.col("shuffle") == F.col("_shuffle")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    return filled.withColumn("copies", F.col("copies") + F.coalesce("_more", F.lit(0))).drop("_shuffle", "_id", "_more")
+
+
+def fillers(served: DataFrame, max_repeats: int) -> DataFrame:
+    """``(_shuffle, _id, _more)``: further copies that fill what ``served`` leaves of each source's target.
+
+    Every source's queue is followed down to its end, past the documents that do not fit.  A step looks at
+    the next ``WAITING`` copies that are no longer than the gap, so few steps are needed.
+    """
+    item = F.struct(F.col("finish_time").alias("time"), "shuffle", "doc_id", "size")
     gap = (F.first("target") - F.sum(F.col("size") * F.col("copies"))).cast("long").alias("_gap")
-    gaps = served.groupBy("source").agg(gap).withColumnRenamed("source", "_s")
-    after = F.col("finish_time") + F.col("copies") * F.col("source_size") / F.col("weight")
-    queue = Window.partitionBy("source").orderBy(after, "shuffle", "doc_id")
-    waiting = served.filter((F.col("size") > 0) & (F.col("copies") < max_repeats)).withColumn("_turn", F.row_number().over(queue))
-    item = F.struct("_turn", "size", "shuffle", "doc_id")
-    waiting = waiting.filter(F.col("_turn") <= WAITING).groupBy("source").agg(F.array_sort(F.collect_list(item)).alias("_queue"))
+    # Nothing has been looked at yet.
+    open_ = served.groupBy(F.col("source").alias("_s")).agg(gap, F.first(F.when(F.lit(False), item)).alias("_last"))
+    copy_times = F.transform(
+        F.sequence(F.col("copies"), F.lit(max_repeats - 1)),
+        lambda i: F.col("finish_time") + i * F.col("source_size") / F.col("weight"),
+    )
+    next_item = F.struct("time", "shuffle", "doc_id", "size")
 
     def fill(done: Column, doc: Column) -> Column:
         fits = doc["size"] <= done.gap
@@ -100,13 +113,32 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS)
             F.when(fits, F.array_append(done.taken, doc)).otherwise(done.taken).alias("taken"),
         )
 
-    open_ = waiting.join(gaps, F.col("source").eqNullSafe(F.col("_s")))
-    first = F.struct(F.col("_gap").alias("gap"), F.slice("_queue", 1, 0).alias("taken"))
-    more = open_.select(F.inline(F.aggregate("_queue", first, fill, lambda done: done.taken))).select(
-        F.col("shuffle").alias("_shuffle"), F.col("doc_id").alias("_id"), F.lit(1).alias("_more")
-    ).dropDuplicates(["_shuffle", "_id"])
-    filled = served.join(more, (F.col("shuffle") == F.col("_shuffle")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return filled.withColumn("copies", F.col("copies") + F.coalesce("_more", F.lit(0))).drop("_shuffle", "_id", "_more")
+    taken = None
+    while True:
+        fitting = F.col("source").eqNullSafe(F.col("_s")) & (F.col("size") <= F.col("_gap"))
+        waiting = served.filter((F.col("size") > 0) & (F.col("copies") < max_repeats)).join(F.broadcast(open_), fitting)
+        waiting = waiting.withColumn("time", F.explode(copy_times)).withColumn("_item", next_item)
+        waiting = waiting.filter(F.col("_last").isNull() | (F.col("_item") > F.col("_last")))
+        turn = F.row_number().over(Window.partitionBy("source").orderBy("time", "shuffle", "doc_id"))
+        queues = waiting.select("source", "_gap", "_item", turn.alias("_turn")).filter(F.col("_turn") <= WAITING)
+        queues = queues.groupBy("source").agg(F.first("_gap").alias("_gap"), F.array_sort(F.collect_list("_item")).alias("_queue"))
+        first = F.struct(F.col("_gap").alias("gap"), F.slice("_queue", 1, 0).alias("taken"))
+        step = queues.select("source", F.aggregate("_queue", first, fill).alias("_done"), F.col("_queue"))
+        step = staged(
+            step.select(
+                F.col("source").alias("_s"), F.col("_done.gap").alias("_gap"), F.element_at("_queue", -1).alias("_last"),
+                F.size("_queue").alias("_seen"), F.col("_done.taken").alias("_taken"),
+            ),
+            "fillers",
+        )
+        taken = step.select("_taken") if taken is None else taken.unionAll(step.select("_taken"))
+        open_ = step.filter((F.col("_seen") == WAITING) & (F.col("_gap") > 0)).select("_s", "_gap", "_last")
+        if open_.isEmpty():
+            break
+    copies = taken.select(F.inline("_taken"))
+    return copies.groupBy(F.col("shuffle").alias("_shuffle"), F.col("doc_id").alias("_id")).agg(
+        F.count_distinct("time").cast("int").alias("_more")
+    )
 
 
 def sized_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:

@@ -79,6 +79,19 @@ def test_mix_meets_its_targets(spark, seed):
     assert stage.columns == docs.columns and stage.count() == sum(r.copies for r in got)
 
 
+@pytest.mark.parametrize("waiting", [7, 256])
+def test_long_document_at_the_cut_leaves_no_gap(spark, monkeypatch, waiting):
+    """A source of short documents has a long one where its target ends."""
+    monkeypatch.setattr(mixing, "WAITING", waiting)
+    sizes = [10] * 250 + [3000] + [10] * 150
+    rows = [(i, "a", n, (i - 200) * 2**54) for i, n in enumerate(sizes)] + [(1000, "b", 1000, 0)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long, shuffle long")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    got = [r for r in mixing.mixed(sized, weights).collect() if r.source == "a"]
+    assert len(got) == len(sizes) and got[0].target == 5000
+    assert sum(r["size"] * r.copies for r in got) == 5000 and max(r.copies for r in got) <= 3
+
+
 def test_mix_of_odd_tables(spark):
     docs = spark.createDataFrame([(None, None, None), (1, "a b", "s"), (1, "a b", "s")], "doc_id long, text string, source string")
     assert sum(r.doc_id == 1 for r in mixing.mixed_documents(docs).collect()) == 2
