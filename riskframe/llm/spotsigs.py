@@ -1,8 +1,8 @@
 """Document fingerprints by SpotSigs.
 
 Wherever a common word (an anchor) stands, the content words that follow it are chained into a
-signature.  A fingerprint is the set of a text's signatures.  Running text has many anchors and
-lists or menus have few, so fingerprints follow the prose.  Two sets are compared by their Jaccard likeness;
+signature.  The anchors are the corpus's own most common words, whatever its languages.  Where a text has
+none for a while, every word starts a signature, so the whole text counts.  A fingerprint is the set of a text's signatures.  Two sets are compared by their Jaccard likeness;
 sets whose sizes alone rule out a given likeness are not compared.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +20,18 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.common import table
 
-#: Common words of English, German, French and Spanish.
+#: Checksums of common words of English, German, French and Spanish, for texts that are compared without a corpus.
 ANCHORS = frozenset(
-    b"a an and are be for in is of on or that the this to was with der die das und ist im mit von "
+    zlib.crc32(word) for word in b"a an and are be for in is of on or that the this to was with der die das und ist im mit von "
     b"le la les de des et est une dans que el los las del y en es por con".split()
 )
+#: A corpus has at most so many anchors, each in at least so many documents.
+MAX_ANCHORS = 64
+MIN_ANCHOR_DOCS = 10
+#: After so many words without an anchor, every word starts a signature.
+STRETCH = 16
+#: Distinct words counted in memory before they are sent on.
+HELD_WORDS = 1_000_000
 CHAIN_WORDS = 2
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Ranges into which documents are dealt by id, and the rows for which one more is added.
@@ -31,19 +39,45 @@ RANGES = 1024
 ROWS_PER_RANGE = 5_000
 
 
-def signatures(text: bytes, chain_words: int = CHAIN_WORDS) -> np.ndarray:
+def plain_words(text: bytes) -> list[bytes]:
+    return text.translate(None, PUNCTUATION).lower().split() or text.split()
+
+
+def common_words(docs: DataFrame) -> frozenset[int]:
+    """Checksums of the words that occur in the most texts of ``docs`` (text)."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter[int] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(map(zlib.crc32, set(plain_words(text or b""))))
+                if len(found) >= HELD_WORDS:
+                    yield pd.DataFrame({"word": list(found.keys()), "docs": list(found.values())})
+                    found = Counter()
+        yield pd.DataFrame({"word": list(found.keys()), "docs": list(found.values())}, dtype="int64")
+
+    words = docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "word long, docs long")
+    often = words.groupBy("word").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= MIN_ANCHOR_DOCS)
+    return frozenset(r.word for r in often.orderBy(F.desc("docs"), "word").limit(MAX_ANCHORS).collect())
+
+
+def signatures(text: bytes, chain_words: int = CHAIN_WORDS, anchors: frozenset[int] = ANCHORS) -> np.ndarray:
     """Sorted distinct 32-bit hashes of the text's anchors with the content words that follow them.
 
-    The start of the text counts as an anchor, so every text with a word has a signature.
+    Words before the first anchor, or ``STRETCH`` or more behind the last one, count as anchors and as content.
+    The start of the text is an anchor too.
     """
-    words = text.translate(None, PUNCTUATION).lower().split() or text.split()
+    words = plain_words(text)
     if not words:
         return np.zeros(0, dtype=np.uint32)
-    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    anchor = np.fromiter(map(ANCHORS.__contains__, words), bool, len(words))
+    codes = list(map(zlib.crc32, words))
+    hashes = np.array(codes, np.uint64)
+    anchor = np.fromiter(map(anchors.__contains__, codes), bool, len(codes))
     content = np.concatenate([hashes[~anchor], np.zeros(chain_words, np.uint64)])
-    place = np.flatnonzero(anchor)
-    follow = np.concatenate([[0], place - np.arange(len(place))])  # content words before each anchor
+    turn = np.arange(len(codes))
+    last = np.maximum.accumulate(np.where(anchor, turn, -STRETCH))
+    place = np.flatnonzero(anchor | ((turn - last >= STRETCH) & (turn > 0)))
+    follow = np.concatenate([[0], np.cumsum(~anchor)[place]])  # content words up to each place
     chain = np.concatenate([[np.uint64(len(content) == chain_words) * hashes[0]], hashes[place]])
     for i in range(chain_words):
         chain = (chain * np.uint64(0x9E3779B97F4A7C15) ^ content[follow + i]) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -105,6 +139,7 @@ def edited_fingerprints(docs: DataFrame, chain_words: int = CHAIN_WORDS) -> Data
     fingerprint, edited_fingerprint (hexadecimal signatures in order), near_edited and near_next.
     A null text is empty.
     """
+    anchors = common_words(docs)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -112,12 +147,12 @@ def edited_fingerprints(docs: DataFrame, chain_words: int = CHAIN_WORDS) -> Data
             rows = []
             for id_, text, guest, range_ in zip(batch["doc_id"], batch["text"], batch["guest"], batch["range"]):
                 text = text or ""
-                marks = signatures(text.encode(), chain_words)
+                marks = signatures(text.encode(), chain_words, anchors)
                 if last is not None and last[0] == range_:
                     _, of, own, own_marks = last
                     half = len(own) // 2
                     edited = (own[: len(own) - half] + text[:half]).encode()
-                    edited_marks = signatures(edited, chain_words)
+                    edited_marks = signatures(edited, chain_words, anchors)
                     rows.append((
                         of, len(own), hashlib.sha256(edited).hexdigest(), printed(own_marks), printed(edited_marks),
                         likeness(own_marks, edited_marks), likeness(own_marks, marks),
