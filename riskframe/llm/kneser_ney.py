@@ -1,6 +1,7 @@
-"""Scoring texts by an interpolated modified Kneser-Ney model of word pairs.
+"""Scoring texts by an interpolated modified Kneser-Ney model of word triples.
 
-Spark counts words and pairs over the training texts.  The model is stored as sorted hash
+Each word is predicted from the two before it, backing off to the model of word pairs.
+Spark counts words, pairs and triples over the training texts.  The model is stored as sorted hash
 arrays in files of the shared folder, cut into shards by hash.  Workers map these files into
 memory and read only the pages that their texts touch, so a model may exceed a worker's memory.
 The shared folder must be mounted on all machines under the same path.
@@ -50,6 +51,8 @@ class Model(NamedTuple):
     high: tuple[float, ...]
     low: tuple[float, ...]
     unseen: float
+    pair_sizes: tuple[int, ...] = ()
+    top: tuple[float, ...] = ()
 
 
 def local_path(uri: str) -> str:
@@ -86,6 +89,18 @@ def pair_keys(words: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
     return (before.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)
 
 
+def triple_bits(pair_sizes: tuple[int, ...]) -> int:
+    """Low bits of a triple's key, which hold its last word; the number of its first pair stands above them.
+
+    Keys sort by pair, and each shard has whole pairs.
+    """
+    return 64 - max(sum(pair_sizes).bit_length(), len(pair_sizes).bit_length() - 1)
+
+
+def pairs_per_shard(pair_sizes: tuple[int, ...]) -> int:
+    return 1 << (64 - triple_bits(pair_sizes) - len(pair_sizes).bit_length() + 1)
+
+
 def shard_cuts(mixed: np.ndarray, shards: int) -> np.ndarray:
     """Where each shard begins in sorted mixed keys, and the end."""
     width = np.uint64(64 - shards.bit_length() + 1)
@@ -148,7 +163,7 @@ def write_array(path: str, values: np.ndarray) -> None:
 
 def write_counts(folder: str, shard: int, mixed: np.ndarray, counts: np.ndarray) -> None:
     write_array(f"{folder}/keys-{shard}.npy", mixed)
-    write_array(f"{folder}/counts-{shard}.npy", counts.astype(np.uint32 if counts.max() < 2**32 else np.uint64))
+    write_array(f"{folder}/counts-{shard}.npy", counts.astype(np.min_scalar_type(counts.max())))
 
 
 @lru_cache(maxsize=4096)
@@ -273,7 +288,86 @@ def train(texts: DataFrame, shards: int = SHARDS) -> Model:
     low = discounts(dict(enumerate(before.tolist())))
     freed = before[1] * low[1] + before[2] * low[2] + before[3:].sum() * low[3]
     high = discounts({1: ones, 2: twos, 3: threes, 4: fours})
-    return Model(folder, sizes, pair_shards, tokens, pairs, high, low, float(freed) / pairs / (distinct + 1))
+    pair_sizes = tuple(len(mapped(f"{folder}/pairs/keys-{s}.npy")) for s in range(pair_shards))
+    top = train_triples(raw, folder, sizes, pair_sizes)
+    return Model(folder, sizes, pair_shards, tokens, pairs, high, low, float(freed) / pairs / (distinct + 1), pair_sizes, top)
+
+
+def train_triples(raw: DataFrame, folder: str, sizes: tuple[int, ...], pair_sizes: tuple[int, ...]) -> tuple[float, ...]:
+    """Count and store the triples of ``raw`` (text), and how many words follow each pair once, twice and more often.
+
+    Returns the discounts.
+    """
+    os.makedirs(f"{folder}/triples")
+    distinct, shards, bits, width = sum(sizes), len(pair_sizes), triple_bits(pair_sizes), pairs_per_shard(pair_sizes)
+    if distinct >> bits:
+        raise ValueError("too many distinct words and pairs for 64-bit keys")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def triples() -> Iterator[np.ndarray]:
+            for keys, lengths in token_chunks(text for batch in batches for text in batch["text"]):
+                unique, turn = np.unique(keys, return_inverse=True)
+                words = word_numbers(folder, sizes, unique)[1][turn]
+                pairs, back = np.unique(pair_keys(words, lengths, distinct), return_inverse=True)
+                first = find(f"{folder}/pairs", shards, pairs, np.cumsum(pair_sizes) - pair_sizes)[1][back]
+                later = np.ones(len(words), dtype=bool)
+                later[np.cumsum(lengths) - lengths] = False  # the first word of a text has only its start before it
+                here = np.flatnonzero(later)
+                # Undone by the mixing of keys, so that they stay sorted by pair.
+                yield ((first[here - 1].astype(np.uint64) << np.uint64(bits)) | words[here].astype(np.uint64)) * UNMIX
+
+        yield from counted(triples(), shards)
+
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shard, rows in by_shard(batches):
+            keys, counts = added_up(rows)
+            write_counts(f"{folder}/triples", shard, keys, counts)
+            pair = (keys >> np.uint64(bits)).astype(np.int64) - shard * width
+            followers = [np.bincount(pair[np.minimum(counts, 3) == n], minlength=width) for n in (1, 2, 3)]
+            write_array(f"{folder}/triples/followers-{shard}.npy", np.stack(followers, axis=1).astype(np.min_scalar_type(np.max(followers))))
+            yield pd.DataFrame({str(n): [(counts == n).sum()] for n in (1, 2, 3, 4)})
+
+    dealt = raw.mapInPandas(count, COUNTS).repartition("shard").sortWithinPartitions("shard")
+    found = dealt.mapInPandas(store, "`1` long, `2` long, `3` long, `4` long").collect()  # a row per shard
+    return discounts({n: sum(r[n - 1] for r in found) for n in (1, 2, 3, 4)})
+
+
+def triple_scores(
+    model: Model, turn: np.ndarray, lengths: np.ndarray, back: np.ndarray, numbers: np.ndarray,
+    seen: np.ndarray, places: np.ndarray, lower: np.ndarray,
+) -> np.ndarray:
+    """Each token's log10 probability after the two before it.
+
+    ``turn`` and ``back`` give each token's word and pair; ``numbers`` are the words' stored numbers, and ``seen``, ``places``
+    and ``lower`` the pairs' counts, stored numbers and probabilities.
+    """
+    score = np.log10(lower)[back]
+    known = places[back] >= 0
+    later = np.ones(len(back), dtype=bool)
+    later[np.cumsum(lengths) - lengths] = False
+    here = np.flatnonzero(later & np.append(False, known[:-1]))
+    if not len(here):
+        return score
+    triples, example, again = np.unique(
+        back[here - 1].astype(np.int64) * len(numbers) + turn[here], return_index=True, return_inverse=True
+    )
+    example = here[example]
+    pair, word = back[example - 1], numbers[turn[example]]
+    counts = np.zeros(len(triples), dtype=np.int64)
+    stored = np.flatnonzero(word >= 0)
+    bits, width = triple_bits(model.pair_sizes), pairs_per_shard(model.pair_sizes)
+    keys = (places[pair[stored]].astype(np.uint64) << np.uint64(bits)) | word[stored].astype(np.uint64)
+    counts[stored] = find(f"{model.folder}/triples", model.shards, keys * UNMIX)[0]
+    mass = np.zeros(len(triples))
+    order = np.argsort(places[pair])
+    shards, starts = np.unique(places[pair][order] // width, return_index=True)
+    for shard, some in zip(shards, np.split(order, starts[1:])):
+        followers = mapped(f"{model.folder}/triples/followers-{shard}.npy")[places[pair[some]] - shard * width]
+        mass[some] = followers @ np.array(model.top[1:])
+    # Every pair but those that end a text is followed by one word each time.
+    upper = counts - np.array(model.top)[np.minimum(counts, 3)]
+    score[here] = np.log10((upper + mass * lower[back[example]]) / seen[pair])[again]
+    return score
 
 
 def word_stats(model: Model, numbers: np.ndarray) -> np.ndarray:
@@ -304,16 +398,18 @@ def scores(model: Model, keys: np.ndarray, lengths: np.ndarray) -> pd.DataFrame:
     first, second = (pairs >> np.uint64(32)).astype(int), (pairs & np.uint64(2**32 - 1)).astype(int)
     known = np.flatnonzero((numbers[first] >= 0) & (numbers[second] >= 0))
     stored = (numbers[first[known]].astype(np.uint64) << np.uint64(32)) | numbers[second[known]].astype(np.uint64)
-    seen = np.zeros(len(pairs), dtype=np.int64)
-    seen[known] = find(f"{model.folder}/pairs", model.shards, stored)[0]
+    seen, places = np.zeros(len(pairs), dtype=np.int64), np.full(len(pairs), -1)
+    if model.tokens:
+        starts = np.cumsum(model.pair_sizes) - model.pair_sizes
+        seen[known], places[known] = find(f"{model.folder}/pairs", model.shards, stored, starts)
     upper = (seen - np.array(model.high)[np.minimum(seen, 3)]) / np.maximum(total[first], 1)
-    score = np.log10(upper + mass[first] * lower[second])
+    score = triple_scores(model, turn, lengths, back, numbers, seen, places, upper + mass[first] * lower[second])
     starts = np.cumsum(lengths) - lengths
     return pd.DataFrame({
         "n_tokens": lengths,
         "n_known": np.add.reduceat((counts > 0)[turn].astype(np.int64), starts),
         "base_score": np.add.reduceat(base[turn], starts),
-        "score": np.add.reduceat(score[back], starts),
+        "score": np.add.reduceat(score, starts),
     })
 
 

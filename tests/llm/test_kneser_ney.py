@@ -24,13 +24,26 @@ def plain_model(texts):
     low = kneser_ney.discounts(Counter(before.values()))
     unseen = sum(low[min(n, 3)] for n in before.values()) / len(pairs) / (len(before) + 1)
 
-    def probability(a, b):
+    def after_one(a, b):
         lower = max(before[b] - low[min(before[b], 3)], 0) / len(pairs) + unseen
         if a not in follow:
             return lower
         n, total = pairs[a, b], sum(follow[a])
         return (n - high[min(n, 3)] + sum(high[min(n, 3)] for n in follow[a]) * lower) / total
 
+    triples = Counter(t for text in texts for own in [[None, *tokens(text)]] for t in zip(own, own[1:], own[2:]))
+    after = defaultdict(list)
+    for (a, b, _), n in triples.items():
+        after[a, b].append(n)
+    top = kneser_ney.discounts(Counter(triples.values()))
+
+    def probability(a, b, c):
+        """Of ``c`` after ``a`` and ``b``; a text's first word has ("", None) before it."""
+        if (a, b) not in after:
+            return after_one(b, c)
+        n, counts = triples[a, b, c], after[a, b]
+        return (n - top[min(n, 3)] + sum(top[min(n, 3)] for n in counts) * after_one(b, c)) / sum(counts)
+
     return probability
 
 
@@ -55,7 +68,7 @@ def test_scores_match_plain_formulas(spark, texts, monkeypatch):
         assert r.held_out == (zlib.crc32(str(k).encode()) % 10 == 0)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), size)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.1) / (size + 0.1 * (len(counts) + 1))) for w in own), rel_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(probability(a, b)) for a, b in zip([None, *own], own)), rel_tol=1e-9)
+        assert math.isclose(r.score, sum(math.log10(probability(*t)) for t in zip(["", None, *own], [None, *own], own)), rel_tol=1e-9)
 
 
 def test_probabilities_add_up_to_one(texts):
@@ -63,7 +76,8 @@ def test_probabilities_add_up_to_one(texts):
     words = {w for t in training for w in tokens(t)}
     probability = plain_model(training)
     for a in (None, b"w1", b"w50", b"unheard"):
-        assert math.isclose(sum(probability(a, w) for w in [*words, b"unheard"]), 1.0)
+        for before in ("", None, b"w1", b"w2"):
+            assert math.isclose(sum(probability(before, a, w) for w in [*words, b"unheard"]), 1.0)
 
 
 def test_held_out_text_is_more_likely_than_by_words_alone(spark):
@@ -75,6 +89,20 @@ def test_held_out_text_is_more_likely_than_by_words_alone(spark):
     assert len(held) and np.mean(held.score) > np.mean(held.base_score) * 0.5
 
 
+def test_two_words_before_count(spark):
+    """Made-up sentences in which two words settle the next and one word does not."""
+    rng = random.Random(10)
+    docs = []
+    for i in range(400):
+        own = [rng.randrange(15), rng.randrange(15)]
+        while len(own) < 30:
+            own.append((own[-1] + own[-2]) % 15)
+        docs.append((i, " ".join(f"w{n}" for n in own)))
+    rows = kneser_ney.scored_documents(spark.createDataFrame(docs, "doc_id long, text string")).toPandas()
+    held = rows[rows.held_out]
+    assert len(held) and np.mean(held.score) > np.mean(held.base_score) * 0.4
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(None, "a b")], "doc_id long, text string")
     row = kneser_ney.scored_documents(docs).first()
