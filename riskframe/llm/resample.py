@@ -23,6 +23,8 @@ BUCKETS = 10_000
 #: At most so many labelled documents, chosen by hash, describe the target text.
 MAX_TARGET_DOCS = 50_000
 SEED = 11
+#: Labels of the target text.
+TARGET = "quality = 1 AND coalesce(toxic, 0) = 0"
 #: Fixed-point steps per unit of priority, so that the cut is exact.
 STEPS = 1 << 20
 #: Words hashed at once, which bounds memory on very long texts.
@@ -96,11 +98,11 @@ def sampled(docs: DataFrame, labels: DataFrame, share: float | None = None, seed
     """The documents drawn from ``docs`` (doc_id, text): doc_id, log_weight, priority.
 
     ``labels`` has doc_id, quality and toxic (0 or 1); good, non-toxic documents are the target.
-    ``share`` of all rows is drawn, by default the share of good documents among the
+    ``share`` of all rows is drawn, by default the share of target documents among the
     labelled ones, or everything if none is labelled.  Null and empty texts weigh 0.  Rows that
     tie at the cut, such as repeated rows, all stay.
     """
-    target = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    target = labels.filter(TARGET).select("doc_id").distinct()
     target = target.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(MAX_TARGET_DOCS)
     ratios = log_ratios(docs, target)
 
@@ -114,7 +116,7 @@ def sampled(docs: DataFrame, labels: DataFrame, share: float | None = None, seed
     )
     scored = staged(scored, "importance")
     if share is None:
-        share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
+        share = labels.agg(F.avg(F.expr(TARGET).cast("int"))).first()[0]
     rows = scored.count()
     cut = kth_largest(scored, "step", max(1, round(rows * (1.0 if share is None else share))))
     return scored.filter(F.col("step") >= F.lit(cut)).select(

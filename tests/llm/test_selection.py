@@ -32,6 +32,23 @@ def test_sampler_separates_held_out_junk(spark):
     assert stage.columns == docs.columns and {r.doc_id for r in stage.collect()} == kept
 
 
+def test_toxic_documents_go_and_short_clean_ones_stay(spark):
+    """Made-up texts: long and short clean ones, and well-written ones labelled toxic; half of each is held out."""
+    rng = random.Random(6)
+
+    def text(words, n):
+        return " ".join(rng.choice(words.split()) for _ in range(n))
+
+    clean = [text("the cat sat on a mat and", 30 if i < 100 else 8) for i in range(140)]
+    toxic = [text("you vile rotten lot should all go away", 30) for _ in range(60)]
+    rows = list(enumerate(clean + toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i >= 140)) for i, _ in rows if i % 2], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in resample.sampled(docs, labels).collect()}
+    assert len(kept) == 140
+    assert len(kept & set(range(100, 140, 2))) >= 18 and len(kept & set(range(140, 200, 2))) <= 3
+
+
 def test_sampler_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
