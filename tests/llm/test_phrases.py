@@ -71,7 +71,7 @@ def test_colliding_fingerprints_do_not_change_counts(monkeypatch):
 
     def counts():
         found = pd.concat(phrases.read_phrases(iter([batch(made_up(random.Random(4), 60))]), 3, every))
-        return found.groupby(["lang", "words", "phrase"], dropna=False)["count"].sum().to_dict()
+        return found.fillna({"phrase": ""}).groupby(["lang", "words", "phrase"])["count"].sum().to_dict()
 
     exact = counts()
     mixed = phrases.mixed
