@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field texts that stand for a missing value in CSV files.
-NA_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
-             "NULL", "NaN", "None", "n/a", "nan", "null"]
+# Field texts that stand for a missing value in uploads.
+UPLOAD_NA_TOKENS = ["NULL", "null", "NA", "N/A", "n/a", "nan", "NaN", "None", "#N/A", "<NA>"]
+# Those of exported history files, which come from tools with more spellings.
+EXPORT_NA_TOKENS = [*UPLOAD_NA_TOKENS, "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"]
 
 # YYYY-MM-DD, ' ' or 'T', HH:MM:SS, up to six fraction digits, then Z or +HH:MM / -HH:MM.
 _TIME_RE = (r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?"
@@ -21,9 +22,9 @@ _NUMBER_RE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _INTEGER_RE = r"^[+-]?\d+$"
 
 
-def null_token(c: Column) -> Column:
-    """An empty field or an NA token becomes null; other text is kept as written."""
-    return F.when((c == "") | c.isin(NA_TOKENS), F.lit(None).cast("string")).otherwise(c)
+def null_token(c: Column, tokens: list[str]) -> Column:
+    """An empty field or one of ``tokens`` becomes null; other text is kept as written."""
+    return F.when((c == "") | c.isin(tokens), F.lit(None).cast("string")).otherwise(c)
 
 
 def parse_utc_timestamp(c: Column) -> Column:

@@ -8,7 +8,7 @@ Scale notes.  One account may hold a large share of all rows, so no family
 sorts a user's raw rows inside one task:
 
 * plain aggregates (counts, sums, moments, modes) aggregate partially on the
-  map side, and distinct cards and holders are counted per (user, value) first;
+  map side, and distinct cards and holders are counted by (user, value) first;
 * the first five and last twenty rows come from ``row_number() <= k``,
   which Spark plans as a partial per-group limit before the shuffle;
 * change counts sort (user, day) blocks and then compare neighbouring blocks,
@@ -27,6 +27,7 @@ from riskframe import schemas
 from riskframe.functions import cleaning as C
 from riskframe.operators.clean import clean_transactions, clean_users
 from riskframe.operators.joins import attach_user_attributes
+from riskframe.session import stored
 
 US = 1_000_000
 DAY = 86_400
@@ -68,14 +69,10 @@ def _event_order() -> list[Column]:
 # Aggregates over all of a user's rows (no user attributes needed)
 # ---------------------------------------------------------------------------
 
-def log_aggregates(tx: DataFrame) -> DataFrame:
-    """Counts, amounts, distinct values, modes and time range per user.
-
-    Cards and holders can be many for one user, so Spark counts them in two steps,
-    by (user, value) and then by user.  Error groups and the modes have few values.
-    """
+def plain_aggregates() -> list[Column]:
+    """Counts, amounts, error groups, modes and time range; none of these grows with a user's rows."""
     ts = C.micros(F.col("timestamp_tr"))
-    return tx.groupBy("id_user").agg(
+    return [
         F.count(F.lit(1)).alias("transaction_number"),
         F.sum("is_success").cast("long").alias("success_count"),
         F.sum("is_fail").cast("long").alias("fail_count"),
@@ -84,8 +81,6 @@ def log_aggregates(tx: DataFrame) -> DataFrame:
         F.stddev_samp("amount").alias("amount_std"),
         F.min("amount").alias("amount_min"),
         F.max("amount").alias("amount_max"),
-        F.count_distinct("card_mask_hash").alias("unique_card_mask_hash_count"),
-        F.count_distinct("card_holder_norm").alias("unique_card_holder_norm_count"),
         _distinct(F.col("error_group")).alias("unique_error_group_count"),
         F.avg(C.flag(F.col("card_country") == F.col("payment_country"))).alias(
             "card_vs_payment_country_match_rate"
@@ -97,23 +92,54 @@ def log_aggregates(tx: DataFrame) -> DataFrame:
         F.min(ts).alias("first_ts_us"),
         F.max(ts).alias("last_ts_us"),
         F.count(ts).alias("n_timed"),
+    ]
+
+
+def log_aggregates(tx: DataFrame) -> DataFrame:
+    """The :func:`plain_aggregates` of each user."""
+    return tx.groupBy("id_user").agg(*plain_aggregates())
+
+
+DISTINCT_SOURCES = (
+    ("card_mask_hash", "unique_card_mask_hash_count"),
+    ("card_holder_norm", "unique_card_holder_norm_count"),
+)
+
+
+def distinct_aggregates(values: DataFrame) -> DataFrame:
+    """Numbers of distinct cards and holders per user, from rows of (id_user, source, value).
+
+    A user can have any number of them, so they are counted in two steps: by value, then by user.
+    """
+    single = values.groupBy("id_user", "source", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return single.groupBy("id_user").agg(
+        *[F.count_if(F.col("source") == i).alias(name) for i, (_, name) in enumerate(DISTINCT_SOURCES)]
     )
 
 
+def distinct_values(tx: DataFrame) -> DataFrame:
+    """Each row's card and holder as (id_user, source, value)."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("source"), F.col(c).alias("value")) for i, (c, _) in enumerate(DISTINCT_SOURCES)])
+    return tx.select("id_user", F.inline(pairs))
+
+
 # ---------------------------------------------------------------------------
 # Aggregates relative to the user's registration row
 # ---------------------------------------------------------------------------
 
-def registration_aggregates(tx: DataFrame, users: DataFrame) -> DataFrame:
+REGISTRATION_INPUTS = ["id_user", "tx_id", "timestamp_tr", "card_country", "payment_country", "is_fail", "is_fraud_error"]
+
+
+def registration_aggregates(tx: DataFrame, users: DataFrame, others: tuple[str, ...] = (),
+                            more: tuple[Column, ...] = ()) -> DataFrame:
     """Country agreement with the registration country and first-hour activity.
 
     Needs the user's registration time and country on every row, so this is
-    the one family that joins the log to the user table row by row.
+    the one family that joins the log to the user table row by row.  ``more``
+    aggregates over the columns ``others`` are taken along in the same pass.
     """
-    rows = tx.select("id_user", "tx_id", "timestamp_tr", "card_country", "payment_country",
-                     "is_fail", "is_fraud_error")
     profile = users.select("id_user", "timestamp_reg", "reg_country")
-    enriched = attach_user_attributes(rows, profile)
+    enriched = attach_user_attributes(tx.select(*REGISTRATION_INPUTS, *others), profile)
     early = C.seconds_between(F.col("timestamp_tr"), F.col("timestamp_reg")) <= FIRST_SESSION_SECONDS
     early = F.coalesce(early, F.lit(False))
     return enriched.groupBy("id_user").agg(
@@ -128,6 +154,7 @@ def registration_aggregates(tx: DataFrame, users: DataFrame) -> DataFrame:
         F.sum(F.when(early, F.col("is_fraud_error")).otherwise(0)).cast("long").alias(
             "fs_early_fraud"
         ),
+        *more,
     )
 
 
@@ -235,40 +262,96 @@ CHANGE_SOURCES = (
 )
 
 
-def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, block_seconds: int = DAY,
-                      untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
-    """How often each value differs from the previous row's in event order.
+BLOCK = ["id_user", "_untimed", "_block"]
 
-    Changes inside a block of :func:`event_blocks` come from a window over the block;
-    changes across blocks compare each block's first value with the last one of the
-    user's previous block.
-    """
-    cols = [s for s, _ in sources]
-    keys = ["id_user", "_untimed", "_block"]
-    inside = Window.partitionBy(*keys).orderBy("timestamp_tr", "tx_id")
-    rows = event_blocks(tx.select("id_user", "tx_id", "timestamp_tr", *cols), block_seconds, untimed_block)
-    rows = rows.withColumns({f"chg_{c}": F.coalesce((F.lag(c).over(inside) != F.col(c)).cast("int"), F.lit(0))
+
+def with_changes(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Mark where a value differs from the previous row's in the same block."""
+    inside = Window.partitionBy(*BLOCK).orderBy("timestamp_tr", "tx_id")
+    return rows.withColumns({f"chg_{c}": F.coalesce((F.lag(c).over(inside) != F.col(c)).cast("int"), F.lit(0))
                              for c in cols})
+
+
+def change_summary(cols: list[str]) -> list[Column]:
+    """Per block: the changes inside it, and its first and last values."""
     order = F.struct("timestamp_tr", "tx_id")
-    blocks = rows.groupBy(*keys).agg(
+    return [
         *[F.sum(f"chg_{c}").alias(f"inner_{c}") for c in cols],
         *[F.min_by(c, order).alias(f"first_{c}") for c in cols],
         *[F.max_by(c, order).alias(f"last_{c}") for c in cols],
-    )
+    ]
+
+
+def total_changes(blocks: DataFrame, sources=CHANGE_SOURCES) -> DataFrame:
+    """Changes per user: those inside blocks, and those between one block's last value and the next one's first."""
     across = Window.partitionBy("id_user").orderBy("_untimed", "_block")
     blocks = blocks.select("id_user", *[
         (F.col(f"inner_{c}")
          + F.coalesce((F.lag(f"last_{c}").over(across) != F.col(f"first_{c}")).cast("int"), F.lit(0))).alias(c)
-        for c in cols
+        for c, _ in sources
     ])
     return blocks.groupBy("id_user").agg(*[F.sum(c).cast("long").alias(name) for c, name in sources])
 
 
+def change_aggregates(tx: DataFrame, sources=CHANGE_SOURCES, block_seconds: int = DAY,
+                      untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
+    """How often each value differs from the previous row's in event order."""
+    cols = [s for s, _ in sources]
+    rows = event_blocks(tx.select("id_user", "tx_id", "timestamp_tr", *cols), block_seconds, untimed_block)
+    return total_changes(with_changes(rows, cols).groupBy(*BLOCK).agg(*change_summary(cols)), sources)
+
+
+EVENT_COLUMNS = ["tx_id", "timestamp_tr", "is_fail", "is_success", "is_fraud_error", "card_mask_hash", "card_holder_norm",
+                 "transaction_type", "payment_country"]
+
+
+def day_summaries(tx: DataFrame, block_seconds: int = DAY, untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
+    """One row per user and day with what the order-dependent features need, from one pass over the log.
+
+    It holds the changes inside the day, its first and last values, its ``head`` and ``tail`` (at most 5
+    and 20 rows) and its different cards and holders (``values``).  The first and last rows of a
+    user's whole history are among the heads and tails of the days.
+    """
+    cols = [s for s, _ in CHANGE_SOURCES]
+    rows = with_changes(event_blocks(tx.select("id_user", *EVENT_COLUMNS), block_seconds, untimed_block), cols)
+    whole = Window.partitionBy(*BLOCK)
+    position = F.row_number().over(whole.orderBy("timestamp_tr", "tx_id"))
+    rows = rows.withColumns({"_position": position, "_size": F.count(F.lit(1)).over(whole)})
+    event = F.struct(*EVENT_COLUMNS)
+    value = lambda i, c: F.collect_set(F.struct(F.lit(i).alias("source"), F.col(c).alias("value")))
+    return rows.groupBy(*BLOCK).agg(
+        *change_summary(cols),
+        F.collect_list(F.when(F.col("_position") <= FIRST_SESSION_ROWS, event)).alias("head"),
+        F.collect_list(F.when(F.col("_position") > F.col("_size") - max(LAST_N_SIZES), event)).alias("tail"),
+        F.concat(*[value(i, c) for i, (c, _) in enumerate(DISTINCT_SOURCES)]).alias("values"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Rolling-window peaks
 # ---------------------------------------------------------------------------
 
+CARD_DAY = ["id_user", "card_mask_hash", "_block"]
+
+
+def card_seconds(tx: DataFrame, block_seconds: int = DAY) -> DataFrame:
+    """Failed payments per user, card and second; rows without a time are left out."""
+    sec = F.unix_seconds("timestamp_tr")
+    return (
+        tx.filter(F.col("timestamp_tr").isNotNull())
+        .select("id_user", "card_mask_hash", F.floor(sec / block_seconds).alias("_block"), sec.alias("sec"), "is_fail")
+        .repartition(*CARD_DAY)
+        .groupBy(*CARD_DAY, "sec")
+        .agg(F.sum("is_fail").cast("long").alias("fails"))
+    )
+
+
 def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS, block_seconds: int = DAY) -> DataFrame:
+    """The :func:`peaks` of each user of the log."""
+    return peaks(card_seconds(tx, block_seconds), windows, block_seconds)
+
+
+def peaks(per_sec: DataFrame, windows=PEAK_WINDOWS, block_seconds: int = DAY) -> DataFrame:
     """Most fails and most distinct cards in any trailing window, per user.
 
     For a window of ``w`` seconds, a row at second ``s`` is counted at every
@@ -282,15 +365,6 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS, block_seconds: int = DA
     for the day's first one in the summary of the card's previous day.
     Users without timed rows are absent here.
     """
-    sec = F.unix_seconds("timestamp_tr")
-    day = ["id_user", "card_mask_hash", "_block"]
-    per_sec = (
-        tx.filter(F.col("timestamp_tr").isNotNull())
-        .select("id_user", "card_mask_hash", F.floor(sec / block_seconds).alias("_block"), sec.alias("sec"), "is_fail")
-        .repartition(*day)
-        .groupBy(*day, "sec")
-        .agg(F.sum("is_fail").cast("long").alias("fails"))
-    )
     names = [f"{kind}_{n}" for kind in "fc" for n, _ in windows]
 
     def event(at, **deltas):
@@ -303,7 +377,7 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS, block_seconds: int = DA
         starts = event(at, **{f"c_{n}": F.coalesce(gap > w, F.lit(True)).cast("long") for n, w in windows})
         return [starts] + [event(previous + w + 1, **{f"c_{n}": -(gap > w).cast("long")}) for n, w in windows]
 
-    within = Window.partitionBy(*day).orderBy("sec")
+    within = Window.partitionBy(*CARD_DAY).orderBy("sec")
     seen = per_sec.withColumn("previous", F.lag("sec").over(within))
     fails = [event(F.col("sec"), **{f"f_{n}": F.col("fails") for n, _ in windows})]
     fails += [event(F.col("sec") + w + 1, **{f"f_{n}": -F.col("fails")}) for n, w in windows]
@@ -311,7 +385,7 @@ def peak_aggregates(tx: DataFrame, windows=PEAK_WINDOWS, block_seconds: int = DA
     inside = seen.select("id_user", F.explode(F.concat(F.array(*fails), F.coalesce(later, F.array()))).alias("e"))
 
     by_card = Window.partitionBy("id_user", "card_mask_hash").orderBy("_block")
-    days = per_sec.groupBy(*day).agg(F.min("sec").alias("first"), F.max("sec").alias("last")).withColumns(
+    days = per_sec.groupBy(*CARD_DAY).agg(F.min("sec").alias("first"), F.max("sec").alias("last")).withColumns(
         {"previous": F.lag("last").over(by_card), "is_last": F.lead("last").over(by_card).isNull().cast("long")}
     )
     ends = [event(F.col("last") + w + 1, **{f"c_{n}": -F.col("is_last")}) for n, w in windows]
@@ -497,7 +571,8 @@ def amount_stats(tx: DataFrame) -> DataFrame:
 
 
 def distinct_counts(tx: DataFrame) -> DataFrame:
-    df = ratio_columns(log_aggregates(tx))
+    groups = tx.groupBy("id_user").agg(_distinct(F.col("error_group")).alias("unique_error_group_count"))
+    df = ratio_columns(groups.join(distinct_aggregates(distinct_values(tx)), "id_user"))
     return sanitize(
         df.select("id_user", *schemas.DISTINCT_COLUMNS, "holder_per_card_ratio", "card_per_holder_ratio")
     )
@@ -542,7 +617,7 @@ def pressure_ratios(tx: DataFrame, users: DataFrame) -> DataFrame:
         "id_user", "reg_vs_card_country_match_rate", "reg_vs_payment_country_match_rate"
     )
     df = contradiction_column(base.join(reg, "id_user")).join(change_aggregates(tx), "id_user")
-    df = pressure_columns(df)
+    df = pressure_columns(df.join(distinct_aggregates(distinct_values(tx)), "id_user"))
     return sanitize(
         df.select(
             "id_user",
@@ -571,20 +646,21 @@ def user_features(tx: DataFrame, users: DataFrame) -> DataFrame:
     """The feature table: one row per user with a transaction, 73 columns.
 
     ``tx`` and ``users`` are cleaned (:func:`prepare_transactions`,
-    :func:`prepare_users`).  Every family aggregates to one row per user,
-    hash-partitioned by ``id_user``, so the joins that assemble them line up
-    without re-shuffling the log.
+    :func:`prepare_users`).  The log is read three times, whatever the number of features: once joined with
+    the user table for all plain aggregates, once for the :func:`day_summaries`, and once for the
+    :func:`card_seconds` behind the rolling peaks.  The last two are stored, as several features read them.
     """
-    base = log_aggregates(tx)
-    reg = registration_aggregates(tx, users)
-    df = base.join(reg, "id_user")
+    others = ("amount", "error_group", "transaction_type", "is_success")
+    df = registration_aggregates(tx, users, others, tuple(plain_aggregates()))
+    days = stored(day_summaries(tx), "day-summaries")
+    df = df.join(distinct_aggregates(days.select("id_user", F.inline("values"))), "id_user")
     df = timing_columns(outcome_columns(df), users)
     df = ratio_columns(contradiction_column(df))
-    df = df.join(change_aggregates(tx), "id_user")
+    df = df.join(total_changes(days), "id_user")
     df = pressure_columns(df)
-    df = first_session_columns(df, first_session_extra(tx, users))
-    df = df.join(last_n_aggregates(tx), "id_user")
-    df = fill_peaks(df.join(peak_aggregates(tx), "id_user", "left"))
+    df = first_session_columns(df, first_session_extra(days.select("id_user", F.inline("head")), users))
+    df = df.join(last_n_aggregates(days.select("id_user", F.inline("tail"))), "id_user")
+    df = fill_peaks(df.join(peaks(stored(card_seconds(tx), "card-seconds")), "id_user", "left"))
     df = profile_columns(df, users)
     return sanitize(df.select(*schemas.FEATURE_COLUMNS))
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Used only when the session names no shared checkpoint folder (local runs and tests).
 LOCAL_FALLBACK = os.path.join(tempfile.gettempdir(), "riskframe-shared")
@@ -43,3 +43,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/riskframe-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: worked out once for several readers, and safe from lost executors."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

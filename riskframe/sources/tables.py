@@ -52,7 +52,7 @@ def _read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
         if f.name not in raw.columns:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
-        c = parsing.null_token(F.col(f.name))
+        c = parsing.null_token(F.col(f.name), parsing.EXPORT_NA_TOKENS)
         if f.dataType.typeName() == "timestamp":
             c = parsing.parse_utc_timestamp(c)
         elif f.dataType.typeName() in ("long", "integer"):

@@ -75,7 +75,7 @@ def parse_fields(line: Column) -> Column:
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:
-    v = parsing.null_token(value)
+    v = parsing.null_token(value, parsing.UPLOAD_NA_TOKENS)
     if isinstance(dtype, T.LongType):
         return parsing.parse_integer(v)
     if isinstance(dtype, T.TimestampType):

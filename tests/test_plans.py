@@ -31,3 +31,13 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = plan_text(FE.peak_aggregates(tx))
     scan = [ln for ln in plan.split("\n") if "FileScan parquet" in ln][0]
     assert "card_holder" not in scan and "amount" not in scan and "ingested_at" not in scan
+
+
+def test_feature_table_reads_the_log_three_times(spark, data_root, monkeypatch):
+    """Counted over the final plan and the plans of the two stored tables."""
+    plans = []
+    store = FE.stored
+    monkeypatch.setattr(FE, "stored", lambda df, name: plans.append(plan_text(df)) or store(df, name))
+    plans.append(plan_text(J.user_features(spark, os.path.join(data_root, "sf0.001"))))
+    assert sum(plan.count("payment_tx.parquet") for plan in plans) == 3
+    assert not any("Expand" in plan for plan in plans)

@@ -137,3 +137,11 @@ def test_upsert_keeps_labels(spark):
     new = spark.createDataFrame([("f", 2, i, None, "b", None, None, "new") for i in (1, 2)], "file_name string, line_no long, " + users)
     got = {r.id_user: (r.email, r.is_fraud) for r in U.upsert_users(current, new).collect()}
     assert got == {1: ("new", 1), 2: ("new", None)}
+
+
+def test_only_listed_missing_texts_become_null(spark, tmp_path):
+    """Spellings of a missing value that uploads do not use are kept as written (made-up rows)."""
+    kept = ["#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"]
+    rows = [("a", 1, "id_user,email")] + [("a", i + 2, f"{i},{text}") for i, text in enumerate([*kept, "n/a", "NaN"])]
+    got = load(spark, str(tmp_path / "t"), rows)
+    assert [got[i].email for i in range(10)] == [*kept, None, None]
