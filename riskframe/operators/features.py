@@ -642,6 +642,20 @@ def peak_distinct_cards(tx: DataFrame, users_with_tx: DataFrame) -> DataFrame:
     return df.select("id_user", "max_unique_cards_in_1h", "max_unique_cards_in_6h", "max_unique_cards_in_24h")
 
 
+def assembled(plain: DataFrame, days: DataFrame, peak: DataFrame, users: DataFrame) -> DataFrame:
+    """The feature table from each user's plain aggregates, day summaries and rolling peaks."""
+    df = plain.join(distinct_aggregates(days.select("id_user", F.inline("values"))), "id_user")
+    df = timing_columns(outcome_columns(df), users)
+    df = ratio_columns(contradiction_column(df))
+    df = df.join(total_changes(days), "id_user")
+    df = pressure_columns(df)
+    df = first_session_columns(df, first_session_extra(days.select("id_user", F.inline("head")), users))
+    df = df.join(last_n_aggregates(days.select("id_user", F.inline("tail"))), "id_user")
+    df = fill_peaks(df.join(peak, "id_user", "left"))
+    df = profile_columns(df, users)
+    return sanitize(df.select(*schemas.FEATURE_COLUMNS))
+
+
 def user_features(tx: DataFrame, users: DataFrame) -> DataFrame:
     """The feature table: one row per user with a transaction, 73 columns.
 
@@ -651,18 +665,9 @@ def user_features(tx: DataFrame, users: DataFrame) -> DataFrame:
     :func:`card_seconds` behind the rolling peaks.  The last two are stored, as several features read them.
     """
     others = ("amount", "error_group", "transaction_type", "is_success")
-    df = registration_aggregates(tx, users, others, tuple(plain_aggregates()))
+    plain = registration_aggregates(tx, users, others, tuple(plain_aggregates()))
     days = stored(day_summaries(tx), "day-summaries")
-    df = df.join(distinct_aggregates(days.select("id_user", F.inline("values"))), "id_user")
-    df = timing_columns(outcome_columns(df), users)
-    df = ratio_columns(contradiction_column(df))
-    df = df.join(total_changes(days), "id_user")
-    df = pressure_columns(df)
-    df = first_session_columns(df, first_session_extra(days.select("id_user", F.inline("head")), users))
-    df = df.join(last_n_aggregates(days.select("id_user", F.inline("tail"))), "id_user")
-    df = fill_peaks(df.join(peaks(stored(card_seconds(tx), "card-seconds")), "id_user", "left"))
-    df = profile_columns(df, users)
-    return sanitize(df.select(*schemas.FEATURE_COLUMNS))
+    return assembled(plain, days, peaks(stored(card_seconds(tx), "card-seconds")), users)
 
 
 def build_user_features(tx_raw: DataFrame, users_raw: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe import schemas
+from riskframe.operators import refresh as R
 from riskframe.plans import feature_jobs as FJ
 from riskframe.plans import ingest_jobs as IJ
 from riskframe.plans import stream_jobs as SJ
@@ -99,7 +100,30 @@ def test_stream_features_over_several_batches(spark, sf, tmp_path):
     tx.repartitionByRange(4, "ingested_at").write.parquet(str(data / "payment_tx.parquet"))
     spark.read.parquet(os.path.join(sf, "app_users.parquet")).write.parquet(str(data / "app_users.parquet"))
     out = str(tmp_path / "feat")
-    got = S.stream_user_features(spark, str(data), out)
+    got = S.stream_user_features(spark, str(data), out, max_files=1)
     batches = spark.read.parquet(f"{out}/log").select("batch").distinct().count()
     assert batches == 4
     assert_same(got, FJ.user_features(spark, sf).toPandas(), key=["id_user"])
+
+
+def test_refresh_reads_and_writes_only_its_users(spark, sf, tmp_path):
+    """A later batch, with rows for old days too, changes its users' rows alone, and needs no other user's data."""
+    store = str(tmp_path / "store")
+    log = spark.read.parquet(os.path.join(sf, "payment_tx.parquet"))
+    users = spark.read.parquet(os.path.join(sf, "app_users.parquet"))
+    some = [r.id_user for r in log.filter("id_user is not null").groupBy("id_user").count().filter("count > 5")
+            .orderBy("id_user").limit(3).collect()]
+    late = F.col("id_user").isin(some) & (F.col("tx_id") % 2 == 0)
+    R.refresh(store, log.filter(~F.coalesce(late, F.lit(False))), 0, users)
+    buckets = {r.b for r in spark.createDataFrame([(u,) for u in some], "id_user long").select(R.user_bucket().alias("b")).collect()}
+    for b in set(range(R.USER_BUCKETS)) - buckets:
+        for part in ("log", "days"):
+            folder = f"{store}/{part}/batch=0/bucket={b}"
+            for name in os.listdir(folder) if os.path.isdir(folder) else ():
+                with open(f"{folder}/{name}", "wb") as file:
+                    file.write(b"unreadable")
+    changed = R.refresh(store, log.filter(late), 1, users)
+    assert sorted(r.id_user for r in changed.collect()) == some
+    assert_same(R.current_features(spark, store), FJ.user_features(spark, sf).toPandas(), key=["id_user"])
+    again = R.refresh(store, log.filter(late), 1, users)
+    assert again.count() == len(some)
