@@ -30,7 +30,7 @@ _WS_CLASS = (
 # runs of white space.
 _NOT_NAME_CHAR = rf"[^a-z0-9{_WS_CLASS}]"
 _TITLE_OR_LETTER = r"\b(?:mr|mrs|ms|miss|dr|[a-z])\b"
-_SPACE_RUN = rf"[{_WS_CLASS}]+"
+SPACE_RUN = rf"[{_WS_CLASS}]+"
 
 # Decline-text rules: the first rule whose text is contained names the group.
 ERROR_RULES = [
@@ -70,7 +70,7 @@ def normalize_holder(cleaned_holder: Column) -> Column:
     s = F.lower(cleaned_holder)
     s = F.regexp_replace(s, _NOT_NAME_CHAR, " ")
     s = F.regexp_replace(s, _TITLE_OR_LETTER, " ")
-    s = strip_edges(F.regexp_replace(s, _SPACE_RUN, " "))
+    s = strip_edges(F.regexp_replace(s, SPACE_RUN, " "))
     return F.coalesce(F.nullif(s, F.lit("")), F.lit(MISSING))
 
 

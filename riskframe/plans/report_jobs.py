@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import clean, graph, reports
+from riskframe.operators import clean, countries, episodes, exposure, graph, reports
 from riskframe.session import checkpoint_dir, ensure_utc
 from riskframe.sources.tables import load_transactions, load_users
 
@@ -99,3 +99,30 @@ def card_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_velocity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed attempts per distinct card by payment country and hour (card-testing signal)."""
     return reports.card_velocity_by_country(clean.clean_transactions(_tx(spark, data_dir)))
+
+
+def _single_tx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned transactions, each counted once."""
+    return clean.clean_transactions(clean.dedupe_transactions(_tx(spark, data_dir)))
+
+
+def decline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per decline reason: how many failed payments a success followed within a day, and how soon."""
+    return episodes.decline_recovery(_single_tx(spark, data_dir))
+
+
+def card_testing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes in which a user tries three or more cards in quick succession, with what got through."""
+    return episodes.card_testing_episodes(_single_tx(spark, data_dir))
+
+
+def linked_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: other users on the same cards, and how many of them are known frauds."""
+    return exposure.linked_fraud_exposure(
+        clean.clean_transactions(_tx(spark, data_dir)), clean.clean_users(_users(spark, data_dir)))
+
+
+def country_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country spelling in use, mapped to one name per country."""
+    return countries.country_spelling_map(
+        clean.clean_transactions(_tx(spark, data_dir)), clean.clean_users(_users(spark, data_dir)))
