@@ -73,6 +73,8 @@ def test_fail_spikes_resume_and_survive_a_future_date(spark, tmp_path):
     assert sorted((r.id_user, r.fail_count, r.n_cards) for r in both) == [(1, 3, 2), (3, 3, 1)]
     alerts = spark.read.parquet(f"{out}/alerts").collect()
     assert sorted(r.id_user for r in alerts) == [1, 3]
+    state = spark.read.format("statestore").option("stateVarName", "counts").load(f"{out}/_checkpoint")
+    assert [r.key.id_user for r in state.collect()] == [2, 3]  # the future-dated payment and the last one
 
 
 def test_stream_uploads_equal_batch_load(spark, sf, tmp_path):
