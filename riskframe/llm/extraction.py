@@ -39,6 +39,11 @@ DROPPED_NAMES = frozenset(
     "breadcrumbs sidebar footer masthead cookie cookies consent notice notices alert popup modal newsletter subscribe "
     "share sharing social related recommended comment comments disqus respond replies".split()
 )
+#: Reader comments may hold articles of their own; elements with the other names are kept if they hold the page's only article.
+COMMENT_NAMES = frozenset("comment comments disqus respond replies".split())
+#: Names such as ``has-sidebar`` or ``comments-open`` tell the state of a page, not what an element is.
+STATE_BEGINNINGS = frozenset("has no not with without is hide show".split())
+STATE_ENDINGS = frozenset("open closed enabled disabled on off active visible hidden".split())
 #: Open elements that a new one of the key closes, up to the nearest of the stopping elements.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -46,21 +51,36 @@ STOPS = frozenset("ul ol dl table article main section div body td th".split())
 _NAME = re.compile(r"[a-z]+")
 
 
+def boilerplate_names(names: str) -> set[str]:
+    """The words among class and id names that mark an element as boilerplate."""
+    found = set()
+    for name in names.split():
+        words = _NAME.findall(name)
+        if len(words) < 2 or (words[0] not in STATE_BEGINNINGS and words[-1] not in STATE_ENDINGS):
+            found |= DROPPED_NAMES.intersection(words)
+    return found
+
+
 class PageText(HTMLParser):
     """Text blocks of a page; ``template`` holds the subtree hashes to delete.
 
-    ``seen`` collects the hashes of subtrees with text outside articles, ``inside`` those in articles, in order.
+    ``spared`` holds the numbers of start tags whose names do not count.  ``seen`` collects the hashes of subtrees with text outside articles, ``inside`` those in articles, in order.
     """
 
-    def __init__(self, template: Iterable[int] = ()) -> None:
+    def __init__(self, template: Iterable[int] = (), spared: Iterable[int] = ()) -> None:
         super().__init__(convert_charrefs=True)
         self.template = frozenset(template)
+        self.spared = frozenset(spared)
+        self.tags = 0
+        self.wrapped: tuple[int, ...] = ()  # the start tags for whose names the first article was lost
+        self.has_article = False
         self.seen: set[int] = set()
         self.inside: dict[int, None] = {}
         self.articles: list[str] = []  # the articles' blocks, template included
         self.blocks: list[tuple[str, bool]] = []  # text, and whether an article holds it
         self.words: list[str] = []
-        self.open: list[tuple[str, int, bool, bool, list[str]]] = [("", 0, False, False, [])]
+        # Tag, first block, whether dropped (True, or the start tags whose names alone say so), whether in an article, content.
+        self.open: list[tuple[str, int, bool | tuple[int, ...], bool, list[str]]] = [("", 0, False, False, [])]
 
     def flush(self) -> None:
         """End the current block."""
@@ -80,15 +100,24 @@ class PageText(HTMLParser):
         _, _, dropped, article, _ = self.open[-1]
         given = dict(attrs)
         names = " ".join(given.get(k) or "" for k in ("class", "id")).lower()
-        dropped = (
-            dropped
+        self.tags += 1
+        main = tag in ("article", "main") or given.get("role") == "main"
+        marks = boilerplate_names(names) if tag not in ("html", "body") and self.tags not in self.spared else set()
+        if (
+            dropped is True
             or tag in DROPPED_TAGS
             or (tag == "header" and not article)
             or (given.get("role") or "").lower() in DROPPED_ROLES
             or "hidden" in given
-            or (tag not in ("html", "body") and not DROPPED_NAMES.isdisjoint(_NAME.findall(names)))
-        )
-        article = not dropped and (article or tag in ("article", "main") or given.get("role") == "main")
+            or not marks.isdisjoint(COMMENT_NAMES)
+        ):
+            dropped = True
+        elif marks:
+            dropped = (*(dropped or ()), self.tags)
+        if main and dropped and dropped is not True:
+            self.wrapped = self.wrapped or dropped
+        article = not dropped and (article or main)
+        self.has_article |= article
         if dropped and tag in INLINE:
             self.words.append(" ")
         self.open.append((tag, len(self.blocks), dropped, article, [tag, names]))
@@ -146,6 +175,8 @@ class PageText(HTMLParser):
         self.close()
         self.close_to(1)
         self.flush()
+        if self.wrapped and not self.has_article:
+            return PageText(self.template, self.wrapped).read(html)
         return self
 
     def text(self) -> str:

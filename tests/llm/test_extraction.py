@@ -47,3 +47,17 @@ def test_notice_inside_articles_goes_and_copied_articles_stay(spark):
     assert all(got[10 + i] == "Copied story\n\nEnd x" for i in range(30))
     assert all(got[50 + i] == "Only story\n\nRead more in our app\n\nEnd x" for i in range(30))
     assert got[90] == "Read more in our app"
+
+
+def test_names_never_empty_a_page():
+    """Names that tell a page's state, or that wrap its only article, do not remove the article; menus and comments still go."""
+    comments = '<div class="comments"><article>Nice</article></div>'
+    for page in (
+        '<div class="layout has-sidebar"><nav>Home</nav><article><p>Text</article><div class="sidebar">More</div></div>{}',
+        '<div class="content no-sidebar"><article><p>Text</article></div>{}',
+        '<article class="post comments-open"><p>Text</article>{}',
+        '<div class="banner-layout"><div class="menu">Home</div><main><p>Text</main></div>{}',
+        '<div id="promo"><aside>x</aside><article class="related-story"><p>Text</article></div>{}',
+    ):
+        assert extraction.PageText().read(page.format(comments)).text() == "Text", page
+    assert extraction.PageText().read(f"<p>Text</p>{comments}").text() == "Text"
