@@ -2,8 +2,8 @@
 
 Parquet is the primary format.  CSV files with a header row (the format the
 log is exported in) are read as text, bound by column name, and typed with
-the same rules as the upload loader; ids may be written as 123.0.  Quoted fields may
-hold line breaks, so each CSV file is read by one task.
+the rules of the upload loader, with more spellings of a missing value; ids may be written as
+123.0.  Quoted fields may hold line breaks, and a large file is still read by many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe import schemas
 from riskframe.functions import parsing
+from riskframe.sources.records import csv_fields
 
 
 def table_path(base: str, name: str) -> str:
@@ -45,13 +46,9 @@ def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
-    raw = spark.read.csv(path, header=True, escape='"', quote='"', inferSchema=False,
-                         mode="PERMISSIVE", multiLine=True)
+    raw = csv_fields(spark, path, schema.names)
     out = []
     for f in schema:
-        if f.name not in raw.columns:
-            out.append(F.lit(None).cast(f.dataType).alias(f.name))
-            continue
         c = parsing.null_token(F.col(f.name), parsing.EXPORT_NA_TOKENS)
         if f.dataType.typeName() == "timestamp":
             c = parsing.parse_utc_timestamp(c)

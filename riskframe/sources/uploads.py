@@ -68,7 +68,7 @@ def parse_fields(line: Column) -> Column:
         raw,
         lambda f: F.when(
             f.startswith('"'),
-            F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
     return F.when(line.rlike(_LINE_RE), unquoted)

@@ -41,3 +41,24 @@ def test_quoted_breaks_float_ids_and_text_amounts(spark, tmp_path):
     assert (row.id_user, row.card_holder, row.status) == (123, "Ann\nLee", None)
     amounts = spark.createDataFrame([("abc",), ("2.5",), (None,)], "a string")
     assert [r[0] for r in amounts.select(coerce_amount(amounts.a)).collect()] == [0.0, 2.5, 0.0]
+
+
+def test_any_cut_of_a_file_gives_the_same_records(spark, tmp_path):
+    """Many records span lines; the file is read in ranges of a few hundred bytes."""
+    import random
+
+    rng = random.Random(4)
+    parts = ["a", ",", '""', "\n", "\n\n", "é", " ", "\r", "long word " * 20]
+    texts = ["".join(rng.choices(parts, k=rng.choice([1, 3, 12]))) + "." for _ in range(800)]
+    lines = ["card_holder,tx_id", *[f'"{t}",{i}' for i, t in enumerate(texts)]]
+    (tmp_path / "a.csv").write_text("\n".join(lines), encoding="utf-8", newline="")
+    (tmp_path / "b.csv").write_text('tx_id,status,card_holder\r\n800,ok,last\r\n\r\n', encoding="utf-8", newline="")
+    texts.append("last")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    for cut in ("300b", "7000b", before):
+        spark.conf.set(size, cut)
+        rows = read_transactions_csv(spark, str(tmp_path)).select("tx_id", "card_holder").collect()
+        assert {r.tx_id: r.card_holder for r in rows} == {i: t.replace('""', '"') for i, t in enumerate(texts)}
+        assert len(rows) == len(texts)
+    spark.conf.set(size, before)
