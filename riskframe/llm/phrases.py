@@ -33,6 +33,7 @@ MAX_WORDS = 4
 #: A phrase is dropped if a longer one that holds it occurs at least so often, in per cent of its own count.
 COVERED = 80
 TOP = 2000
+RANKED_PARTS = 64
 UNKNOWN_LANGUAGE = "und"
 #: Bits of the filter of frequent fingerprints (16 MB): its size is fixed, only its precision depends on the corpus.
 FILTER_BITS = 27
@@ -237,8 +238,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     kept = scored.join(inner, ["lang", "phrase"], "left").filter(
         F.col("longer").isNull() | (_exact(F.col("longer")) * 100 < _exact(F.col("a")) * covered))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # A language's phrases are ranked in parts first, so that one task sorts at most the best of each part.
+    best = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     words = counts.filter("words = 0").select("lang", F.col("count").alias("n"))
     return best.join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
