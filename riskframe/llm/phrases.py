@@ -38,7 +38,7 @@ UNKNOWN_LANGUAGE = "und"
 #: Bits of the filter of frequent fingerprints (16 MB): its size is fixed, only its precision depends on the corpus.
 FILTER_BITS = 27
 #: Bytes of text handled at once; a single longer text is handled by itself.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE, _BREAK = 1, 2
