@@ -17,6 +17,7 @@ last scan read more; they never change a count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -142,11 +143,24 @@ def frequent_fingerprints(docs: DataFrame, sizes: range, min_count: int, pairs:
     return counted.groupBy("fingerprint").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries made inside delete their shuffle files when they end, so that one pass's files do not outlive it."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def filter_bits(fingerprints: DataFrame) -> np.ndarray:
     """The fixed-size filter of a table of fingerprints, as 64-bit words."""
     place = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - FILTER_BITS}) & 63 as int))")
-    words = fingerprints.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    with shuffles_dropped(fingerprints.sparkSession):
+        words = fingerprints.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     return bits
@@ -218,7 +232,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     parts, the cut scores ``floor(2,000,000 a / (l + r))``, and the weakest cut counts (of equal ones
     the first).  Phrases that occur mostly inside one longer frequent phrase are dropped.
     """
-    counts = staged(frequent_phrases(docs, min_count, max_words), "phrases")
+    with shuffles_dropped(docs.sparkSession):
+        counts = staged(frequent_phrases(docs, min_count, max_words), "phrases")
     known = counts.filter("words > 0").drop("words")
     phrases = counts.filter("words > 1").select("lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("w"))
     joined = lambda start, length: F.array_join(F.slice("w", start, length), " ")
