@@ -1,8 +1,10 @@
 """Scoring texts by an interpolated modified Kneser-Ney model of word triples.
 
-Each word is predicted from the two before it, backing off to the model of word pairs.
+Each word is predicted from the two before it, backing off to the model of word pairs, in which a
+pair counts once for each different word before it.
 Spark counts words, pairs and triples over the training texts.  The model is stored as sorted hash
-arrays in files of the shared folder, cut into shards by hash.  Workers map these files into
+arrays in files of the shared folder, cut into shards by hash.  A key's high bits follow from its
+place, so that only its low bytes are stored.  Workers map these files into
 memory and read only the pages that their texts touch, so a model may exceed a worker's memory.
 The shared folder must be mounted on all machines under the same path.
 """
@@ -21,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import table
+from riskframe.llm.common import shuffles_dropped, table
 from riskframe.session import work_dir
 
 #: Shards of each table, a power of two, and the tokens for each further doubling.
@@ -32,27 +34,37 @@ CHUNK_BYTES = 8_000_000
 HELD_KEYS = 6_000_000
 #: Stands for the end of a text; no word contains a line break.
 END = b"\n"
-#: Keys are multiplied by an odd number before they are sorted, which spreads them evenly and can be undone.
-MIX = np.uint64(0x9E3779B97F4A7C15)
-UNMIX = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-COUNTS = "shard int, keys binary, counts binary"
-#: Per word: total as first word, followers counted once, twice and more often, and distinct words before it.
+#: Keys of pairs are multiplied by an odd number before they are sorted, which spreads them evenly and can be undone.
+MIX = 0x9E3779B97F4A7C15
+UNMIX = pow(MIX, -1, 2**64)
+COUNTS = "shard int, keys binary, counts binary, lower binary, sums array<long>"
+#: Per word: total of the pairs it begins, those counted once, twice and more often, and distinct words before it.
 STATS = ("total", "ones", "twos", "more", "before")
 
 
+class Table(NamedTuple):
+    """A stored table of keys: each shard's first key, the bits of a key behind that, and the number of its first entry."""
+
+    folder: str
+    edges: np.ndarray
+    bits: int
+    starts: np.ndarray
+
+
 class Model(NamedTuple):
-    """Where the arrays lie, and the numbers that hold for the whole model."""
+    """The stored tables, and the numbers that hold for the whole model."""
 
     folder: str
-    word_sizes: tuple[int, ...]
-    shards: int
+    words: Table
     tokens: int
-    pairs: int
-    high: tuple[float, ...]
-    low: tuple[float, ...]
-    unseen: float
-    pair_sizes: tuple[int, ...] = ()
+    distinct: int
+    pairs: Table | None = None
+    triples: Table | None = None
+    contexts: int = 0
     top: tuple[float, ...] = ()
+    high: tuple[float, ...] = ()
+    low: tuple[float, ...] = ()
+    unseen: float = 1.0
 
 
 def local_path(uri: str) -> str:
@@ -81,54 +93,81 @@ def token_chunks(texts: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np
         yield np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), np.array(lengths)
 
 
-def pair_keys(words: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
-    """Each word's number behind that of the word before it; ``start`` stands before a text."""
+def pair_keys(words: np.ndarray, lengths: np.ndarray, start: int, bits: int) -> np.ndarray:
+    """Each word's number, of ``bits`` bits, behind that of the word before it; ``start`` stands before a text."""
     before = np.empty_like(words)
     before[1:] = words[:-1]
     before[np.cumsum(lengths) - lengths] = start
-    return (before.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)
+    return (before.astype(np.uint64) << np.uint64(bits)) | words.astype(np.uint64)
 
 
-def triple_bits(pair_sizes: tuple[int, ...]) -> int:
-    """Low bits of a triple's key, which hold its last word; the number of its first pair stands above them.
+def after_first(lengths: np.ndarray) -> np.ndarray:
+    """Places of all tokens but the texts' first, which have only the start before them."""
+    later = np.ones(lengths.sum(), dtype=bool)
+    later[np.cumsum(lengths) - lengths] = False
+    return np.flatnonzero(later)
 
-    Keys sort by pair, and each shard has whole pairs.
-    """
-    return 64 - max(sum(pair_sizes).bit_length(), len(pair_sizes).bit_length() - 1)
 
+def mixed(keys: np.ndarray, bits: int, factor: int = MIX) -> np.ndarray:
+    """Keys of ``bits`` bits spread over their range; ``UNMIX`` as the factor gives them back."""
+    return (keys * np.uint64(factor)) & np.uint64(2**bits - 1)
 
-def pairs_per_shard(pair_sizes: tuple[int, ...]) -> int:
-    return 1 << (64 - triple_bits(pair_sizes) - len(pair_sizes).bit_length() + 1)
 
+def even_edges(bits: int, shards: int) -> tuple[np.ndarray, int]:
+    """First keys of equally wide shards of keys of ``bits`` bits, and the bits left in a shard."""
+    own = bits - shards.bit_length() + 1
+    return np.arange(shards, dtype=np.uint64) << np.uint64(own), own
 
-def shard_cuts(mixed: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard begins in sorted mixed keys, and the end."""
-    width = np.uint64(64 - shards.bit_length() + 1)
-    return np.append(np.searchsorted(mixed, np.arange(shards, dtype=np.uint64) << width), len(mixed))
 
+def packed(values: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then the next ones: high bytes are mostly zero and shuffles compress them away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
-def counted(keys: Iterable[np.ndarray], shards: int) -> Iterator[pd.DataFrame]:
-    """Add up keys; each row has one shard's distinct mixed keys, sorted, and their counts."""
-    held: list[np.ndarray] = []
+
+def unpacked(blobs: Iterable[bytes], kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(size, -1).T).view(kind).ravel() for b in blobs]
+
+
+def counted(keys: Iterable[tuple[np.ndarray, np.ndarray | None]], edges: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Add up keys; each row has one shard's distinct keys, sorted, as differences, and their counts.
+
+    With the keys may come a number that each of them determines; it is sent as ``lower``.
+    """
+    held: list[tuple[np.ndarray, np.ndarray | None]] = []
 
     def counts() -> pd.DataFrame:
-        mixed, n = np.unique(np.concatenate(held) * MIX, return_counts=True)
-        cuts, n = shard_cuts(mixed, shards), n.astype(np.uint32)
+        every, lower = np.concatenate([k for k, _ in held]), None
+        if held[0][1] is None:
+            distinct, n = np.unique(every, return_counts=True)
+        else:
+            distinct, first, n = np.unique(every, return_index=True, return_counts=True)
+            lower = np.concatenate([v for _, v in held])[first].astype(np.uint64)
+        n = n.astype(np.uint32)
+        cuts = np.append(np.searchsorted(distinct, edges), len(distinct))
         full = np.flatnonzero(np.diff(cuts))
         parts = [slice(cuts[s], cuts[s + 1]) for s in full]
         return pd.DataFrame({
-            "shard": full.astype(np.int32), "keys": [mixed[p].tobytes() for p in parts], "counts": [n[p].tobytes() for p in parts],
+            "shard": full.astype(np.int32), "keys": [packed(np.diff(distinct[p], prepend=np.uint64(0))) for p in parts],
+            "counts": [packed(n[p]) for p in parts], "lower": [None if lower is None else packed(lower[p]) for p in parts],
+            "sums": None,
         })
 
     for some in keys:
         held.append(some)
-        if sum(map(len, held)) >= HELD_KEYS:
+        if sum(len(k) for k, _ in held) >= HELD_KEYS:
             yield counts()
             held = []
-    if held:
+    if sum(len(k) for k, _ in held):
         yield counts()
 
 
+def dealt(counts: DataFrame, shards: int) -> DataFrame:
+    """Rows of :func:`counted` by shard, with one without keys for each, so that every shard gets written."""
+    each = counts.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
+    return counts.unionByName(each, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard")
+
+
 def by_shard(batches: Iterator[pd.DataFrame], column: str = "shard") -> Iterator[tuple[int, pd.DataFrame]]:
     """The rows of each shard together, from batches sorted by shard."""
     shard, held = None, []
@@ -143,14 +182,18 @@ def by_shard(batches: Iterator[pd.DataFrame], column: str = "shard") -> Iterator
         yield shard, pd.concat(held)
 
 
-def added_up(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """One shard's distinct mixed keys, sorted, with their total counts."""
-    mixed = np.frombuffer(b"".join(rows["keys"]), np.uint64)
-    counts = np.frombuffer(b"".join(rows["counts"]), np.uint32)
-    order = np.argsort(mixed, kind="stable")
-    mixed, counts = mixed[order], counts[order].astype(np.int64)
-    first = np.flatnonzero(np.append(True, mixed[1:] != mixed[:-1]))
-    return mixed[first], np.add.reduceat(counts, first)
+def added_up(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One shard's distinct keys, sorted, with their total counts and the numbers sent along."""
+    rows = rows[rows["keys"].notna()]
+    if not len(rows):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    keys = np.concatenate([np.cumsum(k, dtype=np.uint64) for k in unpacked(rows["keys"], np.uint64)])
+    counts = np.concatenate(unpacked(rows["counts"], np.uint32))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order].astype(np.int64)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    lower = unpacked(rows["lower"].dropna(), np.uint64)
+    return keys[first], np.add.reduceat(counts, first), np.concatenate(lower)[order[first]] if lower else keys[:0]
 
 
 def write_array(path: str, values: np.ndarray) -> None:
@@ -161,37 +204,85 @@ def write_array(path: str, values: np.ndarray) -> None:
     os.replace(part, path)
 
 
-def write_counts(folder: str, shard: int, mixed: np.ndarray, counts: np.ndarray) -> None:
-    write_array(f"{folder}/keys-{shard}.npy", mixed)
-    write_array(f"{folder}/counts-{shard}.npy", counts.astype(np.min_scalar_type(counts.max())))
+def smallest(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
-@lru_cache(maxsize=4096)
-def mapped(path: str) -> np.ndarray:
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
+def write_table(folder: str, shard: int, keys: np.ndarray, bits: int, counts: np.ndarray) -> None:
+    """Store one shard's sorted keys, of ``bits`` bits each.
+
+    Their high bits select a bucket of about eight keys, of which the first one's place is stored; of the keys
+    themselves only the low bytes are.
+    """
+    high = min(bits, (len(keys) // 8).bit_length())
+    low = np.uint64(bits - high)
+    places = np.append(np.searchsorted(keys, np.arange(1 << high, dtype=np.uint64) << low), len(keys))
+    write_array(f"{folder}/buckets-{shard}.npy", places.astype(np.uint32))
+    columns = keys.view(np.uint8).reshape(-1, 8).T[: -(-int(low) // 8)]
+    if low % 8:
+        columns = np.vstack([columns[:-1], columns[-1:] & np.uint8(2 ** int(low % 8) - 1)])
+    write_array(f"{folder}/keys-{shard}.npy", np.ascontiguousarray(columns))
+    write_array(f"{folder}/counts-{shard}.npy", smallest(counts))
 
 
-def find(folder: str, shards: int, keys: np.ndarray, starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Count of each key in a stored table (0 if absent), and its number over all shards (-1 if absent)."""
-    order = np.argsort(keys * MIX)
-    mixed = (keys * MIX)[order]
-    cuts = shard_cuts(mixed, shards)
-    counts, numbers = np.zeros(len(keys), dtype=np.int64), np.full(len(keys), -1)
+@lru_cache(maxsize=4096)
+def mapped(path: str) -> np.ndarray:
+    """A stored array.  A missing file is an error: every shard is written, also an empty one."""
+    return np.load(path, mmap_mode="r")
+
+
+def joined(columns: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+    """Low bits of the keys at the given places."""
+    value = np.zeros(columns[:, at].shape[1], np.uint64)
+    for i, column in enumerate(columns):
+        value |= column[at].astype(np.uint64) << np.uint64(8 * i)
+    return value
+
+
+def stored_keys(table: Table, shard: int) -> np.ndarray:
+    """All keys of a shard, sorted."""
+    places = mapped(f"{table.folder}/buckets-{shard}.npy")
+    low = np.uint64(table.bits - (len(places) - 1).bit_length() + 1)
+    high = np.repeat(np.arange(len(places) - 1, dtype=np.uint64), np.diff(places))
+    return table.edges[shard] + ((high << low) | joined(mapped(f"{table.folder}/keys-{shard}.npy"), slice(None)))
+
+
+def find_in_shard(table: Table, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in a shard, and which of them are there."""
+    places, columns = mapped(f"{table.folder}/buckets-{shard}.npy"), mapped(f"{table.folder}/keys-{shard}.npy")
+    if not places[-1]:
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    keys = keys - table.edges[shard]
+    low = np.uint64(table.bits - (len(places) - 1).bit_length() + 1)
+    bucket, keys = (keys >> low).astype(np.int64), keys & ((np.uint64(1) << low) - np.uint64(1))
+    at, stop = places[bucket].astype(np.int64), places[bucket + 1].astype(np.int64)
+    end, last = stop.copy(), int(places[-1]) - 1
+    open_ = np.flatnonzero(at < stop)
+    while len(open_):  # halve what is left of each key's bucket
+        middle = (at[open_] + stop[open_]) >> 1
+        less = joined(columns, middle) < keys[open_]
+        at[open_[less]] = middle[less] + 1
+        stop[open_[~less]] = middle[~less]
+        open_ = open_[at[open_] < stop[open_]]
+    inside = at < end
+    at = np.minimum(at, last)
+    return at, inside & (joined(columns, at) == keys)
+
+
+def find(table: Table, keys: np.ndarray, *names: str) -> list[np.ndarray]:
+    """Each key's number over all shards (-1 if absent), and what is stored of it under each name (0 if absent)."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    cuts = np.append(np.searchsorted(keys, table.edges), len(keys))
+    found = [np.full(len(keys), -1), *(np.zeros(len(keys), np.int64) for _ in names)]
     for shard in np.flatnonzero(np.diff(cuts)):
-        stored = mapped(f"{folder}/keys-{shard}.npy")
-        if not len(stored):
-            continue
         part = slice(cuts[shard], cuts[shard + 1])
-        at = np.minimum(np.searchsorted(stored, mixed[part]), len(stored) - 1)
-        hit = stored[at] == mixed[part]
-        counts[order[part][hit]] = mapped(f"{folder}/counts-{shard}.npy")[at[hit]]
-        if starts is not None:
-            numbers[order[part][hit]] = at[hit] + starts[shard]
-    return counts, numbers
-
-
-def word_numbers(folder: str, sizes: tuple[int, ...], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return find(f"{folder}/words", len(sizes), keys, np.cumsum(sizes) - sizes)
+        at, hit = find_in_shard(table, shard, keys[part])
+        here, at = order[part][hit], at[hit]
+        found[0][here] = at + table.starts[shard]
+        for values, name in zip(found[1:], names):
+            values[here] = mapped(f"{table.folder}/{name}-{shard}.npy")[at]
+    return found
 
 
 def discounts(n: dict[int, int]) -> tuple[float, ...]:
@@ -208,202 +299,219 @@ def discounts(n: dict[int, int]) -> tuple[float, ...]:
 
 
 def train(texts: DataFrame, shards: int = SHARDS) -> Model:
-    """Count and store a model of ``texts`` (one column, text).  Fewer than 2**32 distinct words are assumed."""
+    """Count and store a model of ``texts`` (one column, text).
+
+    A triple's key takes 64 bits, which the numbers of distinct words and pairs share; more of them are an error.
+    Each pass over the texts deletes its shuffle files when it ends.
+    """
     folder = local_path(work_dir(texts.sparkSession, "ngrams"))
-    for part in ("words", "pairs", "stats"):
+    for part in ("words", "pairs", "triples", "stats"):
         os.makedirs(f"{folder}/{part}")
     raw = texts.select(F.col("text").cast("binary").alias("text"))
+    with shuffles_dropped(texts.sparkSession):
+        words, tokens = count_words(raw, f"{folder}/words", shards)
+        distinct = int(words.starts[-1])
+        if not tokens:
+            return Model(folder, words, 0, 0)
+        pairs = count_pairs(raw, f"{folder}/pairs", words, shards << (tokens // TOKENS_PER_DOUBLING).bit_length())
+        triples, sums, before = count_triples(raw, folder, words, pairs)
+    low = discounts(dict(enumerate(before.tolist())))
+    freed = before[1] * low[1] + before[2] * low[2] + before[3:].sum() * low[3]
+    contexts = int(pairs.starts[-1])
+    top, high = (discounts(dict(enumerate(part.tolist(), 1))) for part in (sums[:4], sums[4:]))
+    return Model(folder, words, tokens, distinct, pairs, triples, contexts, top, high, low, float(freed) / contexts / (distinct + 1))
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return token_chunks(text for batch in batches for text in batch["text"])
 
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from counted((keys for keys, _ in read(batches)), shards)
+def texts_in(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return token_chunks(text for batch in batches for text in batch["text"])
 
-    def store_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def numbered(folder: str, edges: np.ndarray, bits: int, counts: DataFrame) -> tuple[Table, int]:
+    """Store the counts of keys by shard; returns the table and the sum of its counts."""
+
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard, rows in by_shard(batches):
-            mixed, counts = added_up(rows)
-            write_counts(f"{folder}/words", shard, mixed, counts)
-            yield pd.DataFrame({"shard": [shard], "entries": [len(mixed)], "tokens": [counts.sum()]})
-
-    dealt = raw.mapInPandas(count_words, COUNTS).repartition("shard").sortWithinPartitions("shard")
-    found = dealt.mapInPandas(store_words, "shard int, entries long, tokens long").collect()  # a row per shard
-    entries = {r.shard: r.entries for r in found}
-    sizes = tuple(entries.get(s, 0) for s in range(shards))
-    tokens, distinct = sum(r.tokens for r in found), sum(sizes)
-    if not tokens:
-        return Model(folder, sizes, shards, 0, 0, discounts({}), discounts({}), 1.0)
-    pair_shards = shards << (tokens // TOKENS_PER_DOUBLING).bit_length()
-    block = distinct // shards + 1
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def pairs() -> Iterator[np.ndarray]:
-            for keys, lengths in read(batches):
-                unique, turn = np.unique(keys, return_inverse=True)
-                yield pair_keys(word_numbers(folder, sizes, unique)[1][turn], lengths, distinct)
-
-        yield from counted(pairs(), pair_shards)
-
-    def store_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            keys, n, _ = added_up(rows)
+            write_table(folder, shard, keys - edges[shard], bits, n)
+            yield pd.DataFrame({"shard": [shard], "entries": [len(keys)], "total": [n.sum()]})
+
+    found = dealt(counts, len(edges)).mapInPandas(store, "shard int, entries long, total long").toPandas()  # a row per shard
+    sizes = found.sort_values("shard")["entries"].to_numpy()
+    return Table(folder, edges, bits, np.append(0, np.cumsum(sizes))), int(found["total"].sum())
+
+
+def count_words(raw: DataFrame, folder: str, shards: int) -> tuple[Table, int]:
+    edges, bits = even_edges(64, shards)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from counted(((keys, None) for keys, _ in texts_in(batches)), edges)
+
+    return numbered(folder, edges, bits, raw.mapInPandas(count, COUNTS))
+
+
+def word_bits(words: Table) -> int:
+    """Bits of a word's number; the number after the last stands for the start of a text."""
+    return int(words.starts[-1]).bit_length()
+
+
+def pair_bits(words: Table, shards: int) -> int:
+    return max(2 * word_bits(words), shards.bit_length() - 1)
+
+
+def count_pairs(raw: DataFrame, folder: str, words: Table, shards: int) -> Table:
+    width, whole = word_bits(words), pair_bits(words, shards)
+    if whole > 64:
+        raise ValueError("too many distinct words for 64-bit keys")
+    edges, bits = even_edges(whole, shards)
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, None]]:
+        for keys, lengths in texts_in(batches):
+            unique, turn = np.unique(keys, return_inverse=True)
+            yield mixed(pair_keys(find(words, unique)[0][turn], lengths, words.starts[-1], width), whole), None
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from counted(pairs(batches), edges)
+
+    return numbered(folder, edges, bits, raw.mapInPandas(count, COUNTS))[0]
+
+
+def count_triples(raw: DataFrame, folder: str, words: Table, pairs: Table) -> tuple[Table, np.ndarray, np.ndarray]:
+    """Store the triples, sorted by their first pair and in its shard, and what follows from them for pairs and words.
+
+    For each pair: how many words follow it once, twice and more often, and before how many different words it
+    stands (``wider``; at the start of a text, how often).  For each word: see ``STATS``.  Returns the table, the numbers of
+    triples and of pairs counted 1 to 4 times, and the number of words by distinct words before them, up to 5.
+    """
+    distinct, width, shards = int(words.starts[-1]), word_bits(words), len(pairs.edges)
+    whole, block = pair_bits(words, shards), distinct // len(words.edges) + 1
+    if int(pairs.starts[-1]).bit_length() + width > 64:
+        raise ValueError("too many distinct words and pairs for 64-bit keys")
+    firsts = pairs.starts[:-1].astype(np.uint64)
+    bits = int(np.diff(pairs.starts).max()).bit_length() + width
+    table = Table(f"{folder}/triples", firsts << np.uint64(width), bits, np.zeros(shards, np.int64))
+
+    def triples(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for keys, lengths in texts_in(batches):
+            unique, turn = np.unique(keys, return_inverse=True)
+            own = find(words, unique)[0][turn]
+            unique, turn = np.unique(pair_keys(own, lengths, distinct, width), return_inverse=True)
+            place, here = find(pairs, mixed(unique, whole))[0][turn].astype(np.uint64), after_first(lengths)
+            yield (place[here - 1] << np.uint64(width)) | own[here].astype(np.uint64), place[here]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from counted(triples(batches), table.edges)
+
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Send each distinct triple's last pair on to that pair's shard."""
+        sums = np.zeros(4, np.int64)
+
+        def last_pairs() -> Iterator[tuple[np.ndarray, None]]:
+            for shard, rows in by_shard(batches):
+                keys, counts, last = added_up(rows)
+                write_table(table.folder, shard, keys - table.edges[shard], bits, counts)
+                pair = (keys >> np.uint64(width)).astype(np.int64) - pairs.starts[shard]
+                size = int(pairs.starts[shard + 1] - pairs.starts[shard])
+                for name, n in (("ones", 1), ("twos", 2), ("more", 3)):
+                    write_array(f"{pairs.folder}/{name}-{shard}.npy", smallest(np.bincount(pair[np.minimum(counts, 3) == n], minlength=size)))
+                sums[:] += np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+                yield last, None
+
+        yield from counted(last_pairs(), firsts)
+        yield pd.DataFrame({"shard": np.int32(0), "keys": None, "counts": None, "lower": None, "sums": [sums]})
+
+    def store_wider(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Also send each word's statistics from this shard to the word's block."""
         for shard, rows in by_shard(batches):
-            mixed, counts = added_up(rows)
-            write_counts(f"{folder}/pairs", shard, mixed, counts)
-            pairs = mixed * UNMIX
-            words, turn = np.unique(np.concatenate([pairs >> np.uint64(32), pairs & np.uint64(2**32 - 1)]), return_inverse=True)
-            first, second = turn[: len(pairs)], turn[len(pairs) :]
-            stats = [np.bincount(first, counts, len(words))]
-            stats += [np.bincount(first[np.minimum(counts, 3) == n], minlength=len(words)) for n in (1, 2, 3)]
-            stats += [np.bincount(second, minlength=len(words))]
-            columns = np.stack([words, *stats]).astype(np.uint64)
-            blocks, starts = np.unique(words // np.uint64(block), return_index=True)
-            ends = np.append(starts[1:], len(words))
+            numbers, times, _ = added_up(rows)
+            keys = mixed(stored_keys(pairs, shard), whole, UNMIX)
+            first, second = keys >> np.uint64(width), keys & np.uint64(2**width - 1)
+            wider = np.where(first == distinct, mapped(f"{pairs.folder}/counts-{shard}.npy"), 0).astype(np.int64)
+            wider[numbers.astype(np.int64) - pairs.starts[shard]] += times
+            write_array(f"{pairs.folder}/wider-{shard}.npy", smallest(wider))
+            own, turn = np.unique(np.concatenate([first, second]), return_inverse=True)
+            first, second = turn[: len(keys)], turn[len(keys) :]
+            stats = [np.bincount(first, wider, len(own))]
+            stats += [np.bincount(first[np.minimum(wider, 3) == n], minlength=len(own)) for n in (1, 2, 3)]
+            stats += [np.bincount(second, minlength=len(own))]
+            columns = np.stack([own, *stats]).astype(np.uint64)
+            blocks, starts = np.unique(own // np.uint64(block), return_index=True)
+            sums = [*sum(rows["sums"].dropna(), np.zeros(4, np.int64)), *np.bincount(np.minimum(wider, 5), minlength=6)[1:5]]
             yield pd.DataFrame({
-                "block": blocks.astype(np.int64),
-                "stats": [columns[:, a:b].tobytes() for a, b in zip(starts, ends)],
-                "threes": np.where(starts == 0, (counts == 3).sum(), 0),
-                "fours": np.where(starts == 0, (counts == 4).sum(), 0),
+                "block": [0, *blocks.astype(np.int64)], "sums": [sums, *[None] * len(blocks)],
+                "stats": [None, *(packed(columns[:, a:b].ravel()) for a, b in zip(starts, [*starts[1:], len(own)]))],
             })
 
     def store_stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, rows in by_shard(batches, "block"):
             total = np.zeros((block, len(STATS)), dtype=np.int64)
-            for blob in rows["stats"]:
-                words, *stats = np.frombuffer(blob, np.uint64).reshape(len(STATS) + 1, -1).astype(np.int64)
-                total[words - number * block] += np.stack(stats, axis=1)
+            for blob in unpacked(rows["stats"].dropna(), np.uint64):
+                own, *stats = blob.reshape(len(STATS) + 1, -1).astype(np.int64)
+                total[own - number * block] += np.stack(stats, axis=1)
             write_array(f"{folder}/stats/rows-{number}.npy", total)
             before = np.bincount(np.minimum(total[:, 4], 5), minlength=6)
-            yield pd.DataFrame({
-                "ones": [total[:, 1].sum()], "twos": [total[:, 2].sum()], "threes": [rows["threes"].sum()],
-                "fours": [rows["fours"].sum()], "pairs": [total[:, 4].sum()], "before": [before.tolist()],
-            })
+            yield pd.DataFrame({"sums": [sum(rows["sums"].dropna(), np.zeros(8, np.int64))], "before": [before]})
 
-    dealt = raw.mapInPandas(count_pairs, COUNTS).repartition("shard").sortWithinPartitions("shard")
-    sides = dealt.mapInPandas(store_pairs, "block long, stats binary, threes long, fours long")
+    last = dealt(raw.mapInPandas(count, COUNTS), shards).mapInPandas(store, COUNTS)
+    sides = dealt(last, shards).mapInPandas(store_wider, "block long, stats binary, sums array<long>")
     blocks = sides.repartition("block").sortWithinPartitions("block")
-    schema = "ones long, twos long, threes long, fours long, pairs long, before array<long>"
-    found = blocks.mapInPandas(store_stats, schema).collect()  # a row per block
-    ones, twos, threes, fours, pairs = (sum(r[i] for r in found) for i in range(5))
-    before = np.sum([r.before for r in found], axis=0)
-    low = discounts(dict(enumerate(before.tolist())))
-    freed = before[1] * low[1] + before[2] * low[2] + before[3:].sum() * low[3]
-    high = discounts({1: ones, 2: twos, 3: threes, 4: fours})
-    pair_sizes = tuple(len(mapped(f"{folder}/pairs/keys-{s}.npy")) for s in range(pair_shards))
-    top = train_triples(raw, folder, sizes, pair_sizes)
-    return Model(folder, sizes, pair_shards, tokens, pairs, high, low, float(freed) / pairs / (distinct + 1), pair_sizes, top)
+    found = blocks.mapInPandas(store_stats, "sums array<long>, before array<long>").collect()  # a row per block
+    return table, np.sum([r.sums for r in found], axis=0), np.sum([r.before for r in found], axis=0)
 
 
-def train_triples(raw: DataFrame, folder: str, sizes: tuple[int, ...], pair_sizes: tuple[int, ...]) -> tuple[float, ...]:
-    """Count and store the triples of ``raw`` (text), and how many words follow each pair once, twice and more often.
+def word_stats(model: Model, numbers: np.ndarray) -> np.ndarray:
+    """The stored statistics of each word number; zeros for -1."""
+    block = model.distinct // len(model.words.edges) + 1
+    out = np.zeros((len(numbers), len(STATS)))
+    order = np.argsort(numbers)
+    order = order[np.searchsorted(numbers[order], 0) :]
+    blocks, starts = np.unique(numbers[order] // block, return_index=True)
+    for number, here in zip(blocks, np.split(order, starts[1:])):
+        out[here] = mapped(f"{model.folder}/stats/rows-{number}.npy")[numbers[here] - number * block]
+    return out
 
-    Returns the discounts.
-    """
-    os.makedirs(f"{folder}/triples")
-    distinct, shards, bits, width = sum(sizes), len(pair_sizes), triple_bits(pair_sizes), pairs_per_shard(pair_sizes)
-    if distinct >> bits:
-        raise ValueError("too many distinct words and pairs for 64-bit keys")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def triples() -> Iterator[np.ndarray]:
-            for keys, lengths in token_chunks(text for batch in batches for text in batch["text"]):
-                unique, turn = np.unique(keys, return_inverse=True)
-                words = word_numbers(folder, sizes, unique)[1][turn]
-                pairs, back = np.unique(pair_keys(words, lengths, distinct), return_inverse=True)
-                first = find(f"{folder}/pairs", shards, pairs, np.cumsum(pair_sizes) - pair_sizes)[1][back]
-                later = np.ones(len(words), dtype=bool)
-                later[np.cumsum(lengths) - lengths] = False  # the first word of a text has only its start before it
-                here = np.flatnonzero(later)
-                # Undone by the mixing of keys, so that they stay sorted by pair.
-                yield ((first[here - 1].astype(np.uint64) << np.uint64(bits)) | words[here].astype(np.uint64)) * UNMIX
-
-        yield from counted(triples(), shards)
+def token_scores(model: Model, turn: np.ndarray, lengths: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Each token's log10 probability; ``turn`` gives its word, and ``numbers`` are the words' stored numbers."""
+    width, numbers = word_bits(model.words), np.append(numbers, model.distinct)  # the start of a text comes last
+    total, *followers, before = word_stats(model, numbers).T
+    mass = np.where(total > 0, np.array(model.high[1:]) @ followers / np.maximum(total, 1), 1.0)
+    single = (before - np.array(model.low)[np.minimum(before, 3).astype(int)]) / model.contexts + model.unseen
 
-    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard, rows in by_shard(batches):
-            keys, counts = added_up(rows)
-            write_counts(f"{folder}/triples", shard, keys, counts)
-            pair = (keys >> np.uint64(bits)).astype(np.int64) - shard * width
-            followers = [np.bincount(pair[np.minimum(counts, 3) == n], minlength=width) for n in (1, 2, 3)]
-            write_array(f"{folder}/triples/followers-{shard}.npy", np.stack(followers, axis=1).astype(np.min_scalar_type(np.max(followers))))
-            yield pd.DataFrame({str(n): [(counts == n).sum()] for n in (1, 2, 3, 4)})
-
-    dealt = raw.mapInPandas(count, COUNTS).repartition("shard").sortWithinPartitions("shard")
-    found = dealt.mapInPandas(store, "`1` long, `2` long, `3` long, `4` long").collect()  # a row per shard
-    return discounts({n: sum(r[n - 1] for r in found) for n in (1, 2, 3, 4)})
-
-
-def triple_scores(
-    model: Model, turn: np.ndarray, lengths: np.ndarray, back: np.ndarray, numbers: np.ndarray,
-    seen: np.ndarray, places: np.ndarray, lower: np.ndarray,
-) -> np.ndarray:
-    """Each token's log10 probability after the two before it.
-
-    ``turn`` and ``back`` give each token's word and pair; ``numbers`` are the words' stored numbers, and ``seen``, ``places``
-    and ``lower`` the pairs' counts, stored numbers and probabilities.
-    """
-    score = np.log10(lower)[back]
-    known = places[back] >= 0
-    later = np.ones(len(back), dtype=bool)
-    later[np.cumsum(lengths) - lengths] = False
-    here = np.flatnonzero(later & np.append(False, known[:-1]))
-    if not len(here):
-        return score
+    pairs, back = np.unique(pair_keys(turn, lengths, len(numbers) - 1, 32), return_inverse=True)
+    first, second = (pairs >> np.uint64(32)).astype(int), (pairs & np.uint64(2**32 - 1)).astype(int)
+    known = np.flatnonzero((numbers[first] >= 0) & (numbers[second] >= 0))
+    keys = (numbers[first[known]].astype(np.uint64) << np.uint64(width)) | numbers[second[known]].astype(np.uint64)
+    stored = np.zeros((6, len(pairs)), np.int64)
+    stored[0] = -1
+    stored[:, known] = find(model.pairs, mixed(keys, pair_bits(model.words, len(model.pairs.edges))), "counts", "wider", "ones", "twos", "more")
+    places, seen, wider, *followers = stored
+    double = (wider - np.array(model.high)[np.minimum(wider, 3)]) / np.maximum(total[first], 1) + mass[first] * single[second]
+    score = np.log10(double)[back]
+
+    here = after_first(lengths)
+    here = here[places[back[here - 1]] >= 0]
     triples, example, again = np.unique(
         back[here - 1].astype(np.int64) * len(numbers) + turn[here], return_index=True, return_inverse=True
     )
     example = here[example]
     pair, word = back[example - 1], numbers[turn[example]]
     counts = np.zeros(len(triples), dtype=np.int64)
-    stored = np.flatnonzero(word >= 0)
-    bits, width = triple_bits(model.pair_sizes), pairs_per_shard(model.pair_sizes)
-    keys = (places[pair[stored]].astype(np.uint64) << np.uint64(bits)) | word[stored].astype(np.uint64)
-    counts[stored] = find(f"{model.folder}/triples", model.shards, keys * UNMIX)[0]
-    mass = np.zeros(len(triples))
-    order = np.argsort(places[pair])
-    shards, starts = np.unique(places[pair][order] // width, return_index=True)
-    for shard, some in zip(shards, np.split(order, starts[1:])):
-        followers = mapped(f"{model.folder}/triples/followers-{shard}.npy")[places[pair[some]] - shard * width]
-        mass[some] = followers @ np.array(model.top[1:])
+    known = np.flatnonzero(word >= 0)
+    keys = (places[pair[known]].astype(np.uint64) << np.uint64(width)) | word[known].astype(np.uint64)
+    counts[known] = find(model.triples, keys, "counts")[1]
     # Every pair but those that end a text is followed by one word each time.
     upper = counts - np.array(model.top)[np.minimum(counts, 3)]
-    score[here] = np.log10((upper + mass * lower[back[example]]) / seen[pair])[again]
+    freed = np.array(model.top[1:]) @ np.stack(followers)[:, pair]
+    score[here] = np.log10((upper + freed * double[back[example]]) / seen[pair])[again]
     return score
 
 
-def word_stats(model: Model, numbers: np.ndarray) -> np.ndarray:
-    """The stored statistics of each word number; zeros for -1."""
-    block = sum(model.word_sizes) // len(model.word_sizes) + 1
-    out = np.zeros((len(numbers), len(STATS)))
-    order = np.argsort(numbers)
-    order = order[np.searchsorted(numbers[order], 0) :]
-    blocks, starts = np.unique(numbers[order] // block, return_index=True)
-    for number, here in zip(blocks, np.split(order, starts[1:])):
-        out[here] = mapped(f"{model.folder}/stats/rows-{number}.npy")[numbers[here] - number * block]
-    return out
-
-
 def scores(model: Model, keys: np.ndarray, lengths: np.ndarray) -> pd.DataFrame:
     """Tokens, known tokens, and the two log10 probabilities of each text."""
-    distinct = sum(model.word_sizes)
     unique, turn = np.unique(keys, return_inverse=True)
-    counts, numbers = word_numbers(model.folder, model.word_sizes, unique)
-    base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (distinct + 1)))
-    numbers = np.append(numbers, distinct if model.tokens else -1)  # the start of a text comes last
-    total, *followers, before = word_stats(model, numbers).T
-    mass = sum(d * n for d, n in zip(model.high[1:], followers))
-    mass = np.where(total > 0, mass / np.maximum(total, 1), 1.0)
-    low = np.array(model.low)[np.minimum(before, 3).astype(int)]
-    lower = (before - low) / max(model.pairs, 1) + model.unseen
-    pairs, back = np.unique(pair_keys(turn, lengths, len(unique)), return_inverse=True)
-    first, second = (pairs >> np.uint64(32)).astype(int), (pairs & np.uint64(2**32 - 1)).astype(int)
-    known = np.flatnonzero((numbers[first] >= 0) & (numbers[second] >= 0))
-    stored = (numbers[first[known]].astype(np.uint64) << np.uint64(32)) | numbers[second[known]].astype(np.uint64)
-    seen, places = np.zeros(len(pairs), dtype=np.int64), np.full(len(pairs), -1)
-    if model.tokens:
-        starts = np.cumsum(model.pair_sizes) - model.pair_sizes
-        seen[known], places[known] = find(f"{model.folder}/pairs", model.shards, stored, starts)
-    upper = (seen - np.array(model.high)[np.minimum(seen, 3)]) / np.maximum(total[first], 1)
-    score = triple_scores(model, turn, lengths, back, numbers, seen, places, upper + mass[first] * lower[second])
+    numbers, counts = find(model.words, unique, "counts")
+    base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
+    score = token_scores(model, turn, lengths, numbers) if model.tokens else np.zeros(len(turn))
     starts = np.cumsum(lengths) - lengths
     return pd.DataFrame({
         "n_tokens": lengths,

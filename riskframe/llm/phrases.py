@@ -17,7 +17,6 @@ last scan read more; they never change a count.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import staged, table
+from riskframe.llm.common import shuffles_dropped, staged, table
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -143,18 +142,6 @@ def frequent_fingerprints(docs: DataFrame, sizes: range, min_count: int, pairs:
     return counted.groupBy("fingerprint").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
 
 
-@contextmanager
-def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Queries made inside delete their shuffle files when they end, so that one pass's files do not outlive it."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def filter_bits(fingerprints: DataFrame) -> np.ndarray:
     """The fixed-size filter of a table of fingerprints, as 64-bit words."""
     place = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)

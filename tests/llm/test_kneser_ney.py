@@ -15,7 +15,11 @@ def tokens(text):
 
 def plain_model(texts):
     """The same formulas over dictionaries."""
-    pairs = Counter((a, b) for t in texts for a, b in zip([None, *tokens(t)], tokens(t)))
+    triples = Counter(t for text in texts for own in [["", None, *tokens(text)]] for t in zip(own, own[1:], own[2:]))
+    # A pair counts once for each different word before it; at the start of a text, each time.
+    pairs = Counter()
+    for (a, b, c), n in triples.items():
+        pairs[b, c] += n if b is None else 1
     before = Counter(b for _, b in pairs)
     follow = defaultdict(list)
     for (a, _), n in pairs.items():
@@ -31,7 +35,7 @@ def plain_model(texts):
         n, total = pairs[a, b], sum(follow[a])
         return (n - high[min(n, 3)] + sum(high[min(n, 3)] for n in follow[a]) * lower) / total
 
-    triples = Counter(t for text in texts for own in [[None, *tokens(text)]] for t in zip(own, own[1:], own[2:]))
+    triples = Counter({t: n for t, n in triples.items() if t[1] is not None})
     after = defaultdict(list)
     for (a, b, _), n in triples.items():
         after[a, b].append(n)
