@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import shuffles_dropped, table
+from riskframe.llm.common import shuffles_dropped, staged, table
 from riskframe.session import work_dir
 
 #: Shards of each table, a power of two, and the tokens for each further doubling.
@@ -204,8 +204,11 @@ def write_array(path: str, values: np.ndarray) -> None:
     os.replace(part, path)
 
 
-def smallest(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+def write_values(path: str, values: np.ndarray) -> None:
+    """Store whole numbers in a byte each.  The few above 254 follow with their places, then the length."""
+    large = np.flatnonzero(values > 254)
+    rest = np.concatenate([large, values[large], [len(values)]]).astype(np.int64)
+    write_array(path, np.concatenate([np.minimum(values, 255).astype(np.uint8), rest.view(np.uint8)]))
 
 
 def write_table(folder: str, shard: int, keys: np.ndarray, bits: int, counts: np.ndarray) -> None:
@@ -222,18 +225,29 @@ def write_table(folder: str, shard: int, keys: np.ndarray, bits: int, counts: np
     if low % 8:
         columns = np.vstack([columns[:-1], columns[-1:] & np.uint8(2 ** int(low % 8) - 1)])
     write_array(f"{folder}/keys-{shard}.npy", np.ascontiguousarray(columns))
-    write_array(f"{folder}/counts-{shard}.npy", smallest(counts))
+    write_values(f"{folder}/counts-{shard}.npy", counts)
 
 
 @lru_cache(maxsize=4096)
 def mapped(path: str) -> np.ndarray:
     """A stored array.  A missing file is an error: every shard is written, also an empty one."""
-    return np.load(path, mmap_mode="r")
+    return np.asarray(np.load(path, mmap_mode="r"))
 
 
-def joined(columns: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+def values_at(path: str, at: np.ndarray) -> np.ndarray:
+    """Numbers stored by :func:`write_values`."""
+    stored = mapped(path)
+    found = stored[at].astype(np.int64)
+    large = np.flatnonzero(found == 255)
+    if len(large):
+        places, values = stored[int(stored[-8:].view(np.int64)[0]) : -8].view(np.int64).reshape(2, -1)
+        found[large] = values[np.searchsorted(places, at[large])]
+    return found
+
+
+def joined(columns: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Low bits of the keys at the given places."""
-    value = np.zeros(columns[:, at].shape[1], np.uint64)
+    value = np.zeros(len(at), np.uint64)
     for i, column in enumerate(columns):
         value |= column[at].astype(np.uint64) << np.uint64(8 * i)
     return value
@@ -244,7 +258,7 @@ def stored_keys(table: Table, shard: int) -> np.ndarray:
     places = mapped(f"{table.folder}/buckets-{shard}.npy")
     low = np.uint64(table.bits - (len(places) - 1).bit_length() + 1)
     high = np.repeat(np.arange(len(places) - 1, dtype=np.uint64), np.diff(places))
-    return table.edges[shard] + ((high << low) | joined(mapped(f"{table.folder}/keys-{shard}.npy"), slice(None)))
+    return table.edges[shard] + ((high << low) | joined(mapped(f"{table.folder}/keys-{shard}.npy"), np.arange(len(high))))
 
 
 def find_in_shard(table: Table, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -281,7 +295,7 @@ def find(table: Table, keys: np.ndarray, *names: str) -> list[np.ndarray]:
         here, at = order[part][hit], at[hit]
         found[0][here] = at + table.starts[shard]
         for values, name in zip(found[1:], names):
-            values[here] = mapped(f"{table.folder}/{name}-{shard}.npy")[at]
+            values[here] = values_at(f"{table.folder}/{name}-{shard}.npy", at)
     return found
 
 
@@ -412,7 +426,7 @@ def count_triples(raw: DataFrame, folder: str, words: Table, pairs: Table) -> tu
                 pair = (keys >> np.uint64(width)).astype(np.int64) - pairs.starts[shard]
                 size = int(pairs.starts[shard + 1] - pairs.starts[shard])
                 for name, n in (("ones", 1), ("twos", 2), ("more", 3)):
-                    write_array(f"{pairs.folder}/{name}-{shard}.npy", smallest(np.bincount(pair[np.minimum(counts, 3) == n], minlength=size)))
+                    write_values(f"{pairs.folder}/{name}-{shard}.npy", np.bincount(pair[np.minimum(counts, 3) == n], minlength=size))
                 sums[:] += np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
                 yield last, None
 
@@ -425,33 +439,36 @@ def count_triples(raw: DataFrame, folder: str, words: Table, pairs: Table) -> tu
             numbers, times, _ = added_up(rows)
             keys = mixed(stored_keys(pairs, shard), whole, UNMIX)
             first, second = keys >> np.uint64(width), keys & np.uint64(2**width - 1)
-            wider = np.where(first == distinct, mapped(f"{pairs.folder}/counts-{shard}.npy"), 0).astype(np.int64)
+            wider = np.where(first == distinct, values_at(f"{pairs.folder}/counts-{shard}.npy", np.arange(len(keys))), 0)
             wider[numbers.astype(np.int64) - pairs.starts[shard]] += times
-            write_array(f"{pairs.folder}/wider-{shard}.npy", smallest(wider))
+            write_values(f"{pairs.folder}/wider-{shard}.npy", wider)
             own, turn = np.unique(np.concatenate([first, second]), return_inverse=True)
             first, second = turn[: len(keys)], turn[len(keys) :]
             stats = [np.bincount(first, wider, len(own))]
             stats += [np.bincount(first[np.minimum(wider, 3) == n], minlength=len(own)) for n in (1, 2, 3)]
             stats += [np.bincount(second, minlength=len(own))]
-            columns = np.stack([own, *stats]).astype(np.uint64)
-            blocks, starts = np.unique(own // np.uint64(block), return_index=True)
+            blocks, starts, sizes = np.unique(own // np.uint64(block), return_index=True, return_counts=True)
+            step = np.diff(own, prepend=np.uint64(0))
+            step[starts] = own[starts] - blocks * np.uint64(block)
+            columns = np.stack([step, *stats]).astype(np.uint64)
             sums = [*sum(rows["sums"].dropna(), np.zeros(4, np.int64)), *np.bincount(np.minimum(wider, 5), minlength=6)[1:5]]
             yield pd.DataFrame({
                 "block": [0, *blocks.astype(np.int64)], "sums": [sums, *[None] * len(blocks)],
-                "stats": [None, *(packed(columns[:, a:b].ravel()) for a, b in zip(starts, [*starts[1:], len(own)]))],
+                "stats": [None, *(packed(columns[:, a:b].ravel()) for a, b in zip(starts, starts + sizes))],
             })
 
     def store_stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, rows in by_shard(batches, "block"):
             total = np.zeros((block, len(STATS)), dtype=np.int64)
             for blob in unpacked(rows["stats"].dropna(), np.uint64):
-                own, *stats = blob.reshape(len(STATS) + 1, -1).astype(np.int64)
-                total[own - number * block] += np.stack(stats, axis=1)
-            write_array(f"{folder}/stats/rows-{number}.npy", total)
+                step, *stats = blob.reshape(len(STATS) + 1, -1).astype(np.int64)
+                total[np.cumsum(step)] += np.stack(stats, axis=1)
+            write_values(f"{folder}/stats/rows-{number}.npy", total.ravel())
             before = np.bincount(np.minimum(total[:, 4], 5), minlength=6)
             yield pd.DataFrame({"sums": [sum(rows["sums"].dropna(), np.zeros(8, np.int64))], "before": [before]})
 
-    last = dealt(raw.mapInPandas(count, COUNTS), shards).mapInPandas(store, COUNTS)
+    # Written, so that the triples' shuffle files can go before the next shuffle.
+    last = staged(dealt(raw.mapInPandas(count, COUNTS), shards).mapInPandas(store, COUNTS), "last-pairs")
     sides = dealt(last, shards).mapInPandas(store_wider, "block long, stats binary, sums array<long>")
     blocks = sides.repartition("block").sortWithinPartitions("block")
     found = blocks.mapInPandas(store_stats, "sums array<long>, before array<long>").collect()  # a row per block
@@ -466,7 +483,8 @@ def word_stats(model: Model, numbers: np.ndarray) -> np.ndarray:
     order = order[np.searchsorted(numbers[order], 0) :]
     blocks, starts = np.unique(numbers[order] // block, return_index=True)
     for number, here in zip(blocks, np.split(order, starts[1:])):
-        out[here] = mapped(f"{model.folder}/stats/rows-{number}.npy")[numbers[here] - number * block]
+        at = (numbers[here] - number * block)[:, None] * len(STATS) + np.arange(len(STATS))
+        out[here] = values_at(f"{model.folder}/stats/rows-{number}.npy", at.ravel()).reshape(at.shape)
     return out
 
 
