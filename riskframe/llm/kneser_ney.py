@@ -120,35 +120,45 @@ def even_edges(bits: int, shards: int) -> tuple[np.ndarray, int]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """The numbers' lowest bytes, then the next ones: high bytes are mostly zero and shuffles compress them away."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """How many bytes the numbers need, then all lowest bytes, all next ones and so on."""
+    used = max(1, -(-int(values.max()).bit_length() // 8))
+    return bytes([used]) + values.view(np.uint8).reshape(len(values), -1).T[:used].tobytes()
 
 
-def unpacked(blobs: Iterable[bytes], kind: type) -> list[np.ndarray]:
-    size = np.dtype(kind).itemsize
-    return [np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(size, -1).T).view(kind).ravel() for b in blobs]
+def unpacked(blob: bytes) -> np.ndarray:
+    columns = np.frombuffer(blob, np.uint8, offset=1).reshape(blob[0], -1)
+    return joined(columns, np.arange(columns.shape[1]))
+
+
+def joined(columns: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The numbers at the given places, of which each column has one byte, the lowest first."""
+    value = np.zeros(len(at), np.uint64)
+    for i, column in enumerate(columns):
+        value |= column[at].astype(np.uint64) << np.uint64(8 * i)
+    return value
 
 
 def counted(keys: Iterable[tuple[np.ndarray, np.ndarray | None]], edges: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Add up keys; each row has one shard's distinct keys, sorted, as differences, and their counts.
+    """Add up keys; each row has one shard's distinct keys, sorted, as steps from its first possible key, and their counts.
 
     With the keys may come a number that each of them determines; it is sent as ``lower``.
     """
     held: list[tuple[np.ndarray, np.ndarray | None]] = []
 
     def counts() -> pd.DataFrame:
-        every, lower = np.concatenate([k for k, _ in held]), None
-        if held[0][1] is None:
+        every, sent, lower = np.concatenate([k for k, _ in held]), [v for _, v in held], None
+        held.clear()
+        if sent[0] is None:
             distinct, n = np.unique(every, return_counts=True)
         else:
             distinct, first, n = np.unique(every, return_index=True, return_counts=True)
-            lower = np.concatenate([v for _, v in held])[first].astype(np.uint64)
+            lower = np.concatenate(sent)[first]
         n = n.astype(np.uint32)
         cuts = np.append(np.searchsorted(distinct, edges), len(distinct))
         full = np.flatnonzero(np.diff(cuts))
         parts = [slice(cuts[s], cuts[s + 1]) for s in full]
         return pd.DataFrame({
-            "shard": full.astype(np.int32), "keys": [packed(np.diff(distinct[p], prepend=np.uint64(0))) for p in parts],
+            "shard": full.astype(np.int32), "keys": [packed(np.diff(distinct[p], prepend=edges[s])) for s, p in zip(full, parts)],
             "counts": [packed(n[p]) for p in parts], "lower": [None if lower is None else packed(lower[p]) for p in parts],
             "sums": None,
         })
@@ -157,7 +167,6 @@ def counted(keys: Iterable[tuple[np.ndarray, np.ndarray | None]], edges: np.ndar
         held.append(some)
         if sum(len(k) for k, _ in held) >= HELD_KEYS:
             yield counts()
-            held = []
     if sum(len(k) for k, _ in held):
         yield counts()
 
@@ -183,16 +192,16 @@ def by_shard(batches: Iterator[pd.DataFrame], column: str = "shard") -> Iterator
 
 
 def added_up(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One shard's distinct keys, sorted, with their total counts and the numbers sent along."""
+    """One shard's distinct keys, sorted and less its first possible one, with their total counts and the numbers sent along."""
     rows = rows[rows["keys"].notna()]
     if not len(rows):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    keys = np.concatenate([np.cumsum(k, dtype=np.uint64) for k in unpacked(rows["keys"], np.uint64)])
-    counts = np.concatenate(unpacked(rows["counts"], np.uint32))
+    keys = np.concatenate([np.cumsum(unpacked(k)) for k in rows["keys"]])
+    counts = np.concatenate([unpacked(n) for n in rows["counts"]])
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order].astype(np.int64)
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    lower = unpacked(rows["lower"].dropna(), np.uint64)
+    lower = [unpacked(n) for n in rows["lower"].dropna()]
     return keys[first], np.add.reduceat(counts, first), np.concatenate(lower)[order[first]] if lower else keys[:0]
 
 
@@ -245,14 +254,6 @@ def values_at(path: str, at: np.ndarray) -> np.ndarray:
     return found
 
 
-def joined(columns: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Low bits of the keys at the given places."""
-    value = np.zeros(len(at), np.uint64)
-    for i, column in enumerate(columns):
-        value |= column[at].astype(np.uint64) << np.uint64(8 * i)
-    return value
-
-
 def stored_keys(table: Table, shard: int) -> np.ndarray:
     """All keys of a shard, sorted."""
     places = mapped(f"{table.folder}/buckets-{shard}.npy")
@@ -346,7 +347,7 @@ def numbered(folder: str, edges: np.ndarray, bits: int, counts: DataFrame) -> tu
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard, rows in by_shard(batches):
             keys, n, _ = added_up(rows)
-            write_table(folder, shard, keys - edges[shard], bits, n)
+            write_table(folder, shard, keys, bits, n)
             yield pd.DataFrame({"shard": [shard], "entries": [len(keys)], "total": [n.sum()]})
 
     found = dealt(counts, len(edges)).mapInPandas(store, "shard int, entries long, total long").toPandas()  # a row per shard
@@ -422,8 +423,8 @@ def count_triples(raw: DataFrame, folder: str, words: Table, pairs: Table) -> tu
         def last_pairs() -> Iterator[tuple[np.ndarray, None]]:
             for shard, rows in by_shard(batches):
                 keys, counts, last = added_up(rows)
-                write_table(table.folder, shard, keys - table.edges[shard], bits, counts)
-                pair = (keys >> np.uint64(width)).astype(np.int64) - pairs.starts[shard]
+                write_table(table.folder, shard, keys, bits, counts)
+                pair = (keys >> np.uint64(width)).astype(np.int64)
                 size = int(pairs.starts[shard + 1] - pairs.starts[shard])
                 for name, n in (("ones", 1), ("twos", 2), ("more", 3)):
                     write_values(f"{pairs.folder}/{name}-{shard}.npy", np.bincount(pair[np.minimum(counts, 3) == n], minlength=size))
@@ -440,7 +441,7 @@ def count_triples(raw: DataFrame, folder: str, words: Table, pairs: Table) -> tu
             keys = mixed(stored_keys(pairs, shard), whole, UNMIX)
             first, second = keys >> np.uint64(width), keys & np.uint64(2**width - 1)
             wider = np.where(first == distinct, values_at(f"{pairs.folder}/counts-{shard}.npy", np.arange(len(keys))), 0)
-            wider[numbers.astype(np.int64) - pairs.starts[shard]] += times
+            wider[numbers.astype(np.int64)] += times
             write_values(f"{pairs.folder}/wider-{shard}.npy", wider)
             own, turn = np.unique(np.concatenate([first, second]), return_inverse=True)
             first, second = turn[: len(keys)], turn[len(keys) :]
@@ -460,8 +461,8 @@ def count_triples(raw: DataFrame, folder: str, words: Table, pairs: Table) -> tu
     def store_stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, rows in by_shard(batches, "block"):
             total = np.zeros((block, len(STATS)), dtype=np.int64)
-            for blob in unpacked(rows["stats"].dropna(), np.uint64):
-                step, *stats = blob.reshape(len(STATS) + 1, -1).astype(np.int64)
+            for blob in rows["stats"].dropna():
+                step, *stats = unpacked(blob).reshape(len(STATS) + 1, -1).astype(np.int64)
                 total[np.cumsum(step)] += np.stack(stats, axis=1)
             write_values(f"{folder}/stats/rows-{number}.npy", total.ravel())
             before = np.bincount(np.minimum(total[:, 4], 5), minlength=6)
