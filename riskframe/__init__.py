@@ -5,7 +5,7 @@ feature row per user, trains and evaluates a class-weighted boosted-tree fraud
 model, tunes its decision threshold, scores new users and exports
 cases for review.  Every step is a Spark DataFrame job: cleaning is column
 expressions, per-user features are aggregates and windows keyed by user, and
-training runs in the tasks of one barrier stage.
+training uses Spark's own boosted trees.
 """
 
 from riskframe.session import checkpoint_dir, ensure_utc

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators import boosting
-
 N_FOLDS = 5
 SEED = 42
 # Rows are ranked inside this many hash buckets per class (see stratified_folds).
@@ -66,36 +67,88 @@ def class_weights(folded: DataFrame, k: int = N_FOLDS) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class BoostingParams:
+    """Settings of the boosted trees; the shares are drawn anew for every tree (rows) and split (columns)."""
+
+    n_trees: int = 900
+    max_depth: int = 5
+    learning_rate: float = 0.035
+    row_sample: float = 0.82
+    column_sample: float = 0.82
+    min_rows: int = 3
+    max_bins: int = 64
+    seed: int = SEED
+
+    def classifier(self, model: int) -> GBTClassifier:
+        return GBTClassifier(
+            labelCol="is_fraud", weightCol="weight", maxIter=self.n_trees, maxDepth=self.max_depth,
+            stepSize=self.learning_rate, subsamplingRate=self.row_sample,
+            featureSubsetStrategy=str(self.column_sample), minInstancesPerNode=self.min_rows,
+            maxBins=self.max_bins, seed=self.seed + model,
+        )
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """What scoring needs: the encoder with its vocabulary, and the trees fitted on its inputs."""
 
     encoder: PipelineModel
-    trees: boosting.Trees
+    trees: GBTClassificationModel
+
+
+def weighted(train: DataFrame) -> DataFrame:
+    """Add ``weight``: negatives / max(positives, 1) for a positive row, 1 for a negative one."""
+    fraud = F.col("is_fraud") == 1
+    counts = train.agg(F.count_if(fraud).alias("pos"), F.count_if(~fraud).alias("neg")).first()
+    return train.withColumn("weight", F.when(fraud, F.lit(counts.neg / max(counts.pos, 1))).otherwise(1.0))
+
+
+def fit_models(design: DataFrame, models: list[int], params: BoostingParams, path: str) -> None:
+    """Fit and save each model in ``models`` under ``path``; model m learns from the rows whose fold is not m.
+
+    ``design`` has is_fraud (0/1), fold and the vector ``features``.  A fit is a long chain of short jobs,
+    so the models are fitted side by side, from one thread each.
+    """
+
+    def fit(model: int) -> None:
+        train = weighted(design.filter(F.col("fold") != model))
+        params.classifier(model).fit(train).save(f"{path}/{model}")
+
+    with ThreadPoolExecutor(len(models)) as pool:
+        list(pool.map(fit, models))
 
 
 def load_model(spark: SparkSession, path: str, model: int = 0) -> FraudModel:
     """The model stored in ``path``; 0 is the final fit, 1 and up are the cross-validation folds."""
-    trees = boosting.load_trees(spark.read.parquet(f"{path}/trees"), model)
-    return FraudModel(PipelineModel.load(f"{path}/encoder"), trees)
+    return FraudModel(PipelineModel.load(f"{path}/encoder"), GBTClassificationModel.load(f"{path}/trees/{model}"))
 
 
-def model_inputs(encoder: PipelineModel, df: DataFrame) -> DataFrame:
-    """``df`` with its encoded inputs as the array ``features``."""
-    return encoder.transform(df).withColumn("features", vector_to_array("features"))
+def probability(trees: GBTClassificationModel, inputs: DataFrame, col: str = "score") -> DataFrame:
+    """``inputs`` with the chance of fraud that the trees give their ``features``."""
+    return trees.transform(inputs).withColumn(col, vector_to_array("probability")[1])
 
 
 def positive_probability(model: FraudModel, df: DataFrame, col: str = "score") -> DataFrame:
-    return model_inputs(model.encoder, df).withColumn(col, boosting.probability(model.trees))
+    return probability(model.trees, model.encoder.transform(df), col)
+
 
+def logloss_curve(trees: GBTClassificationModel, held: DataFrame) -> list[float]:
+    """Mean log loss of the held-out rows when only the first 1, 2, ... trees count.
 
-def split_gains(trees: DataFrame, names: list[str]) -> DataFrame:
-    """(fold, feature, gain): mean gain of the splits on each input in each fold's trees."""
-    splits = trees.filter(F.col("model") > 0).select(
-        F.col("model").alias("fold"), F.explode(F.arrays_zip("feature", "gain")).alias("node")
-    ).filter(F.col("node.feature") >= 0)
-    inputs = trees.sparkSession.createDataFrame(list(enumerate(names)), "input int, feature string")
-    per_input = splits.groupBy("fold", F.col("node.feature").alias("input")).agg(F.avg("node.gain").alias("gain"))
+    Spark's loss for these trees is twice the usual log loss.
+    """
+    return [loss / 2 for loss in trees.evaluateEachIteration(held.withColumn("weight", F.lit(1.0)))]
+
+
+def split_gains(spark: SparkSession, path: str, folds: list[int], names: list[str]) -> DataFrame:
+    """(fold, feature, gain): mean gain of the splits on each input in each fold's saved trees."""
+    inputs = spark.createDataFrame(list(enumerate(names)), "input int, feature string")
+    parts = [spark.read.parquet(f"{path}/{fold}/data").withColumn("fold", F.lit(fold)) for fold in folds]
+    splits = reduce(DataFrame.unionByName, parts).filter("nodeData.leftChild >= 0")
+    per_input = splits.groupBy("fold", F.col("nodeData.split.featureIndex").alias("input")).agg(
+        F.avg("nodeData.gain").alias("gain")
+    )
     return per_input.join(inputs, "input").select("fold", "feature", "gain")
 
 
