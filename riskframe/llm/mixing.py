@@ -86,17 +86,20 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS)
     )
     served = staged(served, "queue")
     more = fillers(served, max_repeats)
-    filled = served.join(more, (F.col("shuffle") == F.col("_shuffle")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return filled.withColumn("copies", F.col("copies") + F.coalesce("_more", F.lit(0))).drop("_shuffle", "_id", "_more")
+    same = (F.col("shuffle") == F.col("_shuffle")) & (F.col("finish_time") == F.col("_finish"))
+    same &= F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_s"))
+    filled = served.join(more, same, "left").withColumn("copies", F.col("copies") + F.coalesce("_more", F.lit(0)))
+    return filled.drop("_s", "_shuffle", "_id", "_finish", "_more")
 
 
 def fillers(served: DataFrame, max_repeats: int) -> DataFrame:
-    """``(_shuffle, _id, _more)``: further copies that fill what ``served`` leaves of each source's target.
+    """``(_s, _shuffle, _id, _finish, _more)``: further copies that fill what ``served`` leaves of each source's target.
 
+    Repeated rows have the same shuffle and doc_id; the finish time of the first copy tells them apart.
     Every source's queue is followed down to its end, past the documents that do not fit.  A step looks at
     the next ``WAITING`` copies that are no longer than the gap, so few steps are needed.
     """
-    item = F.struct(F.col("finish_time").alias("time"), "shuffle", "doc_id", "size")
+    item = F.struct(F.col("finish_time").alias("time"), "shuffle", "doc_id", "size", "finish_time")
     gap = (F.first("target") - F.sum(F.col("size") * F.col("copies"))).cast("long").alias("_gap")
     # Nothing has been looked at yet.
     open_ = served.groupBy(F.col("source").alias("_s")).agg(gap, F.first(F.when(F.lit(False), item)).alias("_last"))
@@ -104,7 +107,7 @@ def fillers(served: DataFrame, max_repeats: int) -> DataFrame:
         F.sequence(F.col("copies"), F.lit(max_repeats - 1)),
         lambda i: F.col("finish_time") + i * F.col("source_size") / F.col("weight"),
     )
-    next_item = F.struct("time", "shuffle", "doc_id", "size")
+    next_item = F.struct("time", "shuffle", "doc_id", "size", "finish_time")
 
     def fill(done: Column, doc: Column) -> Column:
         fits = doc["size"] <= done.gap
@@ -131,14 +134,13 @@ def fillers(served: DataFrame, max_repeats: int) -> DataFrame:
             ),
             "fillers",
         )
-        taken = step.select("_taken") if taken is None else taken.unionAll(step.select("_taken"))
+        found = step.select("_s", F.inline("_taken"))
+        taken = found if taken is None else taken.unionAll(found)
         open_ = step.filter((F.col("_seen") == WAITING) & (F.col("_gap") > 0)).select("_s", "_gap", "_last")
         if open_.isEmpty():
             break
-    copies = taken.select(F.inline("_taken"))
-    return copies.groupBy(F.col("shuffle").alias("_shuffle"), F.col("doc_id").alias("_id")).agg(
-        F.count_distinct("time").cast("int").alias("_more")
-    )
+    row = [F.col("shuffle").alias("_shuffle"), F.col("doc_id").alias("_id"), F.col("finish_time").alias("_finish")]
+    return taken.groupBy("_s", *row).agg(F.count(F.lit(1)).cast("int").alias("_more"))
 
 
 def sized_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -147,18 +149,20 @@ def sized_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """The mix itself: rows of ``docs``, repeated as taken and range-sorted by virtual finish time."""
+    """The mix itself: rows of ``docs``, repeated as taken and range-sorted by virtual finish time.
+
+    Rows with the same doc_id and text are all taken as often as one of them.
+    """
     sized = sized_documents(docs)
     plan = mixed(sized, repeating_weights(sized) if weights is None else weights).filter("copies > 0")
     plan = plan.select(
         F.col("doc_id").alias("_id"), F.col("shuffle").alias("_shuffle"), F.col("copies").alias("_copies"),
         F.col("finish_time").alias("_finish"), (F.col("source_size") / F.col("weight")).alias("_lap"),
     ).dropDuplicates(["_id", "_shuffle"])
-    key = F.xxhash64(F.lit(SEED), "doc_id", "text")
-    taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_shuffle")))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(SEED), "doc_id", "text").alias("key"))
+    taken = rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_shuffle")))
     times = F.transform(F.sequence(F.lit(0), F.col("_copies") - 1), lambda i: F.col("_finish") + i * F.col("_lap"))
-    return taken.select(*columns, F.explode(times).alias("_time")).orderBy("_time").drop("_time")
+    return taken.select("row", F.explode(times).alias("time")).orderBy("time").select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,8 @@ def test_mix_meets_its_targets(spark, seed):
         for _ in range(n):
             words = 0 if source == "only empty" else rng.choice([0, 1, 5, 20, 100])
             rows.append((len(rows), " x\t" * words, source))
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("other"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = docs.withColumns({name: F.lit("other") for name in ("size", "time", "_time", "_copies", "key", "row")})
     sized = mixing.sized_documents(docs)
     got = mixing.mixed(sized, mixing.repeating_weights(sized)).collect()
     assert len(got) == len(rows)
@@ -109,6 +110,17 @@ def test_long_document_at_the_cut_leaves_no_gap(spark, monkeypatch, waiting):
     assert sum(r["size"] * r.copies for r in got) == 5000 and max(r.copies for r in got) <= 3
 
 
+def test_repeated_rows_are_taken_one_by_one(spark):
+    """Every row occurs three times, also those that fill what is left of the target."""
+    rows = [(i, "a", 70 + i % 50, (i - 60) * 2**56) for i in range(120) for _ in range(3)] + [(1000, "b", 10_001, 0)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long, shuffle long")
+    weights = spark.createDataFrame([("a", 2.5), ("b", 1.0)], "source string, weight double")
+    got = [r for r in mixing.mixed(sized, weights).collect() if r.source == "a"]
+    assert len(got) == 360 and max(r.copies for r in got) <= 3
+    taken = sum(r["size"] * r.copies for r in got)
+    assert got[0].target - 70 < taken <= got[0].target
+
+
 def test_mix_of_odd_tables(spark):
     docs = spark.createDataFrame([(None, None, None), (1, "a b", "s"), (1, "a b", "s")], "doc_id long, text string, source string")
     assert sum(r.doc_id == 1 for r in mixing.mixed_documents(docs).collect()) == 2
