@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import schemas
+from riskframe.operators.ranks import ranked
 
 N_NUMERIC = len(schemas.NUMERIC_FEATURES)
 
@@ -43,19 +44,17 @@ def _category_pairs(df: DataFrame, cols=schemas.CATEGORY_COLUMNS) -> DataFrame:
 def vocabulary(labelled: DataFrame, cols=schemas.CATEGORY_COLUMNS) -> DataFrame:
     """One indicator per (text column, value) seen among labelled users, in design order.
 
-    The distinct (column, value) pairs are few (bounded by the category
-    values, not by the users), so numbering them in one small window is cheap.
+    There may be millions (e-mail domains, for example), so they are numbered by many tasks.
     """
     order = {c: i for i, c in enumerate(cols)}
     col_rank = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
     pairs = _category_pairs(labelled, cols).select("column", "value").distinct()
     pairs = pairs.withColumn("_c", col_rank[F.col("column")])
-    w = Window.orderBy("_c", "value")
-    return pairs.select(
+    return ranked(pairs, [F.col("_c"), F.col("value")]).select(
         "column",
         "value",
         F.concat(F.col("column"), F.lit("_"), F.col("value")).alias("indicator"),
-        (F.row_number().over(w) + N_NUMERIC).cast("int").alias("position"),
+        (F.col("rank") + N_NUMERIC).cast("int").alias("position"),
     )
 
 
@@ -73,7 +72,7 @@ def design_matrix_long(labelled: DataFrame, vocab: DataFrame) -> DataFrame:
         .select("id_user", "x.input", F.col("x.position").cast("int").alias("position"), "x.value")
         .filter(F.col("value") != 0)
     )
-    cats = _category_pairs(labelled).join(F.broadcast(vocab), ["column", "value"], "inner").select(
+    cats = _category_pairs(labelled).join(vocab, ["column", "value"], "inner").select(
         "id_user", F.col("indicator").alias("input"), "position", F.lit(1.0).alias("value")
     )
     return numeric.unionByName(cats)
@@ -82,7 +81,7 @@ def design_matrix_long(labelled: DataFrame, vocab: DataFrame) -> DataFrame:
 def align_to_vocabulary(scoring: DataFrame, vocab: DataFrame) -> DataFrame:
     """Each scoring user's text values with the vocabulary indicator, or null when unseen."""
     cats = _category_pairs(scoring)
-    return cats.join(F.broadcast(vocab.select("column", "value", "indicator")), ["column", "value"], "left").select(
+    return cats.join(vocab.select("column", "value", "indicator"), ["column", "value"], "left").select(
         "id_user", "column", "value", "indicator"
     )
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import cleaning as C
+from riskframe.operators.joins import attach_user_attributes
+from riskframe.operators.ranks import ranked
 from riskframe.operators.sequences import number_events
 
 # The decision thresholds searched: i / 100 for i = 1..98.
@@ -83,38 +85,13 @@ def cohort_label(pred: str = "pred") -> F.Column:
 
 
 def error_cohorts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Missed, caught and falsely flagged users, each ranked by score (highest first).
-
-    Three cohorts only, so each rank is computed inside score-range buckets
-    and shifted by the sizes of the higher-scoring buckets: no cohort is
-    ranked whole in one task.
-    """
+    """Missed, caught and falsely flagged users, each ranked by score (highest first, ties by user)."""
     df = apply_threshold(scored, threshold).withColumn("cohort", cohort_label()).filter(F.col("cohort").isNotNull())
-    return rank_within(df, "cohort", "score", "id_user").select(
+    return ranked(df, [F.desc("score"), F.asc("id_user")], "cohort").select(
         "id_user", "cohort", "score", F.col("rank").cast("int").alias("rank_in_cohort")
     )
 
 
-def rank_within(df: DataFrame, group: str, score: str, tie: str, buckets: int = 1024) -> DataFrame:
-    """Dense ordering rank (1 = highest score, ties by ``tie``) within ``group``.
-
-    Rows are cut into score-range buckets (higher score, lower bucket), ranked
-    inside each bucket, and offset by the row counts of earlier buckets.
-    """
-    b = F.least(F.floor((F.lit(1.0) - F.col(score)) * buckets), F.lit(buckets - 1)).cast("long")
-    rows = df.withColumn("_b", F.coalesce(b, F.lit(buckets)))
-    inner = Window.partitionBy(group, "_b").orderBy(F.desc(score), F.asc(tie))
-    rows = rows.withColumn("_r", F.row_number().over(inner))
-    sizes = rows.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    offs = sizes.select(
-        group, "_b",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
-    out = rows.join(F.broadcast(offs), [group, "_b"])
-    return out.withColumn("rank", F.col("_off") + F.col("_r")).drop("_b", "_r", "_off")
-
-
 def cohort_counts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     df = apply_threshold(scored, threshold)
     return df.agg(
@@ -146,20 +123,17 @@ def false_positive_review(tx_clean: DataFrame, users_clean: DataFrame, scored: D
                           threshold: float = 0.5) -> DataFrame:
     """Every transaction of each falsely flagged user, with profile, score and timeline.
 
-    The cohort is small next to the log, so the log is cut to it with a
-    semi-join before the rows are numbered.
+    The log is cut to the cohort by a join that spreads each user's rows over tasks.
     """
     flagged = apply_threshold(scored, threshold).filter((F.col("is_fraud") == 0) & (F.col("pred") == 1))
     fp = flagged.select("id_user", "score", "pred")
-    rows = tx_clean.join(fp.select("id_user"), "id_user", "left_semi")
-    rows = number_events(rows)
+    prof = users_clean.select("id_user", "timestamp_reg", "traffic_type", "gender", "reg_country", "email", "is_fraud")
+    rows = number_events(attach_user_attributes(tx_clean, fp.join(prof, "id_user", "left")).filter("pred = 1"))
     rows = rows.withColumn(
         "minutes_since_prev_tx",
         C.seconds_between(F.col("timestamp_tr"), F.col("prev_timestamp_tr")) / F.lit(60.0),
     ).withColumnRenamed("position", "tx_order")
-    prof = users_clean.select("id_user", "timestamp_reg", "traffic_type", "gender", "reg_country", "email", "is_fraud")
-    out = rows.join(prof, "id_user", "left").join(fp, "id_user", "inner")
-    return out.select(*REVIEW_COLUMNS)
+    return rows.select(*REVIEW_COLUMNS)
 
 
 def order_review(review: DataFrame) -> DataFrame:

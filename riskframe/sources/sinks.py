@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import schemas
+from riskframe.operators.ranks import ranked
 
 CASE_BATCH_SIZE = 80
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Comma-separated with a header row; quotes as needed."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Comma-separated with a header row; quotes as needed.
+
+    A sorted ``df`` gives part files whose name order is the row order; a small one gives a single part.
+    """
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -22,43 +25,13 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
 
 
 def write_importance(importance: DataFrame, path: str) -> None:
-    """``feature,gain_importance`` sorted by gain, highest first (one ordered file)."""
-    write_csv(importance.select("feature", "gain_importance").orderBy(F.desc("gain_importance"), "feature"),
-              path, single_file=True)
+    """``feature,gain_importance`` sorted by gain, highest first."""
+    write_csv(importance.select("feature", "gain_importance").orderBy(F.desc("gain_importance"), "feature"), path)
 
 
 def write_review(review: DataFrame, path: str) -> None:
-    """The false-positive review, already ordered, as one comma-separated file.
-
-    A global ``orderBy`` range-partitions the rows; coalescing to one writer
-    keeps that order in a single file for investigators.
-    """
-    write_csv(review, path, single_file=True)
-
-
-def global_rank(df: DataFrame, col: str, buckets: int = 64) -> DataFrame:
-    """Rank rows by ``col`` ascending (1 = smallest) without one big partition.
-
-    Approximate quantiles of ``col`` cut the rows into ranges; rows are ranked
-    inside their range and shifted by the sizes of the lower ranges (a table
-    of ``buckets`` rows).  The rank itself is exact.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(col, probs, 10_000).alias("b")).scalar()
-    # Position of the value among the sorted bounds = number of bounds below it.
-    with_value = F.sort_array(F.concat(bounds, F.array(F.col(col))))
-    keyed = df.withColumn("_k", F.array_position(with_value, F.col(col)) - 1)
-    inner = Window.partitionBy("_k").orderBy(col)
-    keyed = keyed.withColumn("_r", F.row_number().over(inner))
-    sizes = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    offs = sizes.select(
-        "_k",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
-    return keyed.join(F.broadcast(offs), "_k").withColumn("rank", F.col("_off") + F.col("_r")).drop(
-        "_k", "_r", "_off"
-    )
+    """The false-positive review, already ordered, for investigators to read part by part."""
+    write_csv(review, path)
 
 
 def _case_value(c: str, t: str):
@@ -85,8 +58,7 @@ def case_json(flagged: DataFrame, fields=schemas.CASE_FIELDS) -> DataFrame:
 
 def assign_batches(flagged: DataFrame, size: int = CASE_BATCH_SIZE) -> DataFrame:
     """``file_num`` = (rank by id_user - 1) div size + 1."""
-    ranked = global_rank(flagged, "id_user")
-    return ranked.withColumn("file_num", (F.floor((F.col("rank") - 1) / size) + 1).cast("int")).drop("rank")
+    return ranked(flagged, [F.col("id_user")]).withColumn("file_num", (F.floor((F.col("rank") - 1) / size) + 1).cast("int")).drop("rank")
 
 
 def case_batches(flagged: DataFrame, size: int = CASE_BATCH_SIZE) -> DataFrame:
