@@ -3,6 +3,7 @@
 import os
 
 from riskframe.operators import features as FE
+from riskframe.operators import refresh as R
 from riskframe.plans import feature_jobs as J
 from riskframe.sources.tables import load_transactions
 
@@ -41,3 +42,21 @@ def test_feature_table_reads_the_log_three_times(spark, data_root, monkeypatch):
     plans.append(plan_text(J.user_features(spark, os.path.join(data_root, "sf0.001"))))
     assert sum(plan.count("payment_tx.parquet") for plan in plans) == 3
     assert not any("Expand" in plan for plan in plans)
+
+
+def test_peaks_send_the_log_once(spark, data_root):
+    """Rows go to their block, then one row per block to its user."""
+    tx = FE.prepare_transactions(load_transactions(spark, os.path.join(data_root, "sf0.001")))
+    assert plan_text(FE.peak_aggregates(tx)).count("Exchange hashpartitioning") == 2
+
+
+def test_summaries_of_a_batch_need_few_shuffles(spark, data_root):
+    """One for the rows, one for the peaks, and at most two to join them."""
+    tx = FE.prepare_transactions(load_transactions(spark, os.path.join(data_root, "sf0.001")))
+    assert plan_text(R.summarised(FE.event_blocks(tx))).count("Exchange hashpartitioning") <= 4
+
+
+def test_packed_cards_stay_different(spark):
+    cards = ["00", "0", "", "0000", "ab", "AB", "missing", "\x00", "0001", "30", "3030", "é"]
+    packed = FE.with_packed_cards(spark.createDataFrame([(c,) for c in cards * 2], "card_mask_hash string"))
+    assert packed.distinct().count() == len(cards)
