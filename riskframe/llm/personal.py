@@ -48,8 +48,7 @@ OTHER_CUES = r"(?i)isbn|order|invoice|version|\bno\b|\bnr\b|\bid\b|page|total|da
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$"
 CONTEXT = 40
 
-#: Proposals that the trees learn from, the smallest by hash; a part of them is held out for calibration.
-MAX_EXAMPLES = 20_000
+#: Share of the proposals that is held out from the trees for calibration.
 HELD_OUT = 0.3
 #: Share of held-out proposals above a threshold that must be confirmed, and examples of either sort needed to tell.
 PRECISION, EVIDENCE = 0.95, 10
@@ -139,14 +138,14 @@ def with_features(found: DataFrame) -> DataFrame:
     return found.withColumn("place", F.coalesce("place", F.lit(0)))
 
 
-def fitted(described: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[PipelineModel, dict[int, float]] | None:
-    """The trees and each kind's threshold; None if proposals of only one sort exist.
+def fitted(described: DataFrame) -> tuple[PipelineModel, dict[int, float]] | None:
+    """The trees and each kind's threshold, from all proposals; None if these are of only one sort.
 
     A kind without enough held-out examples of both sorts has no threshold and adds nothing.
     """
     digest = F.xxhash64("hit", "before", "after")
     examples = described.filter("wide").select(*FEATURES, F.col("passes").cast("double").alias("label"), digest.alias("digest"))
-    examples = staged(examples.orderBy("digest").limit(max_examples), "personal-examples")
+    examples = staged(examples, "personal-examples")
     held = F.pmod("digest", F.lit(1000)) < 1000 * HELD_OUT
     training = examples.filter(~held)
     if training.select("label").distinct().count() < 2:
@@ -174,7 +173,7 @@ def scored(model: PipelineModel, described: DataFrame) -> DataFrame:
     return done.drop("features", "rawPrediction", "probability", "prediction")
 
 
-def personal_spans(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def personal_spans(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, ``strict`` and ``spans``.
 
     Both are arrays of (start, place, end), in code points and sorted; ``place`` is the kind's number in
@@ -182,7 +181,7 @@ def personal_spans(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFra
     strict one.  A null text has none; repeated rows have equal results.
     """
     described = with_features(staged(all_matches(docs.select("doc_id", "text")), "personal-matches"))
-    fit = fitted(described, max_examples)
+    fit = fitted(described)
     chosen = F.lit(False)
     if fit is not None:
         model, thresholds = fit

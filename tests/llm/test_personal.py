@@ -89,3 +89,20 @@ def test_empty_and_clean_tables(spark):
     docs = spark.createDataFrame([(1, "clean"), (2, None), (2, None)], "doc_id long, text string")
     assert sorted((r.doc_id, len(r.spans)) for r in personal.personal_spans(docs).collect()) == [(1, 0), (2, 0), (2, 0)]
     assert personal.personal_spans(docs.filter("false")).count() == 0
+
+
+def test_thresholds_come_from_all_proposals(spark, monkeypatch):
+    """Every one of 30,000 made-up numbers is an example, for the trees or for the thresholds."""
+    rng, learned = random.Random(2), []
+    texts = [" and ".join(card(rng) if i % 2 else str(int(card(rng)) + 1).zfill(16) for i in range(100)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stage = personal.staged
+
+    def counted(df, name):
+        rows = stage(df, name)
+        learned.append((name, rows.count()))
+        return rows
+
+    monkeypatch.setattr(personal, "staged", counted)
+    personal.personal_spans(docs)
+    assert dict(learned)["personal-examples"] >= 30_000
