@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import shuffles_dropped, staged, table
-from riskframe.session import work_dir
+from riskframe.llm.common import staged, table
+from riskframe.session import shuffles_dropped, work_dir
 
 #: Shards of each table, a power of two, and the tokens for each further doubling.
 SHARDS = 256

@@ -26,7 +26,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import shuffles_dropped, staged, table
+from riskframe.llm.common import staged, table
+from riskframe.session import shuffles_dropped
 
 MIN_COUNT = 30
 MAX_WORDS = 4
