@@ -62,3 +62,17 @@ def test_any_cut_of_a_file_gives_the_same_records(spark, tmp_path):
         assert {r.tx_id: r.card_holder for r in rows} == {i: t.replace('""', '"') for i, t in enumerate(texts)}
         assert len(rows) == len(texts)
     spark.conf.set(size, before)
+
+
+def test_records_inside_a_range_are_not_sent_elsewhere():
+    """Of a range's records only the first and the unfinished last one need the ranges beside it."""
+    import pyarrow as pa
+
+    from riskframe.sources.records import _pieces
+
+    lines = ['end"', *[x for i in range(500) for x in (f'{i},"a', 'b"')], 'last,"c', "d"]
+    n = len(lines)
+    batch = pa.RecordBatch.from_pydict({"part": pa.array([7] * n, pa.int64()), "open": [True] * n, "value": lines})
+    rows = [r for piece in _pieces(iter([batch.slice(0, 400), batch.slice(400)])) for r in piece.to_pylist()]
+    assert [r["text"] for r in rows if r["edge"] == 0] == [f'{i},"a\nb"' for i in range(500)]
+    assert [(r["edge"], r["begins"], r["text"]) for r in rows if r["edge"]] == [(1, False, 'end"'), (2, True, 'last,"c\nd')]
