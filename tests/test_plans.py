@@ -2,9 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from riskframe.operators import features as FE
 from riskframe.operators import refresh as R
 from riskframe.plans import feature_jobs as J
+from riskframe.session import stored
 from riskframe.sources.tables import load_transactions
 
 
@@ -50,6 +53,23 @@ def test_peaks_send_the_log_once(spark, data_root):
     assert plan_text(FE.peak_aggregates(tx)).count("Exchange hashpartitioning") == 2
 
 
+def test_peaks_hold_no_table_of_rows_or_events(spark, data_root):
+    """Only blocks and users are aggregated; rows and their events are sorted, never hashed as well."""
+    tx = FE.prepare_transactions(load_transactions(spark, os.path.join(data_root, "sf0.001")))
+    assert plan_text(FE.peak_aggregates(tx)).count("HashAggregate(") == 4
+
+
+def test_stored_tables_are_made_by_small_tasks(spark):
+    """16 MB that do not compress are written by more than one task, though Spark would merge them into one."""
+    name = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    rows = spark.range(1_000_000).select(F.xxhash64("id").alias("a"), F.xxhash64("id", F.lit(1)).alias("b")).repartition("a")
+    files = stored(rows, "small-tasks").inputFiles()
+    spark.conf.set(name, before)
+    assert len(files) > 1
+
+
 def test_summaries_of_a_batch_need_few_shuffles(spark, data_root):
     """One for the rows, one for the peaks, and at most two to join them."""
     tx = FE.prepare_transactions(load_transactions(spark, os.path.join(data_root, "sf0.001")))
