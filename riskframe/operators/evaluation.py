@@ -123,12 +123,15 @@ def false_positive_review(tx_clean: DataFrame, users_clean: DataFrame, scored: D
                           threshold: float = 0.5) -> DataFrame:
     """Every transaction of each falsely flagged user, with profile, score and timeline.
 
-    The log is cut to the cohort by a join that spreads each user's rows over tasks.
+    The log is cut to the cohort by a join that spreads each user's rows over tasks.  Names are normalised
+    afterwards, so that they are neither worked out nor sent for other users.
     """
     flagged = apply_threshold(scored, threshold).filter((F.col("is_fraud") == 0) & (F.col("pred") == 1))
     fp = flagged.select("id_user", "score", "pred")
     prof = users_clean.select("id_user", "timestamp_reg", "traffic_type", "gender", "reg_country", "email", "is_fraud")
-    rows = number_events(attach_user_attributes(tx_clean, fp.join(prof, "id_user", "left")).filter("pred = 1"))
+    log = tx_clean.drop("card_holder_norm")
+    rows = number_events(attach_user_attributes(log, fp.join(prof, "id_user", "left")).filter("pred = 1"))
+    rows = rows.withColumn("card_holder_norm", C.normalize_holder(F.col("card_holder")))
     rows = rows.withColumn(
         "minutes_since_prev_tx",
         C.seconds_between(F.col("timestamp_tr"), F.col("prev_timestamp_tr")) / F.lit(60.0),

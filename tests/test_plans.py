@@ -4,11 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from riskframe.operators import evaluation as V
 from riskframe.operators import features as FE
 from riskframe.operators import refresh as R
 from riskframe.plans import feature_jobs as J
 from riskframe.session import stored
-from riskframe.sources.tables import load_transactions
+from riskframe.sources.tables import load_transactions, load_users
 
 
 def plan_text(df) -> str:
@@ -70,6 +71,15 @@ def test_stored_tables_are_made_by_small_tasks(spark):
     assert len(files) > 1
 
 
+def test_review_normalises_names_of_its_users_only(spark, data_root):
+    """Names are normalised after the join that picks the reviewed users."""
+    folder = os.path.join(data_root, "sf0.001")
+    tx, users = FE.prepare_transactions(load_transactions(spark, folder)), FE.prepare_users(load_users(spark, folder))
+    scored = users.filter("is_fraud = 0").select("id_user", "is_fraud", F.lit(0.9).alias("score"))
+    plan = plan_text(V.false_positive_review(tx, users, scored))
+    assert plan.index("miss|dr") < plan.index("Join")
+
+
 def test_summaries_of_a_batch_need_few_shuffles(spark, data_root):
     """One for the rows, one for the peaks, and at most two to join them."""
     tx = FE.prepare_transactions(load_transactions(spark, os.path.join(data_root, "sf0.001")))
