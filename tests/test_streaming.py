@@ -1,6 +1,8 @@
 import os
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from riskframe import schemas
@@ -9,6 +11,7 @@ from riskframe.plans import feature_jobs as FJ
 from riskframe.plans import ingest_jobs as IJ
 from riskframe.plans import stream_jobs as SJ
 from riskframe.streaming import jobs as S
+from riskframe.streaming.spikes import HourlyFails
 from riskframe.operators.features_sql import _clean
 from tests.oracle import assert_same, duck
 
@@ -77,6 +80,19 @@ def test_fail_spikes_resume_and_survive_a_future_date(spark, tmp_path):
     assert [r.key.id_user for r in state.collect()] == [2, 3]  # the future-dated payment and the last one
 
 
+def test_an_hour_is_counted_from_plain_rows():
+    """Two batches for one hour with made-up state: one timer, and one spike when it fires."""
+    kept, timers = [None], []
+    state = SimpleNamespace(get=lambda: kept[0], update=lambda v: kept.__setitem__(0, v), clear=lambda: kept.__setitem__(0, None))
+    hour = HourlyFails()
+    hour.init(SimpleNamespace(getValueState=lambda *_: state, registerTimer=timers.append))
+    for cards in ("ab", "a"):
+        assert list(hour.handleInputRows((5, 7_200_000_000), iter([Row(card=c) for c in cards]), None)) == []
+    assert timers == [(7200 + 7 * 3600) * 1000]
+    assert list(hour.handleExpiredTimer((5, 7_200_000_000), None, None)) == [Row(id_user=5, start=7_200_000_000, fail_count=3, n_cards=2)]
+    assert kept == [None]
+
+
 def test_stream_uploads_equal_batch_load(spark, sf, tmp_path):
     streamed = S.stream_transaction_uploads(spark, sf, str(tmp_path / "stream"))
     batch = IJ.ingest_transaction_uploads(spark, sf, str(tmp_path / "batch"))
