@@ -2,12 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from riskframe import session
 from riskframe.operators import evaluation as V
 from riskframe.operators import features as FE
 from riskframe.operators import refresh as R
 from riskframe.plans import feature_jobs as J
+from riskframe.plans import model_jobs as M
+from riskframe.plans import stream_jobs as S
 from riskframe.session import stored
 from riskframe.sources.tables import load_transactions, load_users
 
@@ -71,6 +75,46 @@ def test_stored_tables_are_made_by_small_tasks(spark):
     assert len(files) > 1
 
 
+@pytest.mark.parametrize("build, name", [
+    (lambda spark, folder: M.Inputs(spark, folder).features, "features"),
+    (lambda spark, folder: S.user_feature_snapshot_as_of(spark, folder, "2025-01-01"), "snapshot"),
+])
+def test_feature_tables_are_joined_by_small_tasks(spark, tmp_path, monkeypatch, build, name):
+    """Made-up payments of 500 users; with a small limit their feature rows come from more than one task."""
+    at = F.timestamp_seconds(F.col("id") * 60 + 1_704_067_200)
+    spark.range(500).select(F.col("id").alias("tx_id"), F.col("id").alias("id_user"), at.alias("timestamp_tr"),
+                            at.alias("ingested_at")).write.parquet(f"{tmp_path}/payment_tx.parquet")
+    spark.range(500).select(F.col("id").alias("id_user"), at.alias("timestamp_reg")).write.parquet(f"{tmp_path}/app_users.parquet")
+    monkeypatch.setattr(session, "SORTED_BYTES", "1k")
+    small = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "1b")
+    try:
+        table = build(spark, str(tmp_path))
+        assert len([f for f in table.inputFiles() if f"/{name}-" in f]) > 1
+        assert table.count() == 500
+    finally:
+        spark.conf.set(small, before)
+
+
+def test_registration_join_sends_moments_as_numbers(spark):
+    """Two users: one with rows before 1970, up to an hour after registration and later; one without registration."""
+    hour = 3_600_000_000
+    moments = [(-5, 1, 0), (hour, 0, 1), (hour + 1, 1, 1)]
+    categories = [(0, "fraud", 3), (2, "b", 1), (2, "a", 2), (3, "a", 3)]
+    blocks = spark.createDataFrame(
+        [(1, moments, categories), (2, moments, categories)],
+        "id_user long, moments array<struct<at: long, is_fail: int, is_fraud_error: int>>, "
+        "categories array<struct<category: int, value: string, rows: long>>")
+    users = spark.range(1, 2).select(F.col("id").alias("id_user"), F.timestamp_micros(F.lit(0)).alias("timestamp_reg"),
+                                     F.lit("b").alias("reg_country"))
+    totals = FE.registration_totals(blocks, users)
+    above, found, _ = totals._jdf.queryExecution().optimizedPlan().toString().partition("transform(moments")
+    assert found and "Join" in above
+    # By place, payment countries are third and card countries fourth.
+    assert [tuple(r) for r in totals.orderBy("id_user").collect()] == [(1, 0.0, 1 / 3, 2, 1, 1), (2, 0.0, 0.0, 0, 0, 0)]
+
+
 def test_review_normalises_names_of_its_users_only(spark, data_root):
     """Names are normalised after the join that picks the reviewed users."""
     folder = os.path.join(data_root, "sf0.001")
