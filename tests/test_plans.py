@@ -86,15 +86,17 @@ def test_feature_tables_are_joined_by_small_tasks(spark, tmp_path, monkeypatch,
                             at.alias("ingested_at")).write.parquet(f"{tmp_path}/payment_tx.parquet")
     spark.range(500).select(F.col("id").alias("id_user"), at.alias("timestamp_reg")).write.parquet(f"{tmp_path}/app_users.parquet")
     monkeypatch.setattr(session, "SORTED_BYTES", "1k")
-    small = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(small)
-    spark.conf.set(small, "1b")
+    merging = {"minPartitionSize": "1b", "parallelismFirst": "false"}
+    before = {k: spark.conf.get(f"spark.sql.adaptive.coalescePartitions.{k}") for k in merging}
+    for k, v in merging.items():
+        spark.conf.set(f"spark.sql.adaptive.coalescePartitions.{k}", v)
     try:
         table = build(spark, str(tmp_path))
         assert len([f for f in table.inputFiles() if f"/{name}-" in f]) > 1
         assert table.count() == 500
     finally:
-        spark.conf.set(small, before)
+        for k, v in before.items():
+            spark.conf.set(f"spark.sql.adaptive.coalescePartitions.{k}", v)
 
 
 def test_registration_join_sends_moments_as_numbers(spark):
