@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe import session
+from riskframe.operators import encoding as E
 from riskframe.operators import evaluation as V
 from riskframe.operators import features as FE
 from riskframe.operators import refresh as R
@@ -117,6 +118,17 @@ def test_registration_join_sends_moments_as_numbers(spark):
     assert [tuple(r) for r in totals.orderBy("id_user").collect()] == [(1, 0.0, 1 / 3, 2, 1, 1), (2, 0.0, 0.0, 0, 0, 0)]
 
 
+def test_populations_are_read_without_joins(spark, data_root):
+    """The stored feature table holds the labels, so neither population is joined to the user table again."""
+    folder = os.path.join(data_root, "sf0.001")
+    inp = M.Inputs(spark, folder)
+    for rows, expected in ((inp.labelled, E.labelled_users(inp.features, inp.users)),
+                           (inp.scoring, E.scoring_population(inp.features, inp.users))):
+        assert "Join" not in plan_text(rows)
+        assert rows.columns == expected.columns
+        assert rows.count() == expected.count() and rows.exceptAll(expected).isEmpty()
+
+
 def test_review_normalises_names_of_its_users_only(spark, data_root):
     """Names are normalised after the join that picks the reviewed users."""
     folder = os.path.join(data_root, "sf0.001")
