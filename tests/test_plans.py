@@ -129,6 +129,10 @@ def test_populations_are_read_without_joins(spark, data_root):
         assert rows.count() == expected.count() and rows.exceptAll(expected).isEmpty()
 
 
+def test_stored_tables_are_compressed_with_zstd(spark):
+    assert all(f.endswith(".zstd.parquet") for f in stored(spark.range(10), "compressed").inputFiles())
+
+
 def test_review_normalises_names_of_its_users_only(spark, data_root):
     """Names are normalised after the join that picks the reviewed users."""
     folder = os.path.join(data_root, "sf0.001")
