@@ -114,6 +114,7 @@ def test_registration_join_sends_moments_as_numbers(spark):
     totals = FE.registration_totals(blocks, users)
     above, found, _ = totals._jdf.queryExecution().optimizedPlan().toString().partition("transform(moments")
     assert found and "Join" in above
+    assert "categories" not in above
     # By place, payment countries are third and card countries fourth.
     assert [tuple(r) for r in totals.orderBy("id_user").collect()] == [(1, 0.0, 1 / 3, 2, 1, 1), (2, 0.0, 0.0, 0, 0, 0)]
 
