@@ -130,6 +130,18 @@ def test_populations_are_read_without_joins(spark, data_root):
         assert rows.count() == expected.count() and rows.exceptAll(expected).isEmpty()
 
 
+def test_summaries_hold_places_and_countries_only(spark, data_root, monkeypatch):
+    """Heads and tails have places for their order, not ids; categories that the plain aggregates give are left out."""
+    kept = {}
+    store = FE.stored
+    monkeypatch.setattr(FE, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    J.user_features(spark, os.path.join(data_root, "sf0.001"))
+    blocks = kept["block-summaries"]
+    for ends in ("head", "tail"):
+        assert "tx_id" not in blocks.schema[ends].dataType.elementType.names
+    assert "timestamp_tr" not in blocks.schema["tail"].dataType.elementType.names
+
+
 def test_stored_tables_are_compressed_with_zstd(spark):
     assert all(f.endswith(".zstd.parquet") for f in stored(spark.range(10), "compressed").inputFiles())
 
