@@ -142,6 +142,14 @@ def test_summaries_hold_places_and_countries_only(spark, data_root, monkeypatch)
     assert "timestamp_tr" not in blocks.schema["tail"].dataType.elementType.names
 
 
+def test_log_aggregates_send_no_set_of_error_groups(spark, data_root):
+    tx = FE.prepare_transactions(load_transactions(spark, os.path.join(data_root, "sf0.001")))
+    found = FE.log_aggregates(tx).select("id_user", "unique_error_group_count")
+    assert "collect_set" not in plan_text(found)
+    expected = tx.groupBy("id_user").agg(F.countDistinct("error_group"))
+    assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
+
+
 def test_stored_tables_are_compressed_with_zstd(spark):
     assert all(f.endswith(".zstd.parquet") for f in stored(spark.range(10), "compressed").inputFiles())
 
