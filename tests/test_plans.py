@@ -140,6 +140,8 @@ def test_summaries_hold_places_and_countries_only(spark, data_root, monkeypatch)
     for ends in ("head", "tail"):
         assert "tx_id" not in blocks.schema[ends].dataType.elementType.names
     assert "timestamp_tr" not in blocks.schema["tail"].dataType.elementType.names
+    found = {r[0] for r in blocks.select(F.inline("categories")).select("category").distinct().collect()}
+    assert found == {FE.CATEGORIES.index(c) for c in ("payment_country", "card_country")}
 
 
 def test_log_aggregates_send_no_set_of_error_groups(spark, data_root):
